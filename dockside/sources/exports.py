@@ -1,0 +1,36 @@
+"""Plain files for other tools. Each export owns one subfolder of the output folder; a rerun replaces it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_ENVELOPE = '{"batch_id":%d,"records":%d,"body":%s}'
+_ENVELOPE_HEAD = r'\A\{"batch_id":(-?[0-9]+),"records":([0-9]+),'
+
+
+def write_csv(report: DataFrame, output_dir: str, name: str, header: bool = True) -> DataFrame:
+    """Overwrite ``<output_dir>/<name>.csv`` with a report, in the report's order, and return it as stored."""
+    path = f"{output_dir}/{name}.csv"
+    dialect = {
+        "header": header,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    report.write.mode("overwrite").options(**dialect).csv(path)
+    return report.sparkSession.read.schema(report.schema).options(multiLine=True, **dialect).csv(path)
+
+
+def write_json_arrays(arrays: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Overwrite ``<output_dir>/<name>.json`` with (``batch_id``, ``records``, ``body``) and return it as stored.
+
+    Each line is one JSON object in which ``body`` is a real array rather than an escaped string.
+    """
+    path = f"{output_dir}/{name}.json"
+    arrays.select(F.format_string(_ENVELOPE, "batch_id", "records", "body")).write.mode("overwrite").text(path)
+    line = F.col("value")
+    body_start = F.instr(line, "[")
+    return arrays.sparkSession.read.text(path).select(
+        F.regexp_extract(line, _ENVELOPE_HEAD, 1).cast("long").alias("batch_id"),
+        F.regexp_extract(line, _ENVELOPE_HEAD, 2).cast("long").alias("records"),
+        line.substr(body_start, F.length(line) - body_start).alias("body"),
+    )
