@@ -1,8 +1,9 @@
 """Calendar arithmetic on epoch seconds."""
 
 import zoneinfo
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HOUR = 3600
@@ -44,8 +45,13 @@ def wall_clock(seconds: Column | str, zone: Column | str) -> Column:
 def zone_or_utc(zone: Column) -> Column:
     """``zone`` if it is exactly an IANA name that Spark knows, else UTC.
 
-    Spark alone would also take offsets and abbreviations such as ``+02:00`` and ``PST``.
+    Spark alone would also take offsets and abbreviations such as ``+02:00`` and ``PST``, and raise on the rest.
     """
-    names = F.split(F.lit(" ".join(sorted(zoneinfo.available_timezones()))), " ")
-    usable = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
-    return F.when(F.array_contains(names, zone) & usable, zone).otherwise("UTC")
+    return F.when(F.array_contains(F.split(F.lit(_zone_names()), " "), zone), zone).otherwise("UTC")
+
+
+@cache
+def _zone_names() -> str:
+    java = SparkSession.active()._jvm.java
+    known_to_spark = java.lang.String.join(" ", java.util.Arrays.asList(java.util.TimeZone.getAvailableIDs()))
+    return " ".join(sorted(zoneinfo.available_timezones().intersection(known_to_spark.split())))

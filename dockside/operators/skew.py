@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockside.session import HOT_KEY_ROWS, materialize
+from dockside.session import HOT_KEY_ROWS, estimated_bytes, materialize
 
 _STORED_BYTES_PER_ROW = 8
 
@@ -73,7 +73,7 @@ def lookup(
     on = list(on)
     wanted = rows.distinct() if distinct else rows
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) <= limit or _is_tiny(rows):
+    if estimated_bytes(table) <= limit or _is_tiny(rows):
         return wanted.join(table, on, how)
     table = materialize(table)
     if _measured_bytes(table) <= limit:
@@ -94,12 +94,7 @@ def lookup(
 
 
 def _is_tiny(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= HOT_KEY_ROWS.of(rows) * _STORED_BYTES_PER_ROW
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate. It ignores filters and multiplies across joins, so it errs on the large side."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes(rows) <= HOT_KEY_ROWS.of(rows) * _STORED_BYTES_PER_ROW
 
 
 def _measured_bytes(rows: DataFrame) -> int:

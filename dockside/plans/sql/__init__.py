@@ -11,10 +11,11 @@ _USES = "-- uses:"
 def statements() -> dict[str, str]:
     """The self-contained statement of every job that has one, by the job's name."""
     sources = sorted((entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql")), key=str)
-    return {entry.name.removesuffix(".sql"): _standalone(entry.read_text("utf-8")) for entry in sources}
+    return {entry.name.removesuffix(".sql"): standalone(entry.read_text("utf-8")) for entry in sources}
 
 
-def _standalone(text: str) -> str:
+def standalone(text: str) -> str:
+    """A statement with the intermediate results that it uses put in front of it."""
     shared = {}
     body = _resolve(text, shared)
     if not shared:

@@ -2,7 +2,7 @@ WITH RECURSIVE
 sightings AS (
     SELECT DISTINCT station_id, lat, lon
     FROM (SELECT * FROM stations_info UNION ALL BY NAME SELECT * FROM station_info_log)
-    WHERE station_id <> '' AND abs(lat) <= 90 AND abs(lon) <= 180
+    WHERE station_id <> '' AND isfinite(lat + lon) AND abs(lat) <= 90 AND abs(lon) <= 180
 ),
 links AS (SELECT a.station_id AS here, b.station_id AS there FROM sightings a JOIN sightings b USING (lat, lon)),
 reached AS (

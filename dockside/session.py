@@ -7,6 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockside.sources.folder import Folder
+
+_MEANINGLESS_BYTES = 1 << 160
+
 # No job needs these for a correct result; they only make it cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +67,21 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reusing them survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, so that reusing them survives the loss of executors.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies, so in a loop that number
+    would grow until planning stalls. Once it is meaningless, a written table replaces it by the true size.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if estimated_bytes(rows) < _MEANINGLESS_BYTES:
+        return rows.checkpoint()
+    scratch = Folder(spark, f"{folder}/dockside-scratch-{uuid.uuid4().hex}")
+    rows.write.parquet(scratch.path)
+    scratch.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate. It ignores filters and multiplies across joins, so it errs on the large side."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

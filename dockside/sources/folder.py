@@ -37,5 +37,9 @@ class Folder:
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for scratch that this run has just written."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
