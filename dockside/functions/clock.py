@@ -53,5 +53,5 @@ def zone_or_utc(zone: Column) -> Column:
 @cache
 def _zone_names() -> str:
     java = SparkSession.active()._jvm.java
-    known_to_spark = java.lang.String.join(" ", java.util.Arrays.asList(java.util.TimeZone.getAvailableIDs()))
-    return " ".join(sorted(zoneinfo.available_timezones().intersection(known_to_spark.split())))
+    known_to_spark = java.util.TimeZone.getAvailableIDs()
+    return " ".join(sorted(zoneinfo.available_timezones().intersection(known_to_spark)))
