@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or poll live feeds."""
+"""The command line: list the jobs, run one, inspect an output folder, or poll live feeds."""
 
 import argparse
 import inspect
@@ -39,6 +39,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--zone", help="time zone of an hourly report")
     run.set_defaults(command=_run)
 
+    tables = commands.add_parser("tables", help="list the folders that hold the tables of an output folder")
+    tables.add_argument("--output", required=True, help="a folder that jobs have written to")
+    tables.add_argument("--retired", action="store_true", help="list the folders that are no longer needed instead")
+    tables.add_argument("--compact", metavar="TABLE", help="first rewrite this table into few files")
+    tables.set_defaults(command=_tables)
+
     poll = commands.add_parser("poll", help="poll all systems' live feeds until stopped")
     poll.add_argument("--input", required=True, help="folder that holds bike_systems")
     poll.add_argument("--output", required=True, help="folder for the fetched documents")
@@ -78,6 +84,15 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(arguments.rows, truncate=60)
 
 
+def _tables(arguments: argparse.Namespace) -> None:
+    store = Store(build_session("dockside tables"), arguments.output)
+    if arguments.compact:
+        store.compact(arguments.compact)
+    for table in store.tables:
+        for folder in store.retired(table) if arguments.retired else store.folders(table):
+            print(f"{table}\t{folder}")
+
+
 def _poll(arguments: argparse.Namespace) -> None:
     spark = build_session("dockside poll")
     secret = {arguments.key_parameter: os.environ[KEY_VARIABLE]} if KEY_VARIABLE in os.environ else {}

@@ -61,9 +61,8 @@ def station_freshness(status_log: DataFrame) -> DataFrame:
         .otherwise("ahead")
     )
     rows = distinct_rows(status_log.where(has_station_id()), "station_id", "last_reported", state.alias("state"))
-    counts = [F.count_if(F.col("state") == name).alias(f"{name}_rows") for name in ("fresh", "stale", "ahead", "unknown")]
     return rows.groupBy("station_id").agg(
-        *counts,
+        *(F.count_if(F.col("state") == name).alias(f"{name}_rows") for name in ("fresh", "stale", "ahead", "unknown")),
         F.max_by("state", F.struct(*ARRIVAL)).alias("last_state"),
         F.max(F.when(F.col("state") == "fresh", reported)).alias("last_fresh_report"),
     )

@@ -155,9 +155,9 @@ def with_weather(rows: DataFrame) -> DataFrame:
         js.member("document", "$.clouds.all").alias("clouds"),
     )
     readable = reduce(operator.and_, (F.col("raw")[metric].isNotNull() for metric in METRICS))
-    metrics = {metric: F.when(F.col("readable"), js.as_number(F.col("raw")[metric])) for metric in METRICS}
-    parsed = with_document(rows).withColumn("raw", once(raw)).drop("document")
-    return parsed.withColumn("readable", readable).withColumns(metrics)
+    metrics = F.struct(*(js.as_number(F.col("raw")[metric]).alias(metric) for metric in METRICS))
+    parsed = with_document(rows).withColumn("raw", once(raw)).withColumn("metrics", once(F.when(readable, metrics)))
+    return parsed.select(*rows.columns, "raw", F.col("metrics").isNotNull().alias("readable"), "metrics.*")
 
 
 def check_weather(payloads: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockside.operators.skew import lookup
+from dockside.session import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -38,10 +41,11 @@ def union_evolving(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def unseen_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an insert-only table gains: for each key it lacks, all rows of the first batch that has the key."""
-    earliest = F.rank().over(Window.partitionBy(*keys).orderBy("batch_id"))
-    firsts = incoming.withColumn("_rank", earliest).where(F.col("_rank") == 1)
-    return firsts.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*incoming.columns)
+    """What an insert-only table gains: for each key it lacks, the distinct rows of the first batch that has it."""
+    debuts = incoming.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
+    debuts = debuts.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    firsts = lookup(incoming, debuts, [*keys, "batch_id"], "left_semi")
+    return firsts.select(*incoming.columns).distinct()
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
@@ -52,10 +56,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], arrival:
     """
     rows = union_evolving(stored, incoming)
     arrived = F.col(arrival[0]).isNotNull()
-    latest = last_per_key(rows.where(arrived), keys, arrival)
-    is_newest = F.rank().over(Window.partitionBy(*keys).orderBy(arrived.desc()))
+    latest = materialize(last_per_key(rows.where(arrived), keys, arrival))
     undated = union_evolving(stored, incoming.limit(0)).where(~arrived)
-    return latest.unionByName(undated).withColumn("_rank", is_newest).where(F.col("_rank") == 1).drop("_rank")
+    return latest.unionByName(lookup(undated, latest.select(*keys), keys, "left_anti"))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable) -> DataFrame:

@@ -122,20 +122,18 @@ def parse_json_records(messages: DataFrame) -> DataFrame:
     return records.select("message_id", "pos", "topic", *_MESSAGE_READERS)
 
 
-def json_arrays(status_log: DataFrame) -> DataFrame:
-    """Each status poll as (``batch_id``, ``records``, ``body``), the body being a JSON array in ``pos`` order.
+def status_arrays(status_log: DataFrame) -> DataFrame:
+    """Each status poll as one row again: its ``batch_id`` and a ``body`` of its distinct records in ``pos`` order.
 
-    A poll is encoded in pieces of bounded size, so a huge one only meets in one task as finished text.
+    The row is as large as the document that the poll came from. Copies are dropped and records are sorted in
+    pieces of bounded size, so that even a huge poll only has to be concatenated in one place.
     """
-    record = F.struct("pos", js.encode_json(*STATUS_COLUMNS).alias("text"))
+    record = F.struct("pos", F.struct(*STATUS_COLUMNS).alias("record"))
     pieces = status_log.groupBy("batch_id", F.floor(F.col("pos") / _RECORDS_PER_PIECE).alias("piece")).agg(
-        F.sort_array(F.collect_set(record)).alias("members")
-    )
-    piece = F.struct("piece", F.array_join("members.text", ",").alias("text"))
-    members = F.array_join(F.sort_array(F.collect_list(piece))["text"], ",")
-    return pieces.groupBy("batch_id").agg(
-        F.sum(F.size("members")).alias("records"), F.concat(F.lit("["), members, F.lit("]")).alias("body")
+        F.sort_array(F.collect_set(record))["record"].alias("records")
     )
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "records")))
+    return pieces.groupBy("batch_id").agg(F.flatten(in_order["records"]).alias("body"))
 
 
 def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFrame) -> DataFrame:
@@ -150,7 +148,8 @@ def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFra
 
     def message(record: Column, pos: Column) -> Column:
         value = js.json_object({key: record[key] for key in feed.readers})
-        return F.struct(pos.alias("pos"), js.as_identifier(record["station_id"]).alias("station_id"), value.alias("value"))
+        station_id = js.as_identifier(record["station_id"])
+        return F.struct(pos.alias("pos"), station_id.alias("station_id"), value.alias("value"))
 
     fetched = documents.documents_of(payloads, feed.name)
     return (

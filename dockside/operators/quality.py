@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockside.functions import rules
 from dockside.functions.text import decimal_number
 from dockside.operators.skew import lookup
+from dockside.session import materialize
 
 
 class Split(NamedTuple):
@@ -48,8 +49,9 @@ def split_batches(rows: DataFrame, checks: rules.Rules) -> Split:
     Only the bad rows are aggregated, and only the rejected polls are joined back.
     """
     bad_rows = split_rows(rows, checks).quarantine
-    rejected = bad_rows.groupBy("batch_id").agg(F.min_by("error", "pos").alias("error"), F.min("pos").alias("error_pos"))
-    return Split(lookup(rows, rejected.select("batch_id"), ["batch_id"], "left_anti"), lookup(rows, rejected, ["batch_id"]))
+    first = [F.min_by("error", "pos").alias("error"), F.min("pos").alias("error_pos")]
+    rejected = materialize(bad_rows.groupBy("batch_id").agg(*first))
+    return Split(lookup(rows, rejected, ["batch_id"], "left_anti"), lookup(rows, rejected, ["batch_id"]))
 
 
 def check_points(calls: DataFrame, in_range: bool = True) -> DataFrame:

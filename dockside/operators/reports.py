@@ -14,30 +14,27 @@ from dockside.operators.skew import lookup
 from dockside.sources.tables import LOCATION, STATION_COLUMNS, STATUS_COLUMNS
 
 
-def join_status(stations: DataFrame, status: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def join_status(stations: DataFrame, status: DataFrame) -> DataFrame:
     """Pair station and status rows of the same id and add ``utilization_rate``.
 
-    Repeated ids multiply and unmatched rows drop. ``within`` names further columns that must agree, such as
-    ``system_id`` where ids are unique only inside a system.
+    Repeated ids multiply and unmatched rows drop. If both tables have a ``system_id``, it must agree too.
     """
-    on = [*within, "station_id"]
-    pairs = lookup(status.select(*within, *STATUS_COLUMNS), stations, on)
+    within = _shared_system(stations, status)
+    pairs = lookup(status.select(*within, *STATUS_COLUMNS), stations, [*within, "station_id"])
     rate = measures.utilization_rate().alias("utilization_rate")
-    return pairs.select(*stations.columns, *STATUS_COLUMNS[1:], rate)
+    return pairs.select("system_id", *STATION_COLUMNS, *STATUS_COLUMNS[1:], rate)
 
 
-def join_weather(pairs: DataFrame, weather: DataFrame, within: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def join_weather(pairs: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Observations: station pairs with the reading stored at exactly their coordinates, whatever its time."""
-    on = [*within, *LOCATION]
+    on = [*_shared_system(pairs, weather), *LOCATION]
     joined = lookup(pairs, weather.select(*on, *METRICS, "timestamp"), on, how)
     return joined.select(*pairs.columns, *METRICS, "timestamp")
 
 
-def observations(
-    stations: DataFrame, status: DataFrame, weather: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
+def observations(stations: DataFrame, status: DataFrame, weather: DataFrame) -> DataFrame:
     """Every combination of a station, its status and the weather at its location."""
-    return join_weather(join_status(stations.select(*within, *STATION_COLUMNS), status, within), weather, within)
+    return join_weather(join_status(stations, status), weather)
 
 
 def station_utilization(pairs: DataFrame) -> DataFrame:
@@ -118,6 +115,10 @@ def previews(tables: Mapping[str, DataFrame], count: int = 20) -> DataFrame:
     return reduce(DataFrame.union, (preview(name, rows) for name, rows in tables.items()))
 
 
+def _shared_system(left: DataFrame, right: DataFrame) -> list[str]:
+    return ["system_id"] if "system_id" in left.columns and "system_id" in right.columns else []
+
+
 def _band_report(observed: DataFrame, band: Column, order: list[Column]) -> DataFrame:
     bands = observed.groupBy(band).agg(
         F.avg("utilization_rate").alias("avg_utilization"), F.count("*").alias("count")

@@ -10,52 +10,46 @@ from pyspark.sql import functions as F
 from dockside.session import HOT_KEY_ROWS, estimated_bytes, materialize
 
 _STORED_BYTES_PER_ROW = 8
+_SAMPLES_PER_HOT_KEY = 500
+_TASKS_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The oversized keys of a table, held as hashes; a collision only makes a small key count as hot.
+    """The oversized keys of a table, and the number of ``tasks`` over which their rows should be spread.
 
-    Together they have ``rows`` rows, which should be spread over about ``tasks`` tasks.
+    Keys are held as hashes; a collision only makes a small key count as hot.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
-    rows: int = 0
     tasks: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
-    def key_hash(self) -> Column:
-        """The hash of a row's key."""
-        return F.xxhash64(*self.keys)
-
     @property
     def matches(self) -> Column:
         """Whether a row has a hot key; never null."""
-        return self.key_hash.isin(list(self.hashes))
+        return F.xxhash64(*self.keys).isin(list(self.hashes))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that have more rows than both ``spark.dockside.hotKeyRows`` and an even shuffle partition.
 
-    There are fewer such keys than shuffle partitions, which bounds what is collected. Counting them reads
-    only the key columns and is combined before the shuffle; it is skipped for a tiny table.
+    There are fewer such keys than shuffle partitions, which bounds what is collected. Sizes are estimated
+    from a sample of the key columns, and not at all for a tiny table. They choose a plan, never a result.
     """
-    if _is_tiny(rows):
-        return HotKeys(keys)
     least_rows = HOT_KEY_ROWS.of(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    largest = sizes.where(F.col("count") > least_rows).orderBy(F.desc("count")).limit(partitions).collect()
-    if not largest:
+    if estimated_bytes(rows) <= least_rows * _STORED_BYTES_PER_ROW:
         return HotKeys(keys)
-    fair_share = max(least_rows, rows.count() / partitions)
-    hot = {key_hash: size for key_hash, size in largest if size > fair_share}
-    hot_rows = sum(hot.values())
-    return HotKeys(keys, tuple(hot), hot_rows, tasks=math.ceil(4 * hot_rows / fair_share))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
+    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
+    fair_share = max(least_rows * rate, sizes.pop(None, 0) / partitions)
+    hot = {key: size for key, size in sizes.items() if size > fair_share}
+    return HotKeys(keys, tuple(hot), tasks=math.ceil(_TASKS_PER_SHARE * sum(hot.values()) / fair_share))
 
 
 def lookup(
@@ -66,14 +60,15 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``distinct``, equal rows count once;
     dropping them shares the join's shuffle.
 
-    The table is broadcast only if its estimated or else its measured size is within Spark's broadcast limit.
-    Beyond that, the rows of hot keys are salted and only the table's rows for those keys are replicated.
-    Adaptive skew handling cannot do this when the table is an aggregate on the join key, as most here are.
+    If either side is estimated to be within Spark's broadcast limit, this is a plain join. Otherwise the table
+    is measured, and broadcast only if it proves to be within the limit after all. Beyond that, the rows of hot
+    keys are salted and only the table's rows for those keys are replicated. Adaptive skew handling cannot do
+    this when the table is an aggregate on the join key, as most here are.
     """
     on = list(on)
     wanted = rows.distinct() if distinct else rows
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= limit or _is_tiny(rows):
+    if estimated_bytes(table) <= limit or estimated_bytes(rows) <= limit:
         return wanted.join(table, on, how)
     table = materialize(table)
     if _measured_bytes(table) <= limit:
@@ -93,10 +88,6 @@ def lookup(
     return rows.join(table, on, how).drop("_salt")
 
 
-def _is_tiny(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= HOT_KEY_ROWS.of(rows) * _STORED_BYTES_PER_ROW
-
-
 def _measured_bytes(rows: DataFrame) -> int:
     """The size of all values as text, which is close to what they take in a broadcast."""
     return rows.select(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0

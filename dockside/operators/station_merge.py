@@ -15,16 +15,17 @@ from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockside.operators.components import label_components
-from dockside.operators.keyed import first_per_key, reverse, union_evolving
+from dockside.operators.keyed import first_per_key, last_per_key, reverse, union_evolving
 from dockside.operators.skew import hot_keys, lookup
 from dockside.session import materialize
 
 _STATION = ["system_id", "station_id"]
 _PLACE = ["system_id", "lat", "lon"]
+_SIGHTING = ["system_id", "station_id", "lat", "lon"]
 _ROWS_PER_BATCH = 10_000
 
 
@@ -36,7 +37,7 @@ def merge_stations(stored: DataFrame, polls: DataFrame) -> DataFrame:
     columns = union_evolving(stored, polls).columns
     # Stored rows have no step, and null sorts first.
     events = union_evolving(stored, polls.withColumn("_step", F.col("batch_id")))
-    sightings = materialize(first_per_key(events, [*_STATION, "lat", "lon"], ["_step", reverse("pos")]))
+    sightings = materialize(first_per_key(events, _SIGHTING, ["_step", reverse("pos")]))
     shared = sightings.groupBy(*_PLACE).agg(F.min("station_id").alias("rival"), F.count("*").alias("ids"))
     rivalries = materialize(lookup(sightings, shared.where(F.col("ids") > 1), _PLACE).select(*_STATION, "rival"))
     contested = rivalries.select(*_STATION).distinct()
@@ -45,7 +46,8 @@ def merge_stations(stored: DataFrame, polls: DataFrame) -> DataFrame:
     undisputed = lookup(sightings, contested, _STATION, "left_anti")
     settled = undisputed.withColumn("_rank", first_step).where(F.col("_rank") == 1)
 
-    disputes = _with_independent_groups(materialize(lookup(events, contested, _STATION, "left_semi")), rivalries)
+    disputes = last_per_key(lookup(events, contested, _STATION, "left_semi"), [*_SIGHTING, "_step"], ["pos"])
+    disputes = _with_independent_groups(materialize(disputes), rivalries)
     in_order = disputes.repartition("system_id", "component").sortWithinPartitions(
         "system_id", "component", "_step", "pos"
     )
@@ -55,7 +57,7 @@ def merge_stations(stored: DataFrame, polls: DataFrame) -> DataFrame:
 
 def brings_new_station(stored: DataFrame, polls: DataFrame) -> bool:
     """Whether merging would change anything."""
-    return not polls.select(*_STATION).distinct().join(stored, _STATION, "left_anti").isEmpty()
+    return not polls.select(*_STATION).distinct().subtract(stored.select(*_STATION).distinct()).isEmpty()
 
 
 def _with_independent_groups(disputes: DataFrame, rivalries: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def _with_independent_groups(disputes: DataFrame, rivalries: DataFrame) -> DataF
     if not hot_keys(disputes, ["system_id"]):
         return disputes.withColumn("component", F.lit(""))
 
-    def node(station: str):
+    def node(station: str) -> Column:
         return F.concat_ws("/", "system_id", station)
 
     links = rivalries.select(node("station_id"), node("rival"))

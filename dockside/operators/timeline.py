@@ -9,17 +9,14 @@ plain window::
     readings.add(bikes_before=previous("num_bikes_available")).rows
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from dockside.operators.skew import HotKeys, hot_keys
-
-_SAMPLES_PER_SLICE = 40
+from dockside.operators.skew import hot_keys
+from dockside.session import materialize
 
 
 @dataclass(frozen=True)
@@ -94,7 +91,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Arrange rows by the numeric columns ``order``. Rows equal in keys and order are copies: one stays."""
+        """Arrange rows by the columns ``order``. Rows equal in keys and order must be copies; one stays."""
         hot = hot_keys(rows, keys)
         place = F.struct(*order)
         is_copy = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(place)
@@ -102,9 +99,10 @@ class Timeline:
         ordinary = ordinary.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
         if not hot:
             return cls(keys, order, ordinary)
-        crowded = rows.where(hot.matches)
-        sliced = crowded.dropDuplicates([*keys, *order]).withColumn("_slice", _slice_of(crowded, hot, order))
-        return cls(keys, order, ordinary, sliced)
+        # Ranges of the whole order split even a burst at one instant. Once stored, slices no longer depend on
+        # the sample that drew them, so every later step and every retry sees the same ones.
+        ranges = rows.where(hot.matches).distinct().repartitionByRange(hot.tasks, *keys, *order)
+        return cls(keys, order, ordinary, materialize(ranges.withColumn("_slice", F.spark_partition_id())))
 
     @property
     def rows(self) -> DataFrame:
@@ -128,7 +126,7 @@ class Timeline:
         return timeline.where(F.col("_reached").isNull() | (F.col(time) > F.col("_reached")))
 
     def _add_sliced(self, scans: dict[str, Scan]) -> DataFrame:
-        part = [*self.keys, "_slice"]
+        part = ["_slice", *self.keys]
         order = F.struct(*self.order)
         summaries = self.sliced.groupBy(*part).agg(*(s.summary(order).alias(name) for name, s in scans.items()))
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
@@ -172,25 +170,3 @@ def as_of_join(
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _slice_of(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """A slice number that rises along each hot key's history.
-
-    The cuts are quantiles of a sample of the whole order, so a burst at a single instant is split as well.
-    Being literals, they are the same for every task and every retry.
-    """
-    place = F.struct(hot.key_hash.alias("_key"), *order)
-    share = min(1.0, _SAMPLES_PER_SLICE * hot.tasks / hot.rows)
-    sample = rows.sample(share, seed=0).select(place.alias("place"))
-    tiles = sample.withColumn("tile", F.ntile(hot.tasks).over(Window.orderBy("place")))
-    starts = tiles.groupBy("tile").agg(F.min("place").alias("start")).orderBy("tile").collect()
-    cuts = F.from_json(
-        F.lit(json.dumps([row.start.asDict() for row in starts])), ArrayType(sample.schema["place"].dataType)
-    )
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(hot.tasks.bit_length()))))
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), bisect)

@@ -63,7 +63,11 @@ def band_cube(history: DataFrame) -> DataFrame:
         history.where(F.col("reading_id").isNotNull())
         .withColumns(bands)
         .groupBy("system_id", *bands)
-        .agg(F.sum("utilization_rate").alias("total"), F.count("utilization_rate").alias("rates"), F.count("*").alias("rows"))
+        .agg(
+            F.sum("utilization_rate").alias("total"),
+            F.count("utilization_rate").alias("rates"),
+            F.count("*").alias("rows"),
+        )
     )
     levels = [["system_id", *kept] for kept in (bands, ["temp_range"], ["precip_range"], [])]
     return (

@@ -23,8 +23,8 @@ def fetch_payloads(
     logged = read_table(spark, data_dir, "feed_payloads").dropDuplicates(list(LOG_KEYS["feed_payloads"]))
     requests = logged.select("batch_id", "feed", "system_id", "url", http.recorded_answer())
     stored = Store(spark, output_dir).save("fetched_documents", http.fetch(requests, transport))
-    body_bytes = F.when(F.col("error_kind").isNull(), F.coalesce(F.octet_length("payload"), F.lit(0)))
-    return stored.select("batch_id", "feed", "url", "error_kind", body_bytes.cast("long").alias("body_bytes"), "elapsed_s")
+    body_bytes = F.when(F.col("error_kind").isNull(), F.coalesce(F.octet_length("payload"), F.lit(0))).cast("long")
+    return stored.select("batch_id", "feed", "url", "error_kind", body_bytes.alias("body_bytes"), "elapsed_s")
 
 
 def discover_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def parse_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the four metrics from the document of every weather call; absent rain is 0."""
-    parsed = documents.with_weather(read_table(spark, data_dir, "weather_calls"))
-    return parsed.select("call_id", "readable", *METRICS, F.col("called_at").alias("timestamp")).distinct()
+    parsed = documents.with_weather(read_table(spark, data_dir, "weather_calls").distinct())
+    return parsed.select("call_id", "readable", *METRICS, F.col("called_at").alias("timestamp"))
 
 
 def parse_json_records(spark: SparkSession, data_dir: str) -> DataFrame:

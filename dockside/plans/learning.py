@@ -7,7 +7,7 @@ from dockside.functions.clock import HOUR
 from dockside.models import empty_risk, forecast, regression, usage_types
 from dockside.operators.weather_history import complete_observations, status_with_weather
 from dockside.session import materialize
-from dockside.sources.store import Store, replace
+from dockside.sources.store import Store, overwrite
 from dockside.sources.tables import read_table, read_tables
 
 # 2024-04-02 00:00 UTC. Models learn from the hours before the cutoff and are applied from there on.
@@ -40,7 +40,7 @@ def predict_empty_stations(
     fitted = empty_risk.fit(examples.where(F.col("hour_start") + HOUR < cutoff))
     store = Store(spark, output_dir)
     tables = [f"empty_risk_{part}" for part in empty_risk.Model._fields]
-    store.commit(map(replace, tables, fitted))
+    store.commit(map(overwrite, tables, fitted))
     scored = empty_risk.score(examples.where(F.col("hour_start") >= cutoff), empty_risk.Model(*map(store.read, tables)))
     return scored.select("station_id", "hour_start", "label", "risk")
 

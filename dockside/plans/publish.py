@@ -1,14 +1,14 @@
 """Publishing records as JSON. Messages go to ``<output_dir>/topics`` unless another broker is given."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockside.functions.rules import METRICS
 from dockside.operators import messages
 from dockside.session import output_folder
 from dockside.sources.broker import Broker, FolderBroker
-from dockside.sources.exports import write_json_arrays
 from dockside.sources.store import Store
-from dockside.sources.tables import ARRIVAL, STATUS_COLUMNS, read_table
+from dockside.sources.tables import ARRIVAL, STATION_COLUMNS, STATUS_COLUMNS, read_table
 
 
 def publish_station_feeds(
@@ -29,27 +29,35 @@ def publish_weather(
     return messages.with_fields(sent, *fields).select("call_id", "topic", "from_cache", *fields, "value")
 
 
+def publish_station_information(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, broker: Broker | None = None
+) -> DataFrame:
+    """Publish the station log, one message per record, to fill the station topic for a new consumer."""
+    records = read_table(spark, data_dir, "station_info_log").select(*ARRIVAL, *STATION_COLUMNS).distinct()
+    return _send(messages.station_messages(records), output_folder(spark, output_dir), broker)
+
+
 def publish_station_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, broker: Broker | None = None
 ) -> DataFrame:
     """Publish the status log, one message per record, to fill the status topic for a new consumer."""
     records = read_table(spark, data_dir, "status_log").select(*ARRIVAL, *STATUS_COLUMNS).distinct()
-    outgoing = messages.status_messages(records)
-    if broker is not None:
-        broker.send(outgoing)
-        return outgoing
-    folder = FolderBroker(f"{output_folder(spark, output_dir)}/topics")
-    folder.send(outgoing)
-    return folder.read_like(outgoing)
+    return _send(messages.status_messages(records), output_folder(spark, output_dir), broker)
 
 
 def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every status poll as one JSON array of records, replacing an earlier export."""
-    arrays = messages.json_arrays(read_table(spark, data_dir, "status_log"))
-    return write_json_arrays(arrays, output_folder(spark, output_dir), "status_polls")
+    polls = messages.status_arrays(read_table(spark, data_dir, "status_log"))
+    exported = Store(spark, output_dir).save("status_polls_json", polls, file_format="json")
+    body = F.to_json("body", {"ignoreNullFields": "false"})
+    return exported.select("batch_id", F.size("body").cast("long").alias("records"), body.alias("body"))
 
 
 def _deliver(publication: messages.Publication, store: Store, failures: str, broker: Broker | None) -> DataFrame:
     store.save(failures, publication.unpublished)
-    (broker or FolderBroker(f"{store.path}/topics")).send(publication.messages)
-    return publication.messages
+    return _send(publication.messages, store.path, broker)
+
+
+def _send(outgoing: DataFrame, output_dir: str, broker: Broker | None) -> DataFrame:
+    (broker or FolderBroker(f"{output_dir}/topics")).send(outgoing)
+    return outgoing

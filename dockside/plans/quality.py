@@ -7,7 +7,7 @@ from dockside.functions import rules
 from dockside.operators import audits, quality
 from dockside.operators.documents import INFORMATION, STATUS, station_records
 from dockside.operators.keyed import union_evolving
-from dockside.sources.store import Store, replace
+from dockside.sources.store import Store, overwrite
 from dockside.sources.tables import ARRIVAL, STATION_COLUMNS, read_table, read_tables
 
 
@@ -87,5 +87,5 @@ def dock_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_split(split: quality.Split, store: Store, name: str) -> quality.Split:
     tables = (f"clean_{name}", f"quarantined_{name}")
-    store.commit(map(replace, tables, split))
+    store.commit(map(overwrite, tables, split))
     return quality.Split(*map(store.read, tables))

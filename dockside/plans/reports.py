@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.operators import reports
-from dockside.session import materialize, output_folder
-from dockside.sources.exports import write_csv
-from dockside.sources.store import Store, replace
-from dockside.sources.tables import STATION_COLUMNS, read_tables
+from dockside.session import materialize
+from dockside.sources.store import Store, overwrite
+from dockside.sources.tables import read_tables
+
+HOURLY_CSV = "hourly_weather_profile_csv"
 
 _STORED = ("stations_info", "stations_status", "weather_data")
 
@@ -17,8 +18,8 @@ def weather_utilization_report(spark: SparkSession, data_dir: str, output_dir: s
     The tables are joined once, and all reports are committed together. The hourly one is also written as CSV.
     """
     stations, status, weather = inputs = read_tables(spark, data_dir, *_STORED)
-    pairs = materialize(reports.join_status(stations.select(*STATION_COLUMNS), status))
-    observed = materialize(reports.join_weather(pairs, weather))
+    pairs = materialize(reports.join_status(stations, status))
+    observed = materialize(reports.join_weather(pairs, weather).drop("system_id"))
     results = {
         "station_utilization": reports.station_utilization(pairs),
         "city_utilization": reports.city_utilization(pairs),
@@ -29,8 +30,8 @@ def weather_utilization_report(spark: SparkSession, data_dir: str, output_dir: s
         "observations": reports.attach_correlations(observed),
     }
     store = Store(spark, output_dir)
-    store.commit(replace(name, rows) for name, rows in results.items())
-    write_csv(store.read("hourly_weather_profile").orderBy("hour"), store.path, "hourly_weather_profile")
+    hourly_csv = overwrite(HOURLY_CSV, results["hourly_weather_profile"].orderBy("hour"), file_format="csv")
+    store.commit([*map(overwrite, results, results.values()), hourly_csv])
     shown = dict(zip(_STORED, inputs)) | {"station_pairs": pairs} | {name: store.read(name) for name in results}
     store.save("previews", reports.previews(shown))
     return store.read("observations")
@@ -38,8 +39,7 @@ def weather_utilization_report(spark: SparkSession, data_dir: str, output_dir: s
 
 def join_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every stored station with its status and utilization rate."""
-    stations, status = read_tables(spark, data_dir, "stations_info", "stations_status")
-    return reports.join_status(stations.select(*STATION_COLUMNS), status)
+    return reports.join_status(*read_tables(spark, data_dir, "stations_info", "stations_status"))
 
 
 def join_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,22 @@ def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.correlations(join_station_weather(spark, data_dir))
 
 
+def attach_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the observations, each with the four overall correlations, without writing any report."""
+    return reports.attach_correlations(join_station_weather(spark, data_dir))
+
+
 def hourly_weather_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = "UTC"
 ) -> DataFrame:
-    """Write mean utilization and weather per hour of day as CSV."""
+    """Overwrite the CSV report of mean utilization and weather per hour of day."""
     report = reports.by_hour(join_station_weather(spark, data_dir), zone=zone).orderBy("hour")
-    return write_csv(report, output_folder(spark, output_dir), "hourly_weather_profile")
+    return Store(spark, output_dir).save(HOURLY_CSV, report, file_format="csv")
+
+
+def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first 20 rows of each stored table as JSON."""
+    return reports.previews(dict(zip(_STORED, read_tables(spark, data_dir, *_STORED))))
 
 
 def system_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH handed AS (
     SELECT batch_id, feed, count(*) AS size FROM accepted_information GROUP BY ALL
     UNION ALL
-    SELECT batch_id, feed, count(*) FROM status_records GROUP BY ALL HAVING count(short_error) = 0 AND bool_or(has_clock)
+    SELECT batch_id, feed, count(*) FROM status_records
+    GROUP BY ALL HAVING count(short_error) = 0 AND bool_or(has_clock)
     UNION ALL
     SELECT batch_id, feed, (batch_id IN (SELECT batch_id FROM accepted_information))::BIGINT FROM polled_readings
 ),

@@ -6,5 +6,7 @@ WITH gaps AS (
     )
 )
 SELECT station_id, min(last_reported) AS first_report, max(last_reported) AS last_report, count(*) AS reports
-FROM (SELECT *, count(*) FILTER (gap > 10800) OVER (PARTITION BY station_id ORDER BY last_reported) AS session FROM gaps)
+FROM (
+    SELECT *, count(*) FILTER (gap > 10800) OVER (PARTITION BY station_id ORDER BY last_reported) AS session FROM gaps
+)
 GROUP BY station_id, session

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.sources.folder import Folder
@@ -17,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -82,6 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
+def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """``step`` applied to each item at the same time, so that independent Spark jobs share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [outcome.result() for outcome in running]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate. It ignores filters and multiplies across joins, so it errs on the large side."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

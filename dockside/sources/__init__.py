@@ -1 +1 @@
-"""Where rows come from and go to: input tables, the table store, exports, message brokers and HTTP."""
+"""Where rows come from and go to: input tables, the table store, message brokers and HTTP."""

@@ -34,6 +34,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, name)
+
+    def move(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        self._files.mkdirs(self._at(name).getParent())
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 

@@ -1,6 +1,6 @@
-"""Parquet tables that change together or not at all.
+"""Tables of Parquet, CSV or JSON files that change together or not at all.
 
-Overwriting a Parquet folder empties it first, so a failed merge would lose the table it was reading.
+Overwriting a folder in place empties it first, so a failed merge would lose the table it was reading.
 A store instead writes every change to a new folder and then publishes one small manifest that lists the
 live folders of all its tables::
 
@@ -14,18 +14,29 @@ lists what a retention policy may expire. A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockside.session import output_folder
+from dockside.session import output_folder, side_by_side
 from dockside.sources.folder import Folder
 
+# The options under which each format gives back exactly what was written.
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"ignoreNullFields": False},
+    "csv": {
+        "header": True,
+        "multiLine": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 
 @dataclass(frozen=True)
 class Change:
@@ -36,6 +47,7 @@ class Change:
     by_day: bool = False
     supersedes_all: bool = False
     superseded_days: tuple[date, ...] = ()
+    file_format: str = "parquet"
 
 
 def append(table: str, rows: DataFrame, by_day: bool = False) -> Change:
@@ -43,12 +55,12 @@ def append(table: str, rows: DataFrame, by_day: bool = False) -> Change:
     return Change(table, rows, by_day)
 
 
-def replace(table: str, rows: DataFrame, by_day: bool = False) -> Change:
+def overwrite(table: str, rows: DataFrame, by_day: bool = False, file_format: str = "parquet") -> Change:
     """Make ``rows`` the whole table."""
-    return Change(table, rows, by_day, supersedes_all=True)
+    return Change(table, rows, by_day, supersedes_all=True, file_format=file_format)
 
 
-def replace_days(table: str, rows: DataFrame, days: Iterable[date]) -> Change:
+def overwrite_days(table: str, rows: DataFrame, days: Iterable[date]) -> Change:
     """Make ``rows`` the content of the given days, leaving the files of all other days untouched."""
     return Change(table, rows, by_day=True, superseded_days=tuple(days))
 
@@ -95,7 +107,8 @@ class Store:
         """A table, or only the given days of a table that is filed by day."""
         if table not in self:
             raise LookupError(f"{self.path} has no table {table!r}")
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
+        entry = self._manifest["tables"][table]
+        schema = StructType.fromJson(entry["schema"])
         folders = self.folders(table)
         if days is not None:
             wanted = _day_suffixes(days)
@@ -104,15 +117,15 @@ class Store:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.load(folders, entry["format"], **_FORMAT_OPTIONS[entry["format"]]).select(*schema.names)
 
     def read_like(self, table: str, model: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that does not exist yet is empty, with the columns of ``model``."""
         return self.read(table, days) if table in self else model.limit(0)
 
-    def save(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
-        """Replace one table and return it as stored."""
-        self.commit([replace(table, rows, by_day)])
+    def save(self, table: str, rows: DataFrame, by_day: bool = False, file_format: str = "parquet") -> DataFrame:
+        """Overwrite one table and return it as read back."""
+        self.commit([overwrite(table, rows, by_day, file_format)])
         return self.read(table)
 
     def commit(self, changes: Iterable[Change], progress: Mapping[str, int] | None = None) -> None:
@@ -120,16 +133,20 @@ class Store:
         changes = list(changes)
         if not changes and not progress:
             return
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), c) for c in changes]
         tables = dict(self._manifest["tables"])
-        for change, write in zip(changes, writes):
-            tables[change.table] = _apply(tables.get(change.table), change, write.result())
+        for change, written in zip(changes, side_by_side(self.spark, self._write, changes)):
+            tables[change.table] = _apply(tables.get(change.table), change, written)
         manifest = {"tables": tables, "progress": {**self.progress, **(progress or {})}}
         draft = f"_manifests/.{uuid.uuid4().hex}"
         self._folder.publish_text(_manifest_name(self.version + 1), json.dumps(manifest), draft)
         self._manifest, self.version = manifest, self.version + 1
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have scattered into files of a good size."""
+        by_day = any("/day=" in folder for folder in self._live(table))
+        balanced = self.read(table).hint("rebalance", *(["day"] if by_day else []))
+        self.save(table, balanced, by_day, self._manifest["tables"][table]["format"])
+
     def retired(self, table: str) -> list[str]:
         """Folders of a table that hold no live row: those of superseded and of failed writes."""
         live = {folder.split("/")[0] for folder in self._live(table)}
@@ -141,10 +158,11 @@ class Store:
     def _write(self, change: Change) -> list[str]:
         name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{change.table}/{name}"
+        writer = change.rows.write.format(change.file_format).options(**_FORMAT_OPTIONS[change.file_format])
         if not change.by_day:
-            change.rows.write.parquet(target)
+            writer.save(target)
             return [name]
-        change.rows.write.partitionBy("day").parquet(target)
+        writer.partitionBy("day").save(target)
         entries = self._folder.names(f"{change.table}/{name}")
         return [f"{name}/{entry}" for entry in entries if entry.startswith("day=")]
 
@@ -166,7 +184,9 @@ def _apply(entry: dict | None, change: Change, written: list[str]) -> dict:
     """A table's manifest entry after a change. Added columns go last and are null in older rows."""
     schema = change.rows.schema.toNullable()
     if entry is None or change.supersedes_all:
-        return {"schema": schema.jsonValue(), "folders": written}
+        return {"format": change.file_format, "schema": schema.jsonValue(), "folders": written}
+    if entry["format"] != change.file_format:
+        raise TypeError(f"{change.table} is stored as {entry['format']}")
     stored = StructType.fromJson(entry["schema"])
     for field in schema:
         if field.name not in stored.names:
@@ -175,7 +195,7 @@ def _apply(entry: dict | None, change: Change, written: list[str]) -> dict:
             raise TypeError(f"{change.table}.{field.name} is stored as {stored[field.name].dataType}")
     superseded = _day_suffixes(change.superseded_days)
     kept = [folder for folder in entry["folders"] if not folder.endswith(superseded)]
-    return {"schema": stored.jsonValue(), "folders": kept + written}
+    return entry | {"schema": stored.jsonValue(), "folders": kept + written}
 
 
 def _day_suffixes(days: Iterable[date]) -> tuple[str, ...]:

@@ -7,6 +7,7 @@ once: rows that agree on the columns in :data:`LOG_KEYS` are copies, and those c
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.sources.folder import Folder
+from dockside.sources.store import Store
 
 SCHEMAS = {
     "bike_systems": "system_id bigint, system_name string, time_zone string, discovery_url string",
@@ -60,13 +61,17 @@ STATUS_COLUMNS = ("station_id", *COUNTS, "last_reported")
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder holds that input table."""
-    return Folder(spark, data_dir).exists(f"{name}.parquet")
+    """Whether :func:`read_table` would find that table."""
+    return Folder(spark, data_dir).exists(f"{name}.parquet") or name in Store(spark, data_dir)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<data_dir>/<name>.parquet``, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The file or folder ``<data_dir>/<name>.parquet``, read with its declared schema.
+
+    ``data_dir`` may instead be the output folder of an earlier job that stored a table of that name.
+    """
+    store = Store(spark, data_dir)
+    return store.read(name) if name in store else spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -77,4 +82,4 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def watch_table(spark: SparkSession, inbox: str, name: str, max_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files of table ``name`` that land in ``inbox``, ``max_bytes`` at a time."""
     limits = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limits).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limits).parquet(inbox)

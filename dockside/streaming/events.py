@@ -12,7 +12,7 @@ from dockside.operators.keyed import first_per_key, union_evolving
 from dockside.operators.throttle import throttle
 from dockside.operators.timeline import Timeline, following, previous
 from dockside.session import materialize
-from dockside.sources.store import Change, Store, append, days_of, replace
+from dockside.sources.store import Change, Store, append, days_of, overwrite
 from dockside.sources.tables import ARRIVAL, POINT, STATUS_COLUMNS
 from dockside.streaming.runner import start_loading
 
@@ -36,7 +36,7 @@ def start_throttle(
         taken = materialize(throttle(in_order.rows.select(*delivered.columns), POINT, ["called_at"], lifetime))
         return [
             append(TAKEN_CALLS, taken.where(F.col("call_id").isNotNull())),
-            replace(_LAST_TAKEN, taken.groupBy(*POINT).agg(F.max("called_at").alias("called_at"))),
+            overwrite(_LAST_TAKEN, taken.groupBy(*POINT).agg(F.max("called_at").alias("called_at"))),
         ]
 
     named = calls.where(rules.point_format_rules()["missing"]).select("call_id", *POINT, "called_at")
@@ -67,9 +67,12 @@ def _load_states(delivered: DataFrame, store: Store) -> list[Change]:
     # A remembered state has no arrival and so goes first.
     remembered = store.read_like(_STATION_STATES, delivered.drop(*ARRIVAL))
     timeline = Timeline.of(union_evolving(delivered, remembered), ["station_id"], ARRIVAL)
-    steps = timeline.advancing("fetched_at").add(before=previous("state"), after=following("state")).rows
-    before = F.coalesce("before", F.lit("ok"))
-    is_alert, is_current = F.col("batch_id").isNotNull() & (F.col("state") != before), F.col("after").isNull()
+    steps = timeline.advancing("fetched_at").add(previous_state=previous("state"), next_state=following("state")).rows
+    steps = steps.fillna("ok", ["previous_state"])
+    is_alert = F.col("batch_id").isNotNull() & (F.col("state") != F.col("previous_state"))
+    is_current = F.col("next_state").isNull()
     notable = materialize(steps.where(is_alert | is_current))
-    alerts = notable.where(is_alert).select(*ARRIVAL, "station_id", "fetched_at", before.alias("previous_state"), "state")
-    return [append(ALERTS, alerts), replace(_STATION_STATES, notable.where(is_current).select(*remembered.columns))]
+    return [
+        append(ALERTS, notable.where(is_alert).select(*ARRIVAL, "station_id", "fetched_at", "previous_state", "state")),
+        overwrite(_STATION_STATES, notable.where(is_current).select(*remembered.columns)),
+    ]

@@ -84,7 +84,8 @@ class Poller:
 
         lat, lon = F.col("lat"), F.col("lon")
         centre = [F.round(axis, 4).cast("string").alias(name) for axis, name in zip(mean_place(lat, lon), POINT)]
-        points = documents.station_records(feeds, INFORMATION).where(rules.on_earth(lat, lon)).groupBy(*poll).agg(*centre)
+        stations = documents.station_records(feeds, INFORMATION).where(rules.on_earth(lat, lon))
+        points = stations.groupBy(*poll).agg(*centre)
         url = text.weather_url(*map(F.col, POINT), self.weather_endpoint)
         weather = self._fetch(points.select("*", F.lit(WEATHER).alias("feed"), url.alias("url")))
 

@@ -6,13 +6,15 @@ reads only the days it touches, is combined with ordinary skew-proof operators,
 state and its own number in one step.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockside.loads.increments import in_arrival_order
-from dockside.session import output_folder
+from dockside.session import output_folder, side_by_side
+from dockside.sources.folder import Folder
 from dockside.sources.store import Change, Store
 from dockside.sources.tables import LOG_KEYS, read_table, watch_table
 
@@ -57,14 +59,18 @@ def backfill(
     """Feed stored logs, unchanged and in arrival order, to a stream that stops after every delivery.
 
     ``begin`` takes one stream per table and ``output_dir``. Afterwards the stream can go on from live files
-    that land in ``<output_dir>/_inbox/<table>``.
+    that land in ``<output_dir>/inbox/<table>``.
     """
     output_dir = output_folder(spark, output_dir)
-    inboxes = [f"{output_dir}/_inbox/{table}" for table in tables]
-    logs = [in_arrival_order(read_table(spark, data_dir, table), LOG_KEYS[table][0], deliveries) for table in tables]
-    for parts in zip(*logs):
-        for part, inbox in zip(parts, inboxes):
-            part.write.mode("append").parquet(inbox)
-        streams = [watch_table(spark, inbox, table) for table, inbox in zip(tables, inboxes)]
+    folder, run = Folder(spark, output_dir), uuid.uuid4().hex
+    parts = {}
+    for table in tables:
+        ranges = in_arrival_order(read_table(spark, data_dir, table), LOG_KEYS[table][0], deliveries)
+        parts |= {f"{table}/{run}-{number}": part for number, part in enumerate(ranges)}
+    side_by_side(spark, lambda name: parts[name].write.parquet(f"{output_dir}/_staged/{name}"), parts)
+    for number in range(deliveries):
+        for table in tables:
+            folder.move(f"_staged/{table}/{run}-{number}", f"inbox/{table}/{run}-{number}")
+        streams = [watch_table(spark, f"{output_dir}/inbox/{table}", table) for table in tables]
         begin(*streams, output_dir=output_dir).awaitTermination()
     return Store(spark, output_dir)

@@ -11,7 +11,7 @@ from dockside.operators.keyed import last_per_key
 from dockside.operators.messages import message_records, station_messages
 from dockside.session import materialize
 from dockside.sources.broker import Broker
-from dockside.sources.store import Change, Store, append, replace
+from dockside.sources.store import Change, Store, append, overwrite
 from dockside.sources.tables import STATUS_COLUMNS
 from dockside.streaming.runner import start, start_loading
 
@@ -43,13 +43,14 @@ def start_station_publisher(
 def _load_status_messages(messages: DataFrame, store: Store) -> list[Change]:
     error = F.when(F.col("pos").isNull(), "unreadable").otherwise(STATUS.error(F.col("raw"), F.col))
     arrival = ["message_id", "pos"]
-    judged = message_records(messages).withColumn("error", error)
     is_bad = F.col("error").isNotNull()
-    judged = materialize(judged.select(*STATUS_COLUMNS, *arrival, "error", F.when(is_bad, F.col("value")).alias("value")))
+    evidence = F.when(is_bad, F.col("value")).alias("value")
+    records = message_records(messages).withColumn("error", error)
+    judged = materialize(records.select(*STATUS_COLUMNS, *arrival, "error", evidence))
     valid = judged.where(~is_bad).drop("error", "value")
     current = last_per_key(store.read_like(CURRENT_STATUS, valid).unionByName(valid), ["station_id"], arrival)
     bad = judged.where(is_bad).select(*arrival, "error", "value")
     return [
-        replace(CURRENT_STATUS, current),
+        overwrite(CURRENT_STATUS, current),
         append(BAD_MESSAGES, unseen(bad, store, BAD_MESSAGES, ["message_id"]).distinct()),
     ]

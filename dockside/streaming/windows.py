@@ -14,9 +14,8 @@ from dockside.loads.increments import unseen
 from dockside.operators import cleaning
 from dockside.operators.keyed import union_evolving
 from dockside.operators.quality import split_rows
-from dockside.operators.skew import lookup
 from dockside.session import materialize
-from dockside.sources.store import Change, Store, append, days_of, replace_days
+from dockside.sources.store import Change, Store, append, days_of, overwrite_days
 from dockside.sources.tables import ARRIVAL, LOCATION
 from dockside.streaming.runner import start_loading
 
@@ -164,7 +163,7 @@ def start_reporting_sessions(
         open_days = [day for day in store.days(SESSIONS) if earliest and day >= earliest[0] - reach]
         reopened = store.read_like(SESSIONS, spans, open_days).select(*spans.columns)
         sessions = _join_spans(reopened.union(spans), longest_gap).withColumn("day", utc_day("last_report"))
-        return [replace_days(SESSIONS, sessions, open_days), append(counted, reports, by_day=True)]
+        return [overwrite_days(SESSIONS, sessions, open_days), append(counted, reports, by_day=True)]
 
     fresh = status_log.where(cleaning.has_station_id() & cleaning.has_fresh_report())
     stream = fresh.select("station_id", "last_reported", utc_day("last_reported").alias("day"))
@@ -175,7 +174,7 @@ def _fold_into_windows(table: str, additions: DataFrame, figures: list[Column],
     """Aggregate new one-reading windows together with the stored windows of the same days."""
     days = days_of(additions)
     stored = store.read_like(table, additions, days).select(*additions.columns)
-    return replace_days(table, stored.union(additions).groupBy(*_WINDOW).agg(*figures), days)
+    return overwrite_days(table, stored.union(additions).groupBy(*_WINDOW).agg(*figures), days)
 
 
 def _pooled_mean(name: str) -> Column:

@@ -196,7 +196,8 @@ def _station_log(chance):
     names = [{"name": ' "Quay"\n\\ é😀 '}, {"name": " "}]
     rows = []
     for batch_id in range(80):
-        poll = {"batch_id": batch_id, "system_id": chance.choice([1, 1, 2, 4]), "fetched_at": _clock(chance, batch_id * 12)}
+        system_id = chance.choice([1, 1, 2, 4])
+        poll = {"batch_id": batch_id, "system_id": system_id, "fetched_at": _clock(chance, batch_id * 12)}
         for pos, record in enumerate([station("hub", *PLACES[0]), *_polled_stations(chance)]):
             changes = _sometimes(chance, 0.1, {}, names) | _sometimes(chance, 0.05, {}, flaws)
             rows.append(poll | record | {"pos": pos, "region_id": chance.choice([None, "north"])} | changes)

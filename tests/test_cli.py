@@ -21,12 +21,21 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_query_is_shown_and_stored(spark, sample_dir, out, capsys):
     cli.main(["run", "city_utilization", "--input", sample_dir, "--output", out])
     assert "city_utilization_rate" in capsys.readouterr().out
-    assert Store(spark, out).tables == ["city_utilization"]
+    cli.main(["tables", "--output", out])
+    table, folder = capsys.readouterr().out.split()
+    assert table == "city_utilization" and spark.read.parquet(folder).count() == 1
 
 
-def test_ingest_writes_to_the_output_folder(spark, sample_dir, out):
-    cli.main(["run", "ingest_all_feeds", "--input", sample_dir, "--output", out])
-    assert Store(spark, out).tables == ["ledger", "rejected_documents", "stations_info", "stations_status", "weather_data"]
+def test_reports_can_read_what_ingest_wrote(spark, odd_dir, out):
+    cli.main(["run", "ingest_all_feeds", "--input", odd_dir, "--output", out])
+    written = ["ledger", "rejected_documents", "stations_info", "stations_status", "weather_data"]
+    assert Store(spark, out).tables == written
+
+    cli.main(["run", "join_station_status", "--input", out, "--output", f"{out}/report"])
+    stations, status = map(Store(spark, out).read, ["stations_info", "stations_status"])
+    within_systems = stations.join(status, ["system_id", "station_id"]).count()
+    assert within_systems < stations.join(status, "station_id").count()
+    assert Store(spark, f"{out}/report").read("join_station_status").count() == within_systems
 
 
 def test_an_option_that_a_job_does_not_take_is_refused(sample_dir):

@@ -14,7 +14,8 @@ def in_order(checked, column):
 
 def test_json_must_be_strict_and_complete(spark):
     good = ['{"a": 1}', ' {"a": 1}\n', '{"a": 0, "a": 1}']
-    bad = [None, "", '{"a": 1} x', '{"a": 1}]', '{"a": 1},0]', '{"a": 1}{"a": 1}', '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
+    bad = [None, "", '{"a": 1} x', '{"a": 1}]', '{"a": 1},0]', '{"a": 1}{"a": 1}']
+    bad += ['{"a": 1,}', "{'a': 1}", '{"a": NaN}']
     parsed = documents.with_document(frame(spark, "payload string", [(body,) for body in good + bad]))
     found = dict(tuples(parsed.selectExpr("payload", "to_json(document)")))
     assert found == dict.fromkeys(good, '{"a":1}') | dict.fromkeys(bad)
@@ -49,7 +50,8 @@ def test_a_document_reports_its_first_bad_record(spark):
 
 def test_one_status_record_with_a_clock_is_enough(spark):
     clockless = {key: value for key, value in status("b").items() if key != "last_reported"}
-    payloads = fetched(spark, "station_status", [listing(status("a", last_reported=None), clockless), listing(clockless)])
+    mixed = listing(status("a", last_reported=None), clockless)
+    payloads = fetched(spark, "station_status", [mixed, listing(clockless)])
     assert in_order(documents.check_status(payloads), "error") == [None, "no_last_reported"]
     assert in_order(documents.check_status(payloads, with_last_reported=False), "error") == [None, None]
 

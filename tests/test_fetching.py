@@ -112,7 +112,8 @@ def two_systems(spark, out, broker=None):
         return 200, site[request["url"]]
 
     systems = [(7, "Up", None, "https://feeds.example/discovery"), (-(2**40), "Down", None, "https://down.example")]
-    return Poller(frame(spark, "bike_systems", systems), LiveFetcher(transport, 2), broker or FolderBroker(f"{out}/topics"), out)
+    broker = broker or FolderBroker(f"{out}/topics")
+    return Poller(frame(spark, "bike_systems", systems), LiveFetcher(transport, 2), broker, out)
 
 
 def test_a_cycle_stores_the_documents_and_publishes_their_records(spark, out):
@@ -123,7 +124,8 @@ def test_a_cycle_stores_the_documents_and_publishes_their_records(spark, out):
         + [(2, feed, None) for feed in ("discovery", "station_information", "station_status", "weather")],
     )
     sent = spark.read.parquet(f"{out}/topics")
-    assert_same_rows(sent.groupBy("topic").count(), [("station_information", 2), ("station_status", 1), ("weather_data", 1)])
+    per_topic = [("station_information", 2), ("station_status", 1), ("weather_data", 1)]
+    assert_same_rows(sent.groupBy("topic").count(), per_topic)
     assert json.loads(sent.where("topic = 'weather_data'").first().value)["temperature"] == 21
 
 

@@ -116,7 +116,8 @@ def test_running_a_job_again_changes_no_table(spark, odd_dir, out, job):
     before = Store(spark, out)
     assert_same_rows(job(spark, odd_dir, out), first)
     after = Store(spark, out)
-    assert [after.read(table).count() for table in after.tables] == [before.read(table).count() for table in before.tables]
+    for table in after.tables:
+        assert after.read(table).count() == before.read(table).count()
 
 
 @pytest.mark.parametrize(
@@ -155,7 +156,8 @@ def test_a_late_row_rewrites_only_its_own_day(spark, out):
     store = Store(spark, out)
     store.commit(logs.add_daily_utilization(frame(spark, "status_log", first), stations, store))
     first_day, second_day = store.folders(logs.DAILY_TOTALS)
-    store.commit(logs.add_daily_utilization(frame(spark, "status_log", polled(3, status("a", docks=0))), stations, store))
+    late = polled(3, status("a", docks=0))
+    store.commit(logs.add_daily_utilization(frame(spark, "status_log", late), stations, store))
     assert second_day in store.folders(logs.DAILY_TOTALS) and first_day not in store.folders(logs.DAILY_TOTALS)
     assert_same_rows(store.read(logs.DAILY_TOTALS).select("readings", "max_utilization"), [(2, 1.0), (1, 0.5)])
 

@@ -143,7 +143,9 @@ def test_usage_types_are_stable_and_explain_the_profiles(spark, request, tables,
 def test_there_are_as_many_types_as_different_profiles_up_to_four(spark, kinds):
     level = F.pow(30, F.least("id", F.lit(kinds - 1)))
     profiles = spark.range(40).select(
-        F.col("id").cast("string").alias("station_id"), F.lit(1).alias("readings"), F.array_repeat(level, 24).alias("profile")
+        F.col("id").cast("string").alias("station_id"),
+        F.lit(1).alias("readings"),
+        F.array_repeat(level, 24).alias("profile"),
     )
     typed, _ = usage_types.fit(profiles)
     assert_same_rows(typed.select("usage_type", "distance").distinct(), [(kind, 0.0) for kind in range(kinds)])

@@ -106,7 +106,7 @@ def test_numbers_keep_their_json_type(spark):
     assert canonical(json.loads(message.value)) == canonical(json.loads(record))
 
 
-def test_streamed_station_messages_read_back_as_their_source(spark, folder):
+def test_station_messages_read_back_as_their_source(spark, folder):
     def as_json_value(value):
         return None if isinstance(value, float) and not math.isfinite(value) else value
 
@@ -118,6 +118,7 @@ def test_streamed_station_messages_read_back_as_their_source(spark, folder):
     assert len(sent) == len(expected) and {row.topic for row in sent} == {"station_information"}
     assert {(row.batch_id, row.pos): json.loads(row.value) for row in sent} == expected
     assert {(row.batch_id, row.pos): {key: row[key] for key in STATION_COLUMNS} for row in sent} == expected
+    assert_same_rows(publish.publish_station_information(spark, folder), [row[:4] for row in sent])
 
 
 def test_a_failed_delivery_raises(spark, sample_dir, tmp_path):
@@ -139,7 +140,8 @@ def test_kafka_gets_keyless_utf8_and_the_callers_settings(spark):
 def test_the_export_is_plain_json_and_replaced_by_a_rerun(spark, sample_dir, odd_dir, out):
     publish.export_json_records(spark, sample_dir, out)
     publish.export_json_records(spark, odd_dir, out)
-    files = Path(out, "status_polls.json").glob("part-*")
+    [export] = Store(spark, out).folders("status_polls_json")
+    files = Path(export).glob("part-*.json")
     polls = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     exported = [record for poll in sorted(polls, key=lambda poll: poll["batch_id"]) for record in poll["body"]]
     log = sorted(distinct_records(odd_dir, "status_log"), key=lambda row: (row["batch_id"], row["pos"]))
@@ -148,5 +150,5 @@ def test_the_export_is_plain_json_and_replaced_by_a_rerun(spark, sample_dir, odd
 
 def test_a_huge_poll_is_exported_in_order(spark):
     rows = [{"batch_id": 1, "pos": pos, "last_reported": pos} for pos in range(9999, -5, -1)]
-    [poll] = messages.json_arrays(frame(spark, "status_log", rows + rows[:7])).collect()
-    assert [record["last_reported"] for record in json.loads(poll.body)] == list(range(-4, 10000))
+    [poll] = messages.status_arrays(frame(spark, "status_log", rows + rows[:7])).collect()
+    assert [record["last_reported"] for record in poll.body] == list(range(-4, 10000))

@@ -1,14 +1,15 @@
 """The reports on a small town whose figures were worked out by hand."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
-from dockside.functions import measures
+from dockside.functions.measures import COLD, DRY, HEAVY, HOT, LIGHT, MILD, MODERATE, WARM
 from dockside.plans import reports
 from dockside.sources.store import Store
-from tests.support import T0, station, status, tuples, write_tables
+from tests.support import T0, assert_same_rows, distinct_records, station, status, tuples, write_tables
 
 # Id, capacity and free docks; then temperature, rain, wind, clouds and the seconds after midnight.
 TOWN = [
@@ -45,12 +46,12 @@ def test_city_utilization_is_a_ratio_of_sums(spark, town):
 def test_temperature_bands_come_in_label_order(spark, town):
     assert_rows_in_order(
         reports.utilization_by_temperature(spark, town),
-        [(measures.COLD, 0.75, 1, 1), (measures.HOT, 0.25, 1, 2), (measures.MILD, 0.15, 3, 3), (measures.WARM, 1, 1, 4)],
+        [(COLD, 0.75, 1, 1), (HOT, 0.25, 1, 2), (MILD, 0.15, 3, 3), (WARM, 1, 1, 4)],
     )
 
 
 def test_rain_bands_come_highest_first(spark, town):
-    expected = [(measures.DRY, 0.875, 2), (measures.LIGHT, 0.5, 2), (measures.HEAVY, 0.25, 1), (measures.MODERATE, -0.2, 1)]
+    expected = [(DRY, 0.875, 2), (LIGHT, 0.5, 2), (HEAVY, 0.25, 1), (MODERATE, -0.2, 1)]
     assert_rows_in_order(reports.utilization_by_precipitation(spark, town).drop("row_no"), expected)
 
 
@@ -64,16 +65,23 @@ def test_the_hourly_csv_is_in_hour_order_and_replaced_by_a_rerun(spark, town, ou
         in_utc, [(8, 0.625, 9.75, 1.25, 3, 30, 2), (9, 0.4, 25, 3.8, 5, 45, 2), (17, 0.25, 22.75, 4.35, 4.5, 70, 2)]
     )
     reports.hourly_weather_profile(spark, town, out, zone="Asia/Tokyo")
-    parts = sorted(Path(out, "hourly_weather_profile.csv").glob("part-*"))
+    [folder] = Store(spark, out).folders(reports.HOURLY_CSV)
+    parts = sorted(Path(folder).glob("part-*.csv"))
     assert [row["hour"] for part in parts for row in csv.DictReader(part.read_text().splitlines())] == ["2", "17", "18"]
 
 
 def test_the_report_job_stores_every_report_and_its_preview(spark, larger_sample_dir, out):
     reports.weather_utilization_report(spark, larger_sample_dir, out)
-    store = Store(spark, out)
+    store, csv_table = Store(spark, out), reports.HOURLY_CSV
     shown = dict(tuples(store.read("previews").groupBy("table_name").count()))
-    written = {table: store.read(table).count() for table in store.tables if table != "previews"}
+    written = {table: store.read(table).count() for table in store.tables if table not in ("previews", csv_table)}
     inputs = dict.fromkeys(["stations_info", "stations_status", "weather_data", "station_pairs"], 20)
     assert len(written) == 7
     assert shown == inputs | {table: min(rows, 20) for table, rows in written.items()}
-    assert Path(out, "hourly_weather_profile.csv", "_SUCCESS").exists()
+    assert_same_rows(store.read(csv_table), store.read("hourly_weather_profile"))
+
+
+def test_a_preview_holds_the_first_rows_as_json(spark, larger_sample_dir):
+    shown = reports.preview_tables(spark, larger_sample_dir).where("table_name = 'stations_info'").orderBy("row_no")
+    stored = sorted(distinct_records(larger_sample_dir, "stations_info"), key=lambda row: row["row_id"])
+    assert [json.loads(row.record) for row in shown.collect()] == stored[:20]

@@ -71,9 +71,8 @@ def test_timeline_equals_plain_windows(spark, any_limits):
     )
     assert_same_rows(line.rows, plain)
     rare = F.col("value") > 900
-    assert_same_rows(
-        line.where(rare).add(number=timeline.position()).rows, plain.where(rare).select("*", F.row_number().over(history))
-    )
+    renumbered = line.where(rare).add(number=timeline.position())
+    assert_same_rows(renumbered.rows, plain.where(rare).select("*", F.row_number().over(history)))
 
 
 def test_timeline_slices_even_a_burst_at_one_instant(spark, tiny_tasks):
@@ -117,4 +116,5 @@ def test_components_of_a_chain_a_star_and_loners(spark, any_limits):
     nodes = frame(spark, "node bigint", [(node,) for node in [*range(150), *range(200, 260), *range(300, 304)]])
     labelled = label_components(nodes, "node", frame(spark, "a bigint, b bigint", links + links[:20]))
     groups = labelled.groupBy("component").agg(F.min("node").alias("least"), F.max("node"), F.count("*"))
-    assert_same_rows(groups.drop("component"), [(0, 149, 150), (200, 259, 60), (300, 300, 1), (301, 302, 2), (303, 303, 1)])
+    expected = [(0, 149, 150), (200, 259, 60), (300, 300, 1), (301, 302, 2), (303, 303, 1)]
+    assert_same_rows(groups.drop("component"), expected)

@@ -36,7 +36,9 @@ def place(record):
     return record["lat"], record["lon"]
 
 
-@pytest.mark.parametrize(("count", "within_km", "group"), [(1, math.inf, None), (3, 1.0, None), (2, math.inf, "system_id")])
+@pytest.mark.parametrize(
+    ("count", "within_km", "group"), [(1, math.inf, None), (3, 1.0, None), (2, math.inf, "system_id")]
+)
 def test_nearest_join(spark, any_limits, count, within_km, group):
     sites = stations_at(places(1, 200) + [(0.0, 1.0), (0.0, -1.0), (0.0, 1.0), (5.0, 179.5), (5.0, -179.5)], systems=3)
     points = stations_at(places(2, 120) + [(0.0, 0.0), (90.0, -180.0), (-90.0, 0.0), (5.0, 180.0)] * 20, systems=4)
@@ -44,7 +46,8 @@ def test_nearest_join(spark, any_limits, count, within_km, group):
     for point in points:
         allowed = [site for site in sites if group is None or site[group] == point[group]]
         ranked = sorted((round(distance_km(place(point), place(site)), 10), site["row_id"]) for site in allowed)
-        expected += [(point["row_id"], n + 1, site, km) for n, (km, site) in enumerate(ranked[:count]) if km <= within_km]
+        best = enumerate(ranked[:count], 1)
+        expected += [(point["row_id"], rank, site, km) for rank, (km, site) in best if km <= within_km]
     joined = nearest_join(
         frame(spark, "stations_info", points), frame(spark, "stations_info", sites), ["row_id"], count, within_km, group
     )
@@ -100,8 +103,8 @@ def test_rebalancing(spark, any_limits):
     stations = stations_at(places(5, 45, TOWNS[:2]) + places(5, 30) + line)
     chance = random.Random(5)
     statuses = [status(f"s{chance.randrange(110)}", chance.randrange(10)) for _ in range(250)]
-    moves = proximity.rebalancing_moves(frame(spark, "stations_info", stations), frame(spark, "stations_status", statuses))
-    assert_same_rows(moves, greedy_moves(stations, statuses))
+    tables = frame(spark, "stations_info", stations), frame(spark, "stations_status", statuses)
+    assert_same_rows(proximity.rebalancing_moves(*tables), greedy_moves(stations, statuses))
 
 
 def test_rebalancing_of_the_sample(spark, larger_sample_dir):

@@ -1,4 +1,4 @@
-"""Atomic commits of Parquet tables, and the plain exports."""
+"""Atomic commits of tables."""
 
 from datetime import date
 from pathlib import Path
@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dockside.sources.exports import write_csv
-from dockside.sources.store import Store, append, replace, replace_days
+from dockside.sources.store import Store, append, overwrite, overwrite_days
 from tests.support import assert_same_rows, frame, tuples
 
 DAYS = [date(2024, 3, number) for number in (1, 2, 3)]
@@ -19,10 +18,10 @@ def dated(spark, values):
 
 def test_a_failed_write_changes_no_table(spark, out):
     store = Store(spark, out)
-    store.commit([replace("a", spark.range(2)), replace("b", spark.range(3))], {"stream": 0})
+    store.commit([overwrite("a", spark.range(2)), overwrite("b", spark.range(3))], {"stream": 0})
     failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
     with pytest.raises(Exception, match="lost"):
-        store.commit([replace("a", spark.range(5)), replace("b", failing)], {"stream": 1})
+        store.commit([overwrite("a", spark.range(5)), overwrite("b", failing)], {"stream": 1})
     reopened = Store(spark, out)
     assert (reopened.read("a").count(), reopened.read("b").count(), reopened.progress) == (2, 3, {"stream": 0})
 
@@ -50,7 +49,7 @@ def test_replacing_days_leaves_the_others_untouched(spark, out):
     store = Store(spark, out)
     store.save("t", dated(spark, [(day.isoformat(), 1) for day in DAYS]), by_day=True)
     untouched = store.folders("t")[0]
-    store.commit([replace_days("t", dated(spark, [("2024-03-02", 7)]), DAYS[1:])])
+    store.commit([overwrite_days("t", dated(spark, [("2024-03-02", 7)]), DAYS[1:])])
     assert store.folders("t")[0] == untouched
     assert store.days("t") == DAYS[:2]
     assert_same_rows(store.read("t"), [(DAYS[0], 1), (DAYS[1], 7)])
@@ -71,9 +70,19 @@ def test_an_unknown_table_is_an_error(spark, out):
         Store(spark, out).read("t")
 
 
-def test_csv_survives_awkward_text_and_spares_its_neighbours(spark, out):
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_formats_survive_awkward_values(spark, out, file_format):
+    store, columns = Store(spark, out), "label string, rate double"
     rows = [(' a, "b"\nc ', 0.1 + 0.2), ("Cold (< 10°C)", None)]
-    write_csv(frame(spark, "label string, rate double", [("old", 1.0)]), out, "report")
-    Path(out, "notes.txt").write_text("kept")
-    assert_same_rows(write_csv(frame(spark, "label string, rate double", rows), out, "report"), rows)
-    assert Path(out, "notes.txt").exists()
+    store.save("report", frame(spark, columns, [("old", 1.0)]), file_format=file_format)
+    assert_same_rows(store.save("report", frame(spark, columns, rows), file_format=file_format), rows)
+
+
+def test_compacting_keeps_the_rows_in_fewer_folders(spark, out):
+    store = Store(spark, out)
+    for number in range(3):
+        store.commit([append("t", dated(spark, [(day.isoformat(), number) for day in DAYS]), by_day=True)])
+    scattered = tuples(store.read("t"))
+    store.compact("t")
+    assert len(store.folders("t")) == len(DAYS)
+    assert_same_rows(store.read("t"), scattered)
