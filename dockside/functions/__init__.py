@@ -1 +1,9 @@
 """Column expressions. All run inside the JVM and ignore the session's time zone and ANSI mode."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """A costly ``value`` as a one-row generator, which stops the optimizer from repeating it in later filters."""
+    return F.explode(F.array(value))

@@ -18,6 +18,11 @@ def decimal_number(text: Column) -> Column:
     return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
 
 
+def typed_point() -> Column:
+    """The numbers in ``req_lat`` and ``req_lon`` as a struct of ``lat`` and ``lon``."""
+    return F.struct(decimal_number(F.col("req_lat")).alias("lat"), decimal_number(F.col("req_lon")).alias("lon"))
+
+
 def is_numeric(text: Column) -> Column:
     """Whether ``text`` is a decimal number or one of ``nan``, ``inf`` and ``infinity``."""
     return text.rlike(_DECIMAL) | text.rlike(_NOT_FINITE)

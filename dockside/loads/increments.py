@@ -10,19 +10,19 @@ from dockside.session import materialize
 from dockside.sources.store import Change, Store, append
 
 
-def unseen(rows: DataFrame, store: Store, table: str, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` are not in a stored table.
+def unseen(rows: DataFrame, store: Store, table: str, keys: Sequence[str], distinct: bool = False) -> DataFrame:
+    """The rows whose ``keys`` are not in a stored table; with ``distinct``, each of them once.
 
     The first key is a number that rises with arrival. Only the range that ``rows`` spans is read, so the files
     of earlier loads are skipped by their statistics. If ``rows`` has a ``day``, the table is filed by day and
     other days are not even opened.
     """
     if table not in store:
-        return rows
+        return rows.distinct() if distinct else rows
     touched = F.collect_set("day") if "day" in rows.columns else F.lit(None)
     least, greatest, days = rows.agg(F.min(keys[0]), F.max(keys[0]), touched).first()
     known = store.read(table, days).where(F.col(keys[0]).between(least, greatest)).select(*keys)
-    return lookup(rows, known, keys, "left_anti").select(*rows.columns)
+    return lookup(rows, known, keys, "left_anti", distinct).select(*rows.columns)
 
 
 def append_any(table: str, rows: DataFrame) -> list[Change]:

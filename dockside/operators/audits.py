@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockside.functions import rules
 from dockside.functions.clock import hour_of_day, utc_day
 from dockside.functions.measures import docks_in_use
-from dockside.operators.cleaning import distinct_rows, has_station_id, status_with_capacity, valid_status
+from dockside.operators.cleaning import has_station_id, station_rows, status_with_capacity, valid_status
 from dockside.operators.skew import lookup
 from dockside.operators.timeline import Timeline, last_known, position
 from dockside.sources.tables import ARRIVAL, LOCATION
@@ -60,7 +60,7 @@ def station_freshness(status_log: DataFrame) -> DataFrame:
         .when(reported < polled, "stale")
         .otherwise("ahead")
     )
-    rows = distinct_rows(status_log.where(has_station_id()), "station_id", "last_reported", state.alias("state"))
+    rows = station_rows(status_log.where(has_station_id()), "last_reported", state.alias("state"))
     return rows.groupBy("station_id").agg(
         *(F.count_if(F.col("state") == name).alias(f"{name}_rows") for name in ("fresh", "stale", "ahead", "unknown")),
         F.max_by("state", F.struct(*ARRIVAL)).alias("last_state"),
@@ -78,7 +78,7 @@ def dock_count_anomalies(status_log: DataFrame, spreads: float = 5) -> DataFrame
     cell = ["station_id", "hour", "num_docks_available"]
     readings = valid_status(status_log).withColumn("hour", hour_of_day("fetched_at")).select(*ARRIVAL, *cell)
     outliers = (
-        readings.distinct()
+        station_rows(readings, "hour", "num_docks_available")
         .groupBy(*cell)
         .count()
         .transform(_with_median, "median_docks", docks.cast("double"))
@@ -88,7 +88,7 @@ def dock_count_anomalies(status_log: DataFrame, spreads: float = 5) -> DataFrame
         .select(*cell, "median_docks", "spread")
     )
     flagged = lookup(readings, outliers, cell)
-    return distinct_rows(flagged, "station_id", "num_docks_available", "median_docks", "spread")
+    return flagged.select(*ARRIVAL, "station_id", "num_docks_available", "median_docks", "spread").distinct()
 
 
 def feed_health(payloads: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockside.functions import rules
+from dockside.functions import once, rules
 from dockside.functions.measures import utilization_rate
-from dockside.functions.text import decimal_number
+from dockside.functions.text import typed_point
 from dockside.operators.keyed import first_per_key
-from dockside.operators.skew import lookup
+from dockside.operators.skew import distinct_by_key, lookup
 from dockside.sources.tables import ARRIVAL
 
 
@@ -38,16 +38,13 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 
 def located_calls(calls: DataFrame) -> DataFrame:
     """The calls for a valid point, with that point as numbers in ``lat`` and ``lon``. Copies are still in."""
-    place = {"lat": decimal_number(F.col("req_lat")), "lon": decimal_number(F.col("req_lon"))}
-    return calls.withColumns(place).where(rules.on_earth(F.col("lat"), F.col("lon")))
+    located = calls.withColumn("point", once(typed_point())).select(*calls.columns, "point.*")
+    return located.where(rules.on_earth(F.col("lat"), F.col("lon")))
 
 
-def distinct_rows(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """``batch_id``, ``pos`` and the given columns of a polled log, without copies.
-
-    Narrowing first keeps the shuffle small, and equal rows already collapse before it.
-    """
-    return log.select(*ARRIVAL, *columns).distinct()
+def station_rows(log: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of a polled log without copies, arranged so that aggregating by station is cheap."""
+    return distinct_by_key(log.select(*ARRIVAL, "station_id", *columns), ["station_id"])
 
 
 def station_directory(stations: DataFrame, *columns: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions import json_values as js
-from dockside.functions import rules
+from dockside.functions import once, rules
 from dockside.functions.rules import METRICS
 
 DISCOVERY = "discovery"
@@ -72,11 +72,6 @@ def record_shape(keys: Sequence[str]) -> str:
     return f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
 
 
-def once(value: Column) -> Column:
-    """``value`` as a one-row generator, which stops the optimizer from repeating it in every later filter."""
-    return F.explode(F.array(value))
-
-
 def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
     """Add ``document``: the column ``text`` as a variant, or null unless it is exactly one JSON value.
 

@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockside.functions import once
 from dockside.functions.geo import haversine_km
 from dockside.functions.rules import METRICS
-from dockside.functions.text import decimal_number
+from dockside.functions.text import typed_point
 from dockside.operators import documents
 from dockside.operators.keyed import union_evolving
 from dockside.sources.tables import ARRIVAL, COUNTS, LOCATION, STATION_COLUMNS
@@ -37,7 +38,6 @@ def snap_within_poll(weather: DataFrame, information: DataFrame) -> DataFrame:
     """
     places = F.transform("records", lambda station: F.struct(*(station[name].alias(name) for name in LOCATION)))
     listed = accepted(information).select("batch_id", places.alias("stations"))
-    asked = F.struct(decimal_number(F.col("req_lat")).alias("lat"), decimal_number(F.col("req_lon")).alias("lon"))
 
     def ranked(station: Column, pos: Column) -> Column:
         distance = haversine_km(F.col("asked.lat"), F.col("asked.lon"), station["lat"], station["lon"])
@@ -45,7 +45,7 @@ def snap_within_poll(weather: DataFrame, information: DataFrame) -> DataFrame:
 
     return (
         weather.join(listed, "batch_id", "left")
-        .withColumn("asked", documents.once(asked))
+        .withColumn("asked", once(typed_point()))
         .withColumn("nearest", F.array_min(F.transform("stations", ranked)))
         .withColumn("error", F.coalesce("error", F.when(F.col("stations").isNull(), "no_stations")))
         .select(*weather.columns, "nearest.station.*")

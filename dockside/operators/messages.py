@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions import json_values as js
-from dockside.functions import rules
+from dockside.functions import once, rules
 from dockside.functions.rules import CACHE_SECONDS, METRICS
 from dockside.operators import documents
 from dockside.operators.documents import INFORMATION, STATUS, StationFeed
@@ -154,7 +154,7 @@ def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFra
     fetched = documents.documents_of(payloads, feed.name)
     return (
         documents.with_document(fetched.join(addresses.toDF("batch_id", "discovered_url"), "batch_id", "left"))
-        .withColumn("raw", documents.once(feed.raw_records("document")))
+        .withColumn("raw", once(feed.raw_records("document")))
         .withColumn("error", rules.first_error(checks))
         .withColumn("messages", F.when(F.col("error").isNull(), F.transform(raw, message)))
         .select("batch_id", "feed", "system_id", "url", "error", "messages")

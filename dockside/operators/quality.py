@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions import rules
-from dockside.functions.text import decimal_number
+from dockside.functions.text import typed_point
 from dockside.operators.skew import lookup
 from dockside.session import materialize
 
@@ -61,10 +61,8 @@ def check_points(calls: DataFrame, in_range: bool = True) -> DataFrame:
     """
     error = rules.first_error(rules.point_rules() if in_range else rules.point_format_rules())
     judged = calls.select("call_id", "req_lat", "req_lon").distinct().withColumn("error", error)
-    place = [
-        F.when(F.col("error").isNull(), decimal_number(F.col(f"req_{axis}"))).alias(axis) for axis in ("lat", "lon")
-    ]
-    return judged.select("call_id", *place, "error")
+    located = judged.withColumn("point", F.when(F.col("error").isNull(), typed_point()))
+    return located.select("call_id", "point.*", "error")
 
 
 def check_readings(readings: DataFrame) -> DataFrame:

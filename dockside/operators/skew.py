@@ -33,6 +33,16 @@ class HotKeys:
         """Whether a row has a hot key; never null."""
         return F.xxhash64(*self.keys).isin(list(self.hashes))
 
+    @property
+    def salts(self) -> Column:
+        """The number of parts into which a row's key is split."""
+        return F.when(self.matches, self.tasks).otherwise(1)
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns that name such a part."""
+        return [*self.keys, "_salt"] if self else list(self.keys)
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that have more rows than both ``spark.dockside.hotKeyRows`` and an even shuffle partition.
@@ -52,6 +62,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, tuple(hot), tasks=math.ceil(_TASKS_PER_SHARE * sum(hot.values()) / fair_share))
 
 
+def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, with those of each ordinary key together in one task.
+
+    A plain ``distinct`` scatters a key over all tasks, so that aggregating by it would shuffle every row again.
+    """
+    return _spread(rows, hot_keys(rows, keys), distinct=True).drop("_salt")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", distinct: bool = False
 ) -> DataFrame:
@@ -65,27 +83,30 @@ def lookup(
     keys are salted and only the table's rows for those keys are replicated. Adaptive skew handling cannot do
     this when the table is an aggregate on the join key, as most here are.
     """
-    on = list(on)
-    wanted = rows.distinct() if distinct else rows
+
+    def plain_join(other: DataFrame) -> DataFrame:
+        return (distinct_by_key(rows, on) if distinct else rows).join(other, list(on), how)
+
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(table) <= limit or estimated_bytes(rows) <= limit:
-        return wanted.join(table, on, how)
+        return plain_join(table)
     table = materialize(table)
     if _measured_bytes(table) <= limit:
-        return wanted.join(F.broadcast(table), on, how)
-
+        return plain_join(F.broadcast(table))
     hot = hot_keys(rows, on)
+    if hot:
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
+    return _spread(rows, hot, distinct).join(table, hot.salted_keys, how).drop("_salt")
+
+
+def _spread(rows: DataFrame, hot: HotKeys, distinct: bool) -> DataFrame:
     if hot:
         if distinct:
+            # Copies share their salt, so those of a hot key must collapse before they are shuffled by it.
             rows = rows.where(~hot.matches).unionByName(rows.where(hot.matches).distinct())
-        salts = F.when(hot.matches, hot.tasks).otherwise(1)
         # The salt depends on the row alone, so a retried task sends every row where the lost one did.
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        on.append("_salt")
-    if distinct:
-        rows = rows.repartition(*on).distinct()
-    return rows.join(table, on, how).drop("_salt")
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.salts))
+    return rows.repartition(*hot.salted_keys).distinct() if distinct else rows
 
 
 def _measured_bytes(rows: DataFrame) -> int:

@@ -49,7 +49,9 @@ def weather_zones(stations: DataFrame, stations_per_zone: int = 10) -> DataFrame
 def _cut_into_blocks(stations: DataFrame, block_size: int) -> DataFrame:
     along_curve = stations.withColumn("curve", z_order(F.col("lat"), F.col("lon")))
     numbered = timeline.Timeline.of(along_curve, ["system_id"], ["curve", "row_id"]).add(number=timeline.position())
-    return numbered.rows.select(*_MEMBER, F.floor((F.col("number") - 1) / block_size).alias("block"))
+    blocks = numbered.rows.select(*_MEMBER, F.floor((F.col("number") - 1) / block_size).alias("block"))
+    # Left as they are, the blocks of one system would count as already grouped, and share one task.
+    return blocks.repartition("system_id", "block")
 
 
 def _zone_blocks(stations: DataFrame, stations_per_zone: int) -> DataFrame:
@@ -84,8 +86,7 @@ def _settle(vectors: np.ndarray, lat: np.ndarray, lon: np.ndarray, zone: np.ndar
         x, y, z = (np.bincount(zone, axis) for axis in vectors.T)
         north, east = np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)
         centres = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
-        station, centre = KdTree(centres).nearest(vectors, 1, math.inf)
-        best = centre[np.unique(station, return_index=True)[1]]
+        best = KdTree(centres).closest(vectors)
         own_km, best_km = (great_circle_km(lat, lon, *np.degrees([north[to], east[to]])) for to in (zone, best))
         gain = own_km - best_km
         moving = gain > _WORTH_MOVING_KM

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockside.functions import rules, text
 from dockside.functions.clock import utc_day
-from dockside.operators.cleaning import has_station_id, rated_status
+from dockside.operators.cleaning import has_station_id, located_calls, rated_status
 from dockside.sources.tables import POINT
 
 # Quantile sketches are off by at most one row in this many.
@@ -29,7 +29,7 @@ def calls_per_point(calls: DataFrame) -> DataFrame:
 def weather_requests(calls: DataFrame, endpoint: str = text.WEATHER_ENDPOINT) -> DataFrame:
     """The cache key and request address of every valid point that was asked for."""
     lat, lon = map(F.col, POINT)
-    return calls_per_point(calls.where(rules.on_earth(text.decimal_number(lat), text.decimal_number(lon)))).select(
+    return located_calls(calls_per_point(calls)).select(
         text.cache_key(lat, lon).alias("cache_key"),
         text.weather_url(lat, lon, endpoint).alias("url"),
         "calls",

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions import clock, measures
-from dockside.operators.cleaning import (
-    distinct_rows,
-    rated_status,
-    station_directory,
-    valid_status,
-    with_station,
-)
+from dockside.operators.cleaning import rated_status, station_directory, station_rows, valid_status, with_station
 from dockside.operators.keyed import last_per_key, reverse, top_per_key, union_evolving
 from dockside.operators.skew import lookup
 from dockside.operators.timeline import as_of_join
@@ -58,7 +52,7 @@ def hourly_timeline(status_log: DataFrame, stations: DataFrame) -> DataFrame:
 def top_stations(status_log: DataFrame, stations: DataFrame, count: int = 5) -> DataFrame:
     """Each system's most and least utilized stations; ties go to the lower id."""
     totals = (
-        distinct_rows(valid_status(status_log), "station_id", "num_docks_available")
+        station_rows(valid_status(status_log), "num_docks_available")
         .groupBy("station_id")
         .agg(F.count("*").alias("readings"), F.sum(F.col("num_docks_available").cast("double")).alias("free"))
     )
@@ -79,7 +73,7 @@ def heat_map(status_log: DataFrame, stations: DataFrame) -> DataFrame:
     """Pooled utilization per cell of a hundredth of a degree and UTC hour of day."""
     hour = clock.hour_of_day("fetched_at").alias("hour")
     per_station = (
-        distinct_rows(valid_status(status_log), "station_id", "num_docks_available", hour)
+        station_rows(valid_status(status_log), "num_docks_available", hour)
         .groupBy("station_id", "hour")
         .agg(F.count("*").alias("polled"), F.sum(F.col("num_docks_available").cast("double")).alias("free"))
     )

@@ -14,6 +14,7 @@ from dockside.loads.increments import unseen
 from dockside.operators import cleaning
 from dockside.operators.keyed import union_evolving
 from dockside.operators.quality import split_rows
+from dockside.operators.skew import lookup
 from dockside.session import materialize
 from dockside.sources.store import Change, Store, append, days_of, overwrite_days
 from dockside.sources.tables import ARRIVAL, LOCATION
@@ -63,7 +64,7 @@ def start_weather_windows(
     counted = f"{WEATHER_WINDOWS}_counted"
 
     def load(delivered: DataFrame, store: Store) -> list[Change]:
-        pending = materialize(unseen(delivered, store, counted, ["reading_id"]).distinct())
+        pending = materialize(unseen(delivered, store, counted, ["reading_id"], distinct=True))
         judged = split_rows(pending, rules.reading_rules())
         last_start = floor_to("timestamp", HOUR)
         starts = F.sequence(last_start - (hours - 1) * HOUR, last_start, F.lit(HOUR))
@@ -103,29 +104,11 @@ def start_status_weather_join(
 ) -> StreamingQuery:
     """Pair each status with every reading taken at its station less than ``lifetime`` before.
 
-    Both sides are kept, so a pair is made by whichever delivery brings its later half.
+    Both sides are kept, so a pair is made by whichever delivery brings its later half. Copies are dropped from
+    the pairs, which are few, and not from the status rows, which are many.
     """
     kept_status, kept_weather = f"{PAIRS}_status", f"{PAIRS}_weather"
 
-    def load(delivered: DataFrame, store: Store) -> list[Change]:
-        polled = delivered.where(F.col("reading_id").isNull()).select(*status.columns)
-        located = cleaning.with_station(
-            unseen(polled, store, kept_status, ARRIVAL), stations, *LOCATION, "capacity", distinct=True
-        )
-        rated = located.withColumn("utilization_rate", utilization_rate())
-        new_status = materialize(rated.drop("capacity", "num_docks_available"))
-        measured = delivered.where(F.col("reading_id").isNotNull()).select(*weather.columns)
-        new_weather = materialize(unseen(measured, store, kept_weather, ["reading_id", "slot"]).distinct())
-
-        old_status = store.read_like(kept_status, new_status, days_of(new_weather))
-        all_weather = store.read_like(kept_weather, new_weather, days_of(new_status)).unionByName(new_weather)
-        pairs = _pairs(new_status, all_weather, lifetime).unionByName(_pairs(old_status, new_weather, lifetime))
-        return [
-            append(PAIRS, pairs),
-            append(kept_status, new_status, by_day=True),
-            append(kept_weather, new_weather, by_day=True),
-        ]
-
     # Time is cut into slots of one lifetime, and a reading is filed under both slots that its life touches.
     # The join is then on equal slots, which also spreads a busy station over many tasks.
     status = cleaning.valid_status(status_log).select(
@@ -135,8 +118,25 @@ def start_status_weather_join(
     weather = cleaning.valid_readings(readings).select(
         "reading_id", *LOCATION, "timestamp", *METRICS, F.explode(F.array(own_slot, own_slot + lifetime)).alias("slot")
     )
-    status, weather = (side.withColumn("day", utc_day("slot")) for side in (status, weather))
-    return start_loading(union_evolving(status, weather), load, output_dir, PAIRS, every)
+
+    def load(delivered: DataFrame, store: Store) -> list[Change]:
+        new_status = delivered.where(F.col("batch_id").isNotNull()).select(*status.columns, "day")
+        measured = delivered.where(F.col("reading_id").isNotNull()).select(*weather.columns, "day")
+        directory = cleaning.station_directory(stations, *LOCATION, "capacity").drop("row_id")
+        new_weather = materialize(lookup(measured, directory, LOCATION, distinct=True).drop(*LOCATION))
+
+        old_status = store.read_like(kept_status, new_status, days_of(new_weather))
+        all_weather = store.read_like(kept_weather, new_weather, days_of(new_status)).unionByName(new_weather)
+        late_weather = new_weather.where(F.col("day").isin(store.days(kept_status)))
+        pairs = _pairs(new_status, all_weather, lifetime).unionByName(_pairs(old_status, late_weather, lifetime))
+        return [
+            append(PAIRS, unseen(materialize(pairs.distinct()), store, PAIRS, [*ARRIVAL, "reading_id"])),
+            append(kept_status, new_status, by_day=True),
+            append(kept_weather, new_weather, by_day=True),
+        ]
+
+    both = union_evolving(status, weather).withColumn("day", utc_day("slot"))
+    return start_loading(both, load, output_dir, PAIRS, every)
 
 
 def start_reporting_sessions(
@@ -150,7 +150,7 @@ def start_reporting_sessions(
     counted = f"{SESSIONS}_counted"
 
     def load(delivered: DataFrame, store: Store) -> list[Change]:
-        reports = materialize(unseen(delivered, store, counted, ["last_reported", "station_id"]).distinct())
+        reports = materialize(unseen(delivered, store, counted, ["last_reported", "station_id"], distinct=True))
         # Reports in the same stretch of one gap belong to one session, so even a busy station shrinks to few rows.
         stretches = reports.groupBy("station_id", floor_to("last_reported", longest_gap)).agg(
             F.min("last_reported").alias("first_report"),
@@ -183,8 +183,8 @@ def _pooled_mean(name: str) -> Column:
 
 def _pairs(status: DataFrame, weather: DataFrame, lifetime: int) -> DataFrame:
     in_life = (F.col("timestamp") <= F.col("fetched_at")) & (F.col("fetched_at") < F.col("timestamp") + lifetime)
-    joined = status.join(weather, [*LOCATION, "slot"]).where(in_life)
-    return joined.select(*ARRIVAL, "reading_id", "station_id", "utilization_rate", *METRICS)
+    joined = lookup(status, weather.drop("day"), ["station_id", "slot"]).where(in_life)
+    return joined.select(*ARRIVAL, "reading_id", "station_id", utilization_rate().alias("utilization_rate"), *METRICS)
 
 
 def _join_spans(spans: DataFrame, longest_gap: int) -> DataFrame:
