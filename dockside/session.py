@@ -78,7 +78,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if estimated_bytes(rows) < _MEANINGLESS_BYTES:
-        return rows.checkpoint()
+        # Renaming gives the checkpoint attributes of its own, so that it can be joined with its source.
+        return rows.toDF(*rows.columns).checkpoint()
     scratch = Folder(spark, f"{folder}/dockside-scratch-{uuid.uuid4().hex}")
     rows.write.parquet(scratch.path)
     scratch.remove_on_exit()

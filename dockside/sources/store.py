@@ -4,7 +4,7 @@ Overwriting a folder in place empties it first, so a failed merge would lose the
 A store instead writes every change to a new folder and then publishes one small manifest that lists the
 live folders of all its tables::
 
-    <store>/_manifests/00000002.json
+    <store>/_manifests/0000000002.json
     <store>/<table>/write=<id>/[day=<date>/]part-*.parquet
 
 Readers see the last manifest, whatever happened since. Nothing is ever deleted here; :meth:`Store.retired`
@@ -77,10 +77,10 @@ class Store:
         self.spark = spark
         self.path = output_folder(spark, path)
         self._folder = Folder(spark, self.path)
-        self.version = self._last_version()
-        self._manifest = {"tables": {}, "progress": {}}
-        if self.version:
-            self._manifest = json.loads(self._folder.read_text(_manifest_name(self.version)))
+        self.version, self._manifest = 0, {"tables": {}, "progress": {}}
+        if latest := self._folder.last_name("_manifests/*.json"):
+            self.version = int(latest.removesuffix(".json"))
+            self._manifest = json.loads(self._folder.read_text(f"_manifests/{latest}"))
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
@@ -96,7 +96,7 @@ class Store:
         return self._manifest["progress"]
 
     def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table now, for readers other than this class."""
+        """The folders that make up a table now, for readers other than this class."""
         return [f"{self.path}/{table}/{folder}" for folder in self._live(table)]
 
     def days(self, table: str) -> list[date]:
@@ -138,7 +138,7 @@ class Store:
             tables[change.table] = _apply(tables.get(change.table), change, written)
         manifest = {"tables": tables, "progress": {**self.progress, **(progress or {})}}
         draft = f"_manifests/.{uuid.uuid4().hex}"
-        self._folder.publish_text(_manifest_name(self.version + 1), json.dumps(manifest), draft)
+        self._folder.publish_text(f"_manifests/{self.version + 1:010d}.json", json.dumps(manifest), draft)
         self._manifest, self.version = manifest, self.version + 1
 
     def compact(self, table: str) -> None:
@@ -166,19 +166,6 @@ class Store:
         entries = self._folder.names(f"{change.table}/{name}")
         return [f"{name}/{entry}" for entry in entries if entry.startswith("day=")]
 
-    def _last_version(self) -> int:
-        """Versions count from 1 without gaps, so bisection finds the last one without listing them all."""
-        present, absent = 0, 1
-        while self._folder.exists(_manifest_name(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._folder.exists(_manifest_name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
-
 
 def _apply(entry: dict | None, change: Change, written: list[str]) -> dict:
     """A table's manifest entry after a change. Added columns go last and are null in older rows."""
@@ -200,7 +187,3 @@ def _apply(entry: dict | None, change: Change, written: list[str]) -> dict:
 
 def _day_suffixes(days: Iterable[date]) -> tuple[str, ...]:
     return tuple(f"/day={day.isoformat()}" for day in days)
-
-
-def _manifest_name(version: int) -> str:
-    return f"_manifests/{version:08d}.json"
