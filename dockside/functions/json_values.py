@@ -57,12 +57,10 @@ def json_text(value: Column) -> Column:
     a consumer that validates the message concludes.
     """
     text = F.to_json(value)
-    whole = text.try_cast("long").cast("string") == text
     return (
-        F.when(value.isNull(), "null")
-        .when((_kind(value) == "DECIMAL") & ~text.contains(".") & whole, F.concat(text, F.lit(".0")))
-        .when(_kind(value) == "DOUBLE", F.regexp_replace(text, '"(-?)Infinity"', r"$1\1e999"))
-        .otherwise(text)
+        F.when(_kind(value) == "DECIMAL", F.regexp_replace(text, r"\A-?[0-9]{1,18}\z", "$0.0"))
+        .when(_kind(value) == "DOUBLE", F.regexp_replace(text, '"(?<sign>-?)Infinity"', "${sign}1e999"))
+        .otherwise(F.coalesce(text, F.lit("null")))
     )
 
 

@@ -40,8 +40,11 @@ def station_feed_messages(payloads: DataFrame) -> Publication:
             _encode_documents(payloads, STATUS, addresses.select("batch_id", "station_status_url"))
         )
     )
-    messages = encoded.select(F.col("feed").alias("topic"), "batch_id", F.inline("messages"))
-    return Publication(messages, encoded.where(F.col("error").isNotNull()).drop("messages"))
+    held_back = F.col("error").isNotNull()
+    return Publication(
+        encoded.where(~held_back).select(F.col("feed").alias("topic"), *ARRIVAL, "station_id", "value"),
+        encoded.where(held_back).select("batch_id", "feed", "system_id", "error"),
+    )
 
 
 def weather_value(time: str) -> Column:
@@ -137,7 +140,7 @@ def status_arrays(status_log: DataFrame) -> DataFrame:
 
 
 def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFrame) -> DataFrame:
-    """Each document of a feed with its array of ``messages``, or with the ``error`` that keeps it back."""
+    """One row per message of a feed, and one for each document with the ``error`` that keeps it back."""
     raw = F.col("raw")
     checks = {
         "not_discovered": F.col("url") == F.col("discovered_url"),
@@ -145,17 +148,18 @@ def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFra
         "unreadable": F.forall(raw, lambda record: record.isNotNull()),
         **{f"no_{key}": documents.occurs_in(raw, key) for key in feed.readers},
     }
-
-    def message(record: Column, pos: Column) -> Column:
-        value = js.json_object({key: record[key] for key in feed.readers})
-        station_id = js.as_identifier(record["station_id"])
-        return F.struct(pos.alias("pos"), station_id.alias("station_id"), value.alias("value"))
-
     fetched = documents.documents_of(payloads, feed.name)
+    source = ["batch_id", "feed", "system_id", "error"]
+    record = F.col("record")
     return (
         documents.with_document(fetched.join(addresses.toDF("batch_id", "discovered_url"), "batch_id", "left"))
         .withColumn("raw", once(feed.raw_records("document")))
         .withColumn("error", rules.first_error(checks))
-        .withColumn("messages", F.when(F.col("error").isNull(), F.transform(raw, message)))
-        .select("batch_id", "feed", "system_id", "url", "error", "messages")
+        .select(*source, F.posexplode_outer(F.when(F.col("error").isNull(), raw)).alias("pos", "record"))
+        .select(
+            *source,
+            "pos",
+            js.as_identifier(record["station_id"]).alias("station_id"),
+            js.json_object({key: record[key] for key in feed.readers}).alias("value"),
+        )
     )

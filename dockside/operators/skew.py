@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockside.session import HOT_KEY_ROWS, estimated_bytes, materialize
 
-_STORED_BYTES_PER_ROW = 8
+_WORD_BYTES = 8
 _SAMPLES_PER_HOT_KEY = 500
 _TASKS_PER_SHARE = 4
 
@@ -51,15 +51,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     from a sample of the key columns, and not at all for a tiny table. They choose a plan, never a result.
     """
     least_rows = HOT_KEY_ROWS.of(rows)
-    if estimated_bytes(rows) <= least_rows * _STORED_BYTES_PER_ROW:
+    if estimated_bytes(rows) <= least_rows * _WORD_BYTES:
         return HotKeys(keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
-    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
-    fair_share = max(least_rows * rate, sizes.pop(None, 0) / partitions)
-    hot = {key: size for key, size in sizes.items() if size > fair_share}
-    return HotKeys(keys, tuple(hot), tasks=math.ceil(_TASKS_PER_SHARE * sum(hot.values()) / fair_share))
+    sizes = sample.groupBy("key").count()
+    fair_share = F.greatest(sizes.select(F.sum("count")).scalar() / partitions, F.lit(least_rows * rate))
+    hot = dict(sizes.select("key", (F.col("count") / fair_share).alias("shares")).where("shares > 1").collect())
+    return HotKeys(keys, tuple(hot), tasks=math.ceil(_TASKS_PER_SHARE * sum(hot.values())))
 
 
 def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,5 +110,6 @@ def _spread(rows: DataFrame, hot: HotKeys, distinct: bool) -> DataFrame:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    """The size of all values as text, which is close to what they take in a broadcast."""
-    return rows.select(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    """A generous size for a broadcast: one word for every value, and its text."""
+    row_bytes = _WORD_BYTES * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
+    return rows.select(F.sum(row_bytes)).first()[0] or 0

@@ -17,8 +17,8 @@ from dockside.operators.keyed import first_per_key
 from dockside.operators.skew import hot_keys
 from dockside.session import materialize
 
-# Widths, in lifetimes, of the nested blocks in which a hot key's history is worked through in parallel.
-_BLOCK_LIFETIMES = (8, 256)
+# A hot key's history is solved in blocks of this many lifetimes, then in blocks of this many blocks, and so on.
+_FAN_IN = 8
 
 
 def throttle(
@@ -26,7 +26,7 @@ def throttle(
 ) -> DataFrame:
     """Keep each key's first row, and then every row at least ``lifetime`` after the last one kept.
 
-    ``order`` is the time column, which must not be null, followed by its tie-breaks.
+    ``order`` is the time column, which must be finite, followed by its tie-breaks.
     """
     if lifetime <= 0:
         raise ValueError("lifetime must be positive")
@@ -55,16 +55,17 @@ def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lifetime:
 
 
 def _throttle_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lifetime: float) -> DataFrame:
-    """Throttle hot keys on their distinct instants, of which no task sees more than one block's worth."""
+    """Throttle hot keys on their distinct instants, of which no task holds more than ``_FAN_IN`` lifetimes' worth."""
     time = order[0]
     candidates = materialize(first_per_key(rows, [*keys, time], order))
     key, instant = F.struct(*keys), F.col(time).cast("double")
     hops = candidates.select(key.alias("_key"), instant.alias("_first"), instant.alias("_last"))
-    taken = _taken_hops(hops, lifetime, [lifetime * size for size in _BLOCK_LIFETIMES])
+    span = hops.agg(F.max("_first") - F.min("_first")).first()[0] or 0
+    taken = _taken_hops(hops, lifetime, lifetime * _FAN_IN, span)
     return candidates.join(taken, (key == F.col("_key")) & (instant == F.col("_first")), "left_semi")
 
 
-def _taken_hops(hops: DataFrame, lifetime: float, widths: Sequence[float]) -> DataFrame:
+def _taken_hops(hops: DataFrame, lifetime: float, width: float, span: float) -> DataFrame:
     """The hops on each key's chain. A hop says: if instant ``_first`` is kept, the chain runs on to ``_last``.
 
     A chain can enter a block only within one lifetime of its start, so a block shrinks to one hop for each
@@ -81,8 +82,7 @@ def _taken_hops(hops: DataFrame, lifetime: float, widths: Sequence[float]) -> Da
         while not np.array_equal(final, final[final]):
             final = final[final]
         entries = np.searchsorted(first, first[0] + lifetime) + 1
-        shrunk = block.select(["_key", "_first"]).append_column("_last", block["_last"].take(final))
-        return shrunk.slice(0, entries)
+        return block.select(["_key", "_first"]).append_column("_last", block["_last"].take(final))[:entries]
 
     def follow(block: pa.Table) -> pa.Table:
         block = block.sort_by("_first")
@@ -92,11 +92,12 @@ def _taken_hops(hops: DataFrame, lifetime: float, widths: Sequence[float]) -> Da
         return block.select(["_key", "_first", "_last"]).take(chain)
 
     schema = hops.schema.toNullable()
-    if not widths:
+    if span <= width:
         return hops.groupBy("_key").applyInArrow(follow, schema)
-    block = F.floor(F.col("_first") / widths[0]).alias("_block")
+    block = F.floor(F.col("_first") / width).alias("_block")
     blocks = hops.select("*", block)
-    coarse = _taken_hops(blocks.groupBy("_key", "_block").applyInArrow(shrink, schema), lifetime, widths[1:])
+    shrunk = materialize(blocks.groupBy("_key", "_block").applyInArrow(shrink, schema))
+    coarse = _taken_hops(shrunk, lifetime, width * _FAN_IN, span)
     entries = materialize(coarse.select("_key", block, F.col("_first").alias("_entry")))
     entered = blocks.join(entries, ["_key", "_block"]).where(F.col("_first") >= F.col("_entry"))
     return entered.groupBy("_key", "_block").applyInArrow(follow, schema)

@@ -141,6 +141,10 @@ def add_daily_totals(stored: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def daily_utilization(totals: DataFrame) -> DataFrame:
-    """The mean, least and greatest rate per station and day."""
+    """The mean, least and greatest rate per station and day.
+
+    The mean is a ratio of whole numbers, so it does not depend on how the loads were cut. Should a station be
+    resized between two loads of one day, its readings weigh by the capacity they had.
+    """
     mean = (F.col("docks_in_use") / F.col("docks")).alias("avg_utilization")
     return totals.select("station_id", "day", "readings", mean, "min_utilization", "max_utilization")

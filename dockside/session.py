@@ -22,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -66,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """The folder a job writes to: ``requested``, or a new one inside the shared folder."""
-    return requested.rstrip("/") if requested else f"{shared_folder(spark)}/dockside-{uuid.uuid4().hex}"
+    return str(requested).rstrip("/") if requested else f"{shared_folder(spark)}/dockside-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -80,6 +80,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def watch_table(spark: SparkSession, inbox: str, name: str, max_bytes: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of table ``name`` that land in ``inbox``, ``max_bytes`` at a time."""
+    """A stream of the Parquet files of table ``name`` that land in ``inbox``.
+
+    ``max_bytes`` limits a delivery by cutting between files, so use it with a stream that needs arrival order
+    only if the files land in that order and each holds whole polls.
+    """
     limits = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
     return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limits).parquet(inbox)
