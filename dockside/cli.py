@@ -58,8 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:<36}{inspect.getdoc(job).splitlines()[0]}")
+    print("".join(f"{name:<36}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()), end="")
 
 
 def _run(arguments: argparse.Namespace) -> None:

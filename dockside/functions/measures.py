@@ -13,6 +13,7 @@ DRY, LIGHT, MODERATE, HEAVY = (
     "Moderate Rain (2.5-7.6mm)",
     "Heavy Rain (>7.6mm)",
 )
+BANDS_PER_METRIC = 4
 
 
 def docks_in_use() -> Column:

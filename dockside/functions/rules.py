@@ -35,7 +35,7 @@ def passes(rules: Rules) -> Column:
     return reduce(operator.and_, rules.values())
 
 
-def first_error(rules: Rules) -> Column:
+def first_error(rules: Mapping[str | int, Column]) -> Column:
     """The code of the first rule that a record fails, or null."""
     return F.coalesce(*(F.when(~met.eqNullSafe(True), code) for code, met in rules.items()))
 

@@ -28,7 +28,7 @@ def batch_verdicts(rows: DataFrame, checks: rules.Rules) -> DataFrame:
     """One row per ``batch_id``: how many of its rows are bad, and the first of them."""
     bad_pos = F.when(F.col("error").isNotNull(), F.col("pos"))
     # The rule's number stands in for its code, as fixed-width values keep the aggregation a hash aggregation.
-    numbered = {number: met for number, met in enumerate(checks.values())}
+    numbered = dict(enumerate(checks.values()))
     codes = F.array(*map(F.lit, checks))
     return (
         rows.withColumn("error", rules.first_error(numbered))

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions import measures
 from dockside.functions.clock import hour_of_day, wall_clock
 from dockside.functions.json_values import encode_json
 from dockside.functions.rules import METRICS
+from dockside.operators.keyed import Order
 from dockside.operators.skew import lookup
 from dockside.sources.tables import LOCATION, STATION_COLUMNS, STATUS_COLUMNS
 
@@ -50,14 +51,15 @@ def city_utilization(pairs: DataFrame) -> DataFrame:
 def by_temperature(observed: DataFrame) -> DataFrame:
     """The mean rate per temperature band, in the order of the labels."""
     band = measures.temperature_band(F.col("temperature")).alias("temp_range")
-    return _band_report(observed, band, [F.col("temp_range")])
+    return _band_report(observed, band, ["temp_range"])
 
 
 def by_precipitation(observed: DataFrame) -> DataFrame:
     """The mean rate per rain band, highest first."""
     band = measures.precipitation_band(F.col("precipitation")).alias("precip_range")
     # Means that differ only by the order of summation are a tie.
-    return _band_report(observed, band, [F.round("avg_utilization", 12).desc_nulls_last(), F.col("precip_range")])
+    mean = F.round("avg_utilization", 12)
+    return _band_report(observed, band, [mean.isNull(), -mean, "precip_range"])
 
 
 def correlations(observed: DataFrame) -> DataFrame:
@@ -102,15 +104,8 @@ def previews(tables: Mapping[str, DataFrame], count: int = 20) -> DataFrame:
 
     def preview(name: str, rows: DataFrame) -> DataFrame:
         order = ["row_no"] if "row_no" in rows.columns else rows.columns
-        return (
-            rows.orderBy(*order)
-            .limit(count)
-            .select(
-                F.lit(name).alias("table_name"),
-                F.row_number().over(Window.orderBy(*order)).alias("row_no"),
-                encode_json(*rows.columns).alias("record"),
-            )
-        )
+        record = encode_json(*rows.columns).alias("record")
+        return _first_in_order(rows, order, count).select(F.lit(name).alias("table_name"), "row_no", record)
 
     return reduce(DataFrame.union, (preview(name, rows) for name, rows in tables.items()))
 
@@ -119,9 +114,14 @@ def _shared_system(left: DataFrame, right: DataFrame) -> list[str]:
     return ["system_id"] if "system_id" in left.columns and "system_id" in right.columns else []
 
 
-def _band_report(observed: DataFrame, band: Column, order: list[Column]) -> DataFrame:
-    bands = observed.groupBy(band).agg(
-        F.avg("utilization_rate").alias("avg_utilization"), F.count("*").alias("count")
-    )
-    # There are at most four bands, so numbering them in one task is free.
-    return bands.withColumn("row_no", F.row_number().over(Window.orderBy(*order))).orderBy("row_no")
+def _band_report(observed: DataFrame, band: Column, order: Order) -> DataFrame:
+    bands = observed.groupBy(band).agg(F.avg("utilization_rate").alias("avg_utilization"), F.count("*").alias("count"))
+    return _first_in_order(bands, order, measures.BANDS_PER_METRIC)
+
+
+def _first_in_order(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows by ``order`` ascending, in that order and numbered from 1 as ``row_no``."""
+    ranked = F.struct(F.struct(*order).alias("rank"), F.struct(*rows.columns).alias("row"))
+    gathered = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(ranked))["row"].alias("rows"))
+    numbered = gathered.select(F.posexplode("rows").alias("index", "row"))
+    return numbered.select("row.*", "index").withColumn("row_no", F.col("index") + 1).drop("index")

@@ -6,7 +6,7 @@ import pytest
 
 from dockside import session
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import TINY_TASKS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,15 +45,7 @@ def out(tmp_path):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Limits so low that a few hundred rows take the paths that are meant for huge and skewed tables."""
-    limits = {
-        session.HOT_KEY_ROWS.setting: 5,
-        session.SITES_PER_TASK.setting: 30,
-        session.POINTS_PER_TASK.setting: 25,
-        session.LINKS_PER_TASK.setting: 30,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, limits):
+    with settings(spark, TINY_TASKS):
         yield
 
 

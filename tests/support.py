@@ -10,11 +10,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from dockside import session
 from dockside.sources.tables import SCHEMAS
 
 # 2024-03-31 00:00 UTC, a Sunday on which Europe changes its clocks.
 T0 = 1711843200
 
+# Limits so low that a few hundred rows take the paths that are meant for huge and skewed tables.
+TINY_TASKS = {
+    session.HOT_KEY_ROWS.setting: 5,
+    session.SITES_PER_TASK.setting: 30,
+    session.POINTS_PER_TASK.setting: 25,
+    session.LINKS_PER_TASK.setting: 30,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

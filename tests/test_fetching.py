@@ -107,6 +107,8 @@ def two_systems(spark, out, broker=None):
     }
 
     def transport(request, timeout):
+        with open(f"{out}.requests", "a") as log:
+            log.write(request["url"] + "\n")
         if request["url"] not in site:
             raise ConnectionError
         return 200, site[request["url"]]
@@ -123,6 +125,7 @@ def test_a_cycle_stores_the_documents_and_publishes_their_records(spark, out):
         [(1, "discovery", "connection")]
         + [(2, feed, None) for feed in ("discovery", "station_information", "station_status", "weather")],
     )
+    assert len(Path(f"{out}.requests").read_text().splitlines()) == 5
     sent = spark.read.parquet(f"{out}/topics")
     per_topic = [("station_information", 2), ("station_status", 1), ("weather_data", 1)]
     assert_same_rows(sent.groupBy("topic").count(), per_topic)
