@@ -5,8 +5,9 @@ the others, and keep the last row at each location. A newcomer thus evicts the s
 id is then new again in the next poll.
 
 The order of polls only matters to ids that ever share a location with another id. All other ids, nearly the
-whole input, are settled by one aggregation; the contested ones are replayed, in groups that cannot affect each
-other.
+whole input, are settled by one aggregation; the contested ones are replayed system by system. If that is too
+much for one task, the records that provably change nothing are dropped first, and the rest is split into
+groups of rival ids that cannot affect each other.
 """
 
 import itertools
@@ -19,13 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockside.operators.components import label_components
-from dockside.operators.keyed import first_per_key, last_per_key, reverse, union_evolving
+from dockside.operators.keyed import first_per_key, last_per_key, reverse, top_per_key, union_evolving
 from dockside.operators.skew import hot_keys, lookup
+from dockside.operators.timeline import Timeline, previous
 from dockside.session import materialize
 
 _STATION = ["system_id", "station_id"]
 _PLACE = ["system_id", "lat", "lon"]
 _SIGHTING = ["system_id", "station_id", "lat", "lon"]
+_GROUP = ["system_id", "component"]
 _ROWS_PER_BATCH = 10_000
 
 
@@ -46,11 +49,13 @@ def merge_stations(stored: DataFrame, polls: DataFrame) -> DataFrame:
     undisputed = lookup(sightings, contested, _STATION, "left_anti")
     settled = undisputed.withColumn("_rank", first_step).where(F.col("_rank") == 1)
 
-    disputes = last_per_key(lookup(events, contested, _STATION, "left_semi"), [*_SIGHTING, "_step"], ["pos"])
-    disputes = _with_independent_groups(materialize(disputes), rivalries)
-    in_order = disputes.repartition("system_id", "component").sortWithinPartitions(
-        "system_id", "component", "_step", "pos"
-    )
+    disputes = lookup(events, contested, _STATION, "left_semi")
+    disputes = materialize(last_per_key(disputes, [*_SIGHTING, "_step"], ["pos"]))
+    if hot_keys(disputes, ["system_id"]):
+        disputes = _with_rival_groups(_without_idle_records(disputes, sightings), rivalries)
+    else:
+        disputes = disputes.withColumn("component", F.lit(""))
+    in_order = disputes.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "_step", "pos")
     replayed = in_order.mapInArrow(_replay_partition, disputes.schema)
     return settled.select(*columns).unionByName(replayed.select(*columns))
 
@@ -60,10 +65,24 @@ def brings_new_station(stored: DataFrame, polls: DataFrame) -> bool:
     return not polls.select(*_STATION).distinct().subtract(stored.select(*_STATION).distinct()).isEmpty()
 
 
-def _with_independent_groups(disputes: DataFrame, rivalries: DataFrame) -> DataFrame:
-    """Add ``component``. A system is one group, unless one is too large: then groups are sets of rival ids."""
-    if not hot_keys(disputes, ["system_id"]):
-        return disputes.withColumn("component", F.lit(""))
+def _without_idle_records(disputes: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Thin out a hot location and a hot id, using what is certain about ids that have only ever had one place.
+
+    At most one such id holds its place, so only the last two in a poll can win it. And once an id has had its
+    place to itself for a whole poll, it is in the table until somebody else turns up there.
+    """
+    homebound = sightings.groupBy(*_STATION).count().where(F.col("count") == 1).select(*_STATION)
+    hopeful = top_per_key(lookup(disputes, homebound, _STATION, "left_semi"), [*_PLACE, "_step"], [F.desc("pos")], 2)
+    claims = union_evolving(hopeful, lookup(disputes, homebound, _STATION, "left_anti"))
+    claimant = F.col("station_id")
+    at_place = Timeline.of(materialize(claims), _PLACE, ["_step", "pos"]).add(_before=previous(claimant))
+    repeats = claimant.eqNullSafe(F.col("_before"))
+    idle = F.col("place").isNotNull() & repeats & F.col("_repeated")
+    return materialize(at_place.add(_repeated=previous(repeats)).rows.where(~idle).select(*disputes.columns))
+
+
+def _with_rival_groups(disputes: DataFrame, rivalries: DataFrame) -> DataFrame:
+    """Add ``component``, which is equal for the ids of a system that are chained by shared locations."""
 
     def node(station: str) -> Column:
         return F.concat_ws("/", "system_id", station)
@@ -78,7 +97,7 @@ def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     if first is None:
         return
     events = (event for batch in itertools.chain([first], batches) for event in batch.to_pylist())
-    groups = itertools.groupby(events, itemgetter("system_id", "component"))
+    groups = itertools.groupby(events, itemgetter(*_GROUP))
     survivors = (row for _, group in groups for row in _replay(group))
     while rows := list(itertools.islice(survivors, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(rows, first.schema)

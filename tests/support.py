@@ -111,6 +111,12 @@ def status(station_id, bikes=3, docks=7, **more):
     return {"station_id": station_id, **counts, "last_reported": T0} | more
 
 
+def polled(batch_id, *records, fetched_at=T0):
+    """The log rows of one poll."""
+    poll = {"batch_id": batch_id, "system_id": 1, "fetched_at": fetched_at}
+    return [poll | record | {"pos": pos} for pos, record in enumerate(records)]
+
+
 def listing(*records):
     return json.dumps({"data": {"stations": list(records)}})
 

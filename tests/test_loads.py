@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockside.loads import feeds, logs
-from dockside.operators.station_merge import merge_stations
 from dockside.plans import ingest, maintenance, quality
 from dockside.sources.store import Store
 from dockside.sources.tables import read_table
@@ -14,6 +13,7 @@ from tests.support import (
     document,
     frame,
     listing,
+    polled,
     station,
     status,
     tuples,
@@ -21,11 +21,6 @@ from tests.support import (
 )
 
 
-def polled(batch_id, *records, fetched_at=T0):
-    poll = {"batch_id": batch_id, "system_id": 1, "fetched_at": fetched_at}
-    return [poll | record | {"pos": pos} for pos, record in enumerate(records)]
-
-
 def full_poll(batch_id):
     """Two stations at one location, so that merging the poll twice would show."""
     return [
@@ -46,19 +41,6 @@ def summary(store):
     return [value for table, column in wanted.items() for (value,) in tuples(store.read(table), column)]
 
 
-@pytest.mark.parametrize(("polls", "survivor"), [(1, "y"), (2, "x"), (3, "y"), (40, "x"), (41, "y")])
-def test_stations_at_one_location_take_turns(spark, polls, survivor):
-    log = frame(spark, "station_info_log", [row for n in range(polls) for row in polled(n, station("x"), station("y"))])
-    assert tuples(merge_stations(log.limit(0), log), "station_id", "batch_id") == [(survivor, polls - 1)]
-
-
-def test_an_evicted_station_returns_at_its_new_place_and_evicts_another(spark):
-    stored = frame(spark, "stations_info", [station("a", 1, system_id=1), station("b", 2, system_id=1)])
-    log = [*polled(1, station("a", 2), station("c", 1)), *polled(2, station("a", 2), station("a", 3))]
-    merged = merge_stations(stored, frame(spark, "station_info_log", log))
-    assert_same_rows(merged.select("station_id", "lat", "batch_id"), [("c", 1.0, 1), ("a", 2.0, 2), ("a", 3.0, 2)])
-
-
 def test_a_rerun_writes_nothing_and_a_later_run_merges_only_new_polls(spark, out):
     assert summary(load(spark, out, full_poll(1))) == ["y", 1, 1.0]
     assert load(spark, out, full_poll(1)).version == 1
