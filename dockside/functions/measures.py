@@ -57,7 +57,7 @@ def pearson(x: Column, y: Column) -> Column:
     """Aggregate for the correlation over complete pairs; null unless both sides vary.
 
     Spark's ``corr`` raises on a constant side in ANSI mode, or returns noise when merging partial results
-    leaves that side a tiny variance, so constancy is judged on the values themselves.
+    leaves that side a tiny variance, so constancy is checked on the values themselves.
     """
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

@@ -2,7 +2,7 @@
 
 A rule set maps each error code to the condition that a good record meets, in the order of checking.
 A condition that is null counts as failed. Rule sets read their fields through ``field``, so the same rules
-judge the columns of a table and the members of a struct.
+check the columns of a table and the members of a struct.
 """
 
 import operator

@@ -1,6 +1,6 @@
 """Reading fetched JSON documents: GBFS discovery, station and status feeds, and current weather.
 
-Each document is parsed once and judged within its own row, so none of this shuffles.
+Each document is parsed once and checked within its own row; only dropping copies takes a shuffle.
 """
 
 import operator
@@ -36,7 +36,7 @@ class StationFeed:
         return [read(raw[key]).alias(key) for key, read in self.readers.items()]
 
     def error(self, raw: Column, typed: rules.Field, optional: Sequence[str] = ()) -> Column:
-        """The first rule that a record fails, judging its keys and JSON types as well as its values."""
+        """The first rule that a record fails, checking its keys and JSON types as well as its values."""
         present = [raw[key].isNotNull() for key in self.readers if key not in optional]
         checks = {"missing_key": reduce(operator.and_, present), **self.value_rules(typed)}
         # The number 0 is no id, although the text "0" is one.
@@ -119,7 +119,7 @@ def station_records(payloads: DataFrame, feed: StationFeed) -> DataFrame:
 
 
 def check_information(payloads: DataFrame) -> DataFrame:
-    """Judge each station information document as a whole: one bad record rejects it.
+    """Check each station information document as a whole: one bad record rejects it.
 
     Adds the typed ``records``, the first ``error`` (null if accepted) and the ``error_pos`` of the bad record.
     """
@@ -156,7 +156,7 @@ def with_weather(rows: DataFrame) -> DataFrame:
 
 
 def check_weather(payloads: DataFrame) -> DataFrame:
-    """Judge each weather document by its point, metrics and freshness. Adds the reading and the first ``error``."""
+    """Check each weather document by its point, metrics and freshness. Adds the reading and the first ``error``."""
     readings = with_weather(documents_of(payloads, WEATHER)).withColumn("timestamp", F.col("fetched_at"))
     checks = {
         "not_fetched": F.col("payload").isNotNull(),
@@ -183,7 +183,7 @@ def _check_documents(
     def verdict(record: Column, values: Column) -> Column:
         return F.struct(values["pos"].alias("pos"), feed.error(record, values.getField, optional).alias("error"))
 
-    failures = F.filter(F.zip_with(raw, "records", verdict), lambda judged: judged["error"].isNotNull())
+    failures = F.filter(F.zip_with(raw, "records", verdict), lambda checked: checked["error"].isNotNull())
     whole = {"not_fetched": F.col("payload").isNotNull(), "unreadable": raw.isNotNull(), "empty": F.size(raw) > 0}
     whole |= {f"no_{key}": occurs_in(raw, key) for key in needed_once}
     return (

@@ -25,7 +25,10 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFram
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
-    """Each key's first ``count`` rows in ``order``, numbered from 1 in a column ``place``."""
+    """Each key's first ``count`` rows in ``order``, numbered from 1 in a column ``place``.
+
+    Spark recognizes this form and, for a ``count`` of up to 1,000, applies the limit before the shuffle as well.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

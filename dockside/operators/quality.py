@@ -19,9 +19,9 @@ class Split(NamedTuple):
 
 
 def split_rows(rows: DataFrame, checks: rules.Rules) -> Split:
-    """Judge each row alone."""
-    judged = rows.withColumn("error", rules.first_error(checks))
-    return Split(rows.where(rules.passes(checks)), judged.where(F.col("error").isNotNull()))
+    """Check each row alone."""
+    checked = rows.withColumn("error", rules.first_error(checks))
+    return Split(rows.where(rules.passes(checks)), checked.where(F.col("error").isNotNull()))
 
 
 def batch_verdicts(rows: DataFrame, checks: rules.Rules) -> DataFrame:
@@ -44,7 +44,7 @@ def batch_verdicts(rows: DataFrame, checks: rules.Rules) -> DataFrame:
 
 
 def split_batches(rows: DataFrame, checks: rules.Rules) -> Split:
-    """Judge each poll as a whole: one bad row sends all its rows to the quarantine, with the poll's first error.
+    """Check each poll as a whole: one bad row sends all its rows to the quarantine, with the poll's first error.
 
     Only the bad rows are aggregated, and only the rejected polls are joined back.
     """
@@ -60,8 +60,8 @@ def check_points(calls: DataFrame, in_range: bool = True) -> DataFrame:
     Without ``in_range`` only the format is checked, and ``nan`` or ``inf`` give no error and no number.
     """
     error = rules.first_error(rules.point_rules() if in_range else rules.point_format_rules())
-    judged = calls.select("call_id", "req_lat", "req_lon").distinct().withColumn("error", error)
-    located = judged.withColumn("point", F.when(F.col("error").isNull(), typed_point()))
+    checked = calls.select("call_id", "req_lat", "req_lon").distinct().withColumn("error", error)
+    located = checked.withColumn("point", F.when(F.col("error").isNull(), typed_point()))
     return located.select("call_id", "point.*", "error")
 
 

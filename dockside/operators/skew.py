@@ -67,7 +67,7 @@ def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A plain ``distinct`` scatters a key over all tasks, so that aggregating by it would shuffle every row again.
     """
-    return _spread(rows, hot_keys(rows, keys), distinct=True).drop("_salt")
+    return _salted_distinct(rows, hot_keys(rows, keys)).drop("_salt")
 
 
 def lookup(
@@ -96,17 +96,23 @@ def lookup(
     hot = hot_keys(rows, on)
     if hot:
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
-    return _spread(rows, hot, distinct).join(table, hot.salted_keys, how).drop("_salt")
+    spread = _salted_distinct(rows, hot) if distinct else _salted(rows, hot)
+    return spread.join(table, hot.salted_keys, how).drop("_salt")
 
 
-def _spread(rows: DataFrame, hot: HotKeys, distinct: bool) -> DataFrame:
+def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The salt comes from a row's values and partition: it parts copies too, and a retried task repeats it."""
+    if not hot:
+        return rows
+    return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), hot.salts))
+
+
+def _salted_distinct(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Copies must meet, so they share their salt, and those of a hot key collapse before being shuffled by it."""
     if hot:
-        if distinct:
-            # Copies share their salt, so those of a hot key must collapse before they are shuffled by it.
-            rows = rows.where(~hot.matches).unionByName(rows.where(hot.matches).distinct())
-        # The salt depends on the row alone, so a retried task sends every row where the lost one did.
+        rows = rows.where(~hot.matches).unionByName(rows.where(hot.matches).distinct())
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.salts))
-    return rows.repartition(*hot.salted_keys).distinct() if distinct else rows
+    return rows.repartition(*hot.salted_keys).distinct()
 
 
 def _measured_bytes(rows: DataFrame) -> int:

@@ -1,4 +1,7 @@
-"""Publishing records as JSON. Messages go to ``<output_dir>/topics`` unless another broker is given."""
+"""Publishing records as JSON.
+
+Messages go to ``<output_dir>/topics`` unless another broker is given. Running a job again sends them again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

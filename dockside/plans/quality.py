@@ -22,7 +22,7 @@ def validate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each raw station record its first failed rule, judging JSON types as well as values."""
+    """Give each raw station record its first failed rule, checking JSON types as well as values."""
     records = station_records(read_table(spark, data_dir, "feed_payloads"), INFORMATION)
     return records.select(*ARRIVAL, "system_id", INFORMATION.error(F.col("raw"), F.col).alias("error"))
 

@@ -46,10 +46,10 @@ def _load_status_messages(messages: DataFrame, store: Store) -> list[Change]:
     is_bad = F.col("error").isNotNull()
     evidence = F.when(is_bad, F.col("value")).alias("value")
     records = message_records(messages).withColumn("error", error)
-    judged = materialize(records.select(*STATUS_COLUMNS, *arrival, "error", evidence))
-    valid = judged.where(~is_bad).drop("error", "value")
+    checked = materialize(records.select(*STATUS_COLUMNS, *arrival, "error", evidence))
+    valid = checked.where(~is_bad).drop("error", "value")
     current = last_per_key(store.read_like(CURRENT_STATUS, valid).unionByName(valid), ["station_id"], arrival)
-    bad = judged.where(is_bad).select(*arrival, "error", "value")
+    bad = checked.where(is_bad).select(*arrival, "error", "value")
     return [
         overwrite(CURRENT_STATUS, current),
         append(BAD_MESSAGES, unseen(bad, store, BAD_MESSAGES, ["message_id"]).distinct()),

@@ -65,10 +65,10 @@ def start_weather_windows(
 
     def load(delivered: DataFrame, store: Store) -> list[Change]:
         pending = materialize(unseen(delivered, store, counted, ["reading_id"], distinct=True))
-        judged = split_rows(pending, rules.reading_rules())
+        checked = split_rows(pending, rules.reading_rules())
         last_start = floor_to("timestamp", HOUR)
         starts = F.sequence(last_start - (hours - 1) * HOUR, last_start, F.lit(HOUR))
-        additions = judged.clean.withColumn("window_start", F.explode(starts)).select(
+        additions = checked.clean.withColumn("window_start", F.explode(starts)).select(
             "system_id",
             "window_start",
             utc_day("window_start").alias("day"),
@@ -87,7 +87,7 @@ def start_weather_windows(
         ]
         return [
             _fold_into_windows(WEATHER_WINDOWS, additions, figures, store),
-            append(BAD_READINGS, judged.quarantine.drop("day")),
+            append(BAD_READINGS, checked.quarantine.drop("day")),
             append(counted, pending.select("reading_id", "day"), by_day=True),
         ]
 

@@ -1,4 +1,4 @@
-"""Parsing and judging JSON documents. The malformed documents are made up for the tests."""
+"""Parsing and checking JSON documents. The malformed documents are made up for the tests."""
 
 from dockside.operators import documents
 from tests.support import T0, document, frame, listing, station, status, tuples, weather_body
@@ -21,7 +21,7 @@ def test_json_must_be_strict_and_complete(spark):
     assert found == dict.fromkeys(good, '{"a":1}') | dict.fromkeys(bad)
 
 
-def test_station_rules_judge_json_types(spark):
+def test_station_rules_check_json_types(spark):
     cases = [
         (station("0"), None),
         (station(7, lat=" 40.7 ", capacity=0), None),

@@ -44,6 +44,10 @@ def test_a_station_history_takes_one_shuffle(spark, sample_dir, name):
     assert physical_plan(JOBS[name](spark, sample_dir)).count("Exchange") == 1
 
 
+def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
+    assert re.search(r"WindowGroupLimit .* 5, Partial", physical_plan(JOBS["top_stations"](spark, sample_dir)))
+
+
 def test_dropping_copies_shares_the_shuffle_of_a_large_join(spark, sample_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = physical_plan(JOBS["capacity_mismatch_audit"](spark, sample_dir))

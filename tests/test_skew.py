@@ -53,6 +53,11 @@ def test_salted_lookup_spreads_the_hot_key(spark, tiny_tasks):
     assert largest_task_share(spark, joined) < 0.5
 
 
+def test_salted_lookup_spreads_a_group_of_copies(spark, tiny_tasks):
+    copies = spark.range(0, 1000, numPartitions=20).select(F.least("id", F.lit(3)).alias("key"))
+    assert largest_task_share(spark, lookup(copies, spark.range(4).toDF("key"), ["key"])) < 0.5
+
+
 def test_timeline_equals_plain_windows(spark, any_limits):
     rows = frame(spark, EVENT, events(2) + events(2)[:9] * 40)
     line = Timeline.of(rows, ["key"], ["time", "id"]).add(
