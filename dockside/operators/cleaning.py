@@ -52,15 +52,15 @@ def station_directory(stations: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(stations.select("station_id", "row_id", *columns), ["station_id"], ["row_id"])
 
 
-def with_station(rows: DataFrame, stations: DataFrame, *columns: str, distinct: bool = False) -> DataFrame:
-    """Add columns of each row's stored station, dropping the rows of stations that are not stored."""
-    return lookup(rows, station_directory(stations, *columns).drop("row_id"), ["station_id"], distinct=distinct)
+def with_capacity(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The distinct readings of stored stations, each with its station's ``capacity``."""
+    return lookup(readings, station_directory(stations, "capacity").drop("row_id"), ["station_id"], distinct=True)
 
 
 def status_with_capacity(status_log: DataFrame, stations: DataFrame, *columns: Column | str) -> DataFrame:
     """The distinct valid readings of stored stations: their free docks, ``capacity`` and the given columns."""
     readings = valid_status(status_log).select(*ARRIVAL, "station_id", "num_docks_available", *columns)
-    return with_station(readings, stations, "capacity", distinct=True)
+    return with_capacity(readings, stations)
 
 
 def rated_status(status_log: DataFrame, stations: DataFrame, *columns: Column | str) -> DataFrame:

@@ -43,12 +43,15 @@ def union_evolving(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored.unionByName(incoming, allowMissingColumns=True)
 
 
-def unseen_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an insert-only table gains: for each key it lacks, the distinct rows of the first batch that has it."""
-    debuts = incoming.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
-    debuts = debuts.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    firsts = lookup(incoming, debuts, [*keys, "batch_id"], "left_semi")
-    return firsts.select(*incoming.columns).distinct()
+def debuts(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each incoming key that is not stored, with the first ``batch_id`` that has it."""
+    firsts = incoming.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
+    return firsts.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def rows_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct rows that agree with a row of ``wanted`` in all of its columns."""
+    return lookup(rows, wanted, wanted.columns, "left_semi").select(*rows.columns).distinct()
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:

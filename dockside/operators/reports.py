@@ -1,4 +1,7 @@
-"""Utilization against weather, from the three stored tables."""
+"""Utilization against weather, from the three stored tables.
+
+The joins are between plain tables, so Spark itself broadcasts a small side and splits a skewed partition.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -11,7 +14,6 @@ from dockside.functions.clock import hour_of_day, wall_clock
 from dockside.functions.json_values import encode_json
 from dockside.functions.rules import METRICS
 from dockside.operators.keyed import Order
-from dockside.operators.skew import lookup
 from dockside.sources.tables import LOCATION, STATION_COLUMNS, STATUS_COLUMNS
 
 
@@ -21,7 +23,7 @@ def join_status(stations: DataFrame, status: DataFrame) -> DataFrame:
     Repeated ids multiply and unmatched rows drop. If both tables have a ``system_id``, it must agree too.
     """
     within = _shared_system(stations, status)
-    pairs = lookup(status.select(*within, *STATUS_COLUMNS), stations, [*within, "station_id"])
+    pairs = stations.join(status.select(*within, *STATUS_COLUMNS), [*within, "station_id"])
     rate = measures.utilization_rate().alias("utilization_rate")
     return pairs.select("system_id", *STATION_COLUMNS, *STATUS_COLUMNS[1:], rate)
 
@@ -29,7 +31,7 @@ def join_status(stations: DataFrame, status: DataFrame) -> DataFrame:
 def join_weather(pairs: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Observations: station pairs with the reading stored at exactly their coordinates, whatever its time."""
     on = [*_shared_system(pairs, weather), *LOCATION]
-    joined = lookup(pairs, weather.select(*on, *METRICS, "timestamp"), on, how)
+    joined = pairs.join(weather.select(*on, *METRICS, "timestamp"), on, how)
     return joined.select(*pairs.columns, *METRICS, "timestamp")
 
 

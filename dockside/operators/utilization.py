@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions import clock, measures
-from dockside.operators.cleaning import rated_status, station_directory, station_rows, valid_status, with_station
+from dockside.operators.cleaning import rated_status, station_directory, station_rows, valid_status
 from dockside.operators.keyed import last_per_key, reverse, top_per_key, union_evolving
 from dockside.operators.skew import lookup
 from dockside.operators.timeline import as_of_join
@@ -38,7 +38,7 @@ def hourly_timeline(status_log: DataFrame, stations: DataFrame) -> DataFrame:
     readings = valid_status(status_log).select("system_id", hour_start, "station_id", *COUNTS, *order)
     latest = last_per_key(readings, ["system_id", "hour_start", "station_id"], order).drop(*order)
     return (
-        with_station(latest, stations, "capacity")
+        latest.join(station_directory(stations, "capacity"), "station_id")
         .groupBy("system_id", "hour_start")
         .agg(
             F.count("*").alias("stations"),
@@ -60,7 +60,7 @@ def top_stations(status_log: DataFrame, stations: DataFrame, count: int = 5) ->
     # One division of two whole numbers: means that are equal as fractions come out as the same double.
     mean = F.try_divide(docks - F.col("free"), docks)
     sides = (
-        with_station(totals, stations, "system_id", "name", "capacity")
+        totals.join(station_directory(stations, "system_id", "name", "capacity"), "station_id")
         .where(F.col("capacity") != 0)
         .select("*", mean.alias("avg_utilization"), F.explode(F.lit(["highest", "lowest"])).alias("side"))
     )

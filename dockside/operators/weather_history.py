@@ -9,6 +9,7 @@ from dockside.operators.cleaning import rated_status, station_directory, valid_r
 from dockside.operators.keyed import last_per_key, union_evolving
 from dockside.operators.skew import lookup
 from dockside.operators.timeline import as_of_join
+from dockside.session import materialize
 from dockside.sources.tables import ARRIVAL, LOCATION
 
 
@@ -27,7 +28,7 @@ def status_with_weather(
     )
     joined = as_of_join(
         valid_status(status_log).select(*ARRIVAL, "system_id", "station_id", "num_docks_available", "fetched_at"),
-        versions.drop(*LOCATION),
+        materialize(versions.drop(*LOCATION)),
         keys=["station_id"],
         row_order=["fetched_at", *ARRIVAL],
         version_order=["timestamp", "reading_id"],

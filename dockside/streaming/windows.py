@@ -37,7 +37,7 @@ def start_system_utilization(
 
     def load(delivered: DataFrame, store: Store) -> list[Change]:
         pending = unseen(delivered, store, counted, ARRIVAL)
-        readings = materialize(cleaning.with_station(pending, stations, "capacity", distinct=True))
+        readings = materialize(cleaning.with_capacity(pending, stations))
         additions = readings.select(
             *_WINDOW,
             F.lit(1).cast("long").alias("readings"),
