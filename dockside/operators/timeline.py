@@ -111,8 +111,7 @@ class Timeline:
 
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that meet a condition; later steps see only those."""
-        sliced = None if self.sliced is None else self.sliced.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
+        return self._each_part(lambda rows: rows.where(condition))
 
     def add(self, **scans: Scan) -> "Timeline":
         """Add one new column per scan."""
@@ -122,8 +121,11 @@ class Timeline:
 
     def advancing(self, time: str) -> "Timeline":
         """Keep the rows whose ``time`` is greater than that of all rows before: drop what arrived late."""
-        timeline = self.add(_reached=earlier_max(time))
-        return timeline.where(F.col("_reached").isNull() | (F.col(time) > F.col("_reached")))
+        advances = F.col("_reached").isNull() | (F.col(time) > F.col("_reached"))
+        return self.add(_reached=earlier_max(time))._each_part(lambda rows: rows.where(advances).drop("_reached"))
+
+    def _each_part(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        return replace(self, ordinary=step(self.ordinary), sliced=None if self.sliced is None else step(self.sliced))
 
     def _add_sliced(self, scans: dict[str, Scan]) -> DataFrame:
         part = ["_slice", *self.keys]
@@ -132,7 +134,7 @@ class Timeline:
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = F.struct(*(scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()))
         carries = summaries.select(F.struct(*part).alias("_part"), carried.alias("_carried"))
-        # One row per slice, and there are at most five slices per shuffle partition.
+        # One row per key and slice, and ``hot_keys`` allows only a few slices per shuffle partition.
         completed = self.sliced.join(F.broadcast(carries), F.struct(*part) == F.col("_part"), "left")
         rows = Window.partitionBy(*part).orderBy(*self.order)
         merged = {name: s.merge(s.within(rows), F.col("_carried")[name]) for name, s in scans.items()}

@@ -148,7 +148,7 @@ class Store:
         self.save(table, balanced, by_day, self._manifest["tables"][table]["format"])
 
     def retired(self, table: str) -> list[str]:
-        """Folders of a table that hold no live row: those of superseded and of failed writes."""
+        """Folders of a table that hold no live row: superseded and failed writes, and any still running."""
         live = {folder.split("/")[0] for folder in self._live(table)}
         return [f"{self.path}/{table}/{name}" for name in self._folder.names(table) if name not in live]
 

@@ -64,7 +64,7 @@ def test_each_address_is_tried_once_and_the_key_is_never_stored(spark, tmp_path,
         raise RuntimeError(f"{request['url']}?key={secret} is down")
 
     folder = write_tables(tmp_path, feed_payloads=[document(number % 3, "weather", None) for number in range(5)])
-    fetched = feeds.fetch_payloads(spark, folder, out, transport)
+    fetched = feeds.fetch_payloads(spark, folder, out, transport, connections=2)
     assert fetched.count() == len(fetched.collect()) == 3
     assert sorted(attempts.read_text().splitlines()) == ["0 10.0", "1 10.0", "2 10.0"]
     assert KEY not in str(Store(spark, out).read("fetched_documents").collect())
