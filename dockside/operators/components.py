@@ -48,11 +48,8 @@ def _labels(links: DataFrame) -> DataFrame:
         links = materialize(proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
         tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK.of(links)))
         priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"}
-        stars = (
-            links.repartitionByRange(tasks, "a", "b")
-            .withColumns(priorities)
-            .mapInArrow(_stars, f"node {kind}, root {kind}, priority bigint")
-        )
+        dealt = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+        stars = dealt.withColumns(priorities).mapInArrow(_stars, f"node {kind}, root {kind}, priority bigint")
         if tasks == 1:
             break
         stars = materialize(stars)

@@ -1,13 +1,14 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dockside.session import HOT_KEY_ROWS, estimated_bytes, materialize
+from dockside.session import HOT_KEY_ROWS, materialize
 
 _WORD_BYTES = 8
 _SAMPLES_PER_HOT_KEY = 500
@@ -47,18 +48,16 @@ class HotKeys:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that have more rows than both ``spark.dockside.hotKeyRows`` and an even shuffle partition.
 
-    There are fewer such keys than shuffle partitions, which bounds what is collected. Sizes are estimated
-    from a sample of the key columns, and not at all for a tiny table. They choose a plan, never a result.
+    There are fewer such keys than shuffle partitions, which bounds what is collected. Rows are counted
+    in a sample of the key columns. The counts choose a plan, never a result.
     """
     least_rows = HOT_KEY_ROWS.of(rows)
-    if estimated_bytes(rows) <= least_rows * _WORD_BYTES:
-        return HotKeys(keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
-    sizes = sample.groupBy("key").count()
-    fair_share = F.greatest(sizes.select(F.sum("count")).scalar() / partitions, F.lit(least_rows * rate))
-    hot = dict(sizes.select("key", (F.col("count") / fair_share).alias("shares")).where("shares > 1").collect())
+    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
+    fair_share = max(sizes.pop(None, 0) / partitions, least_rows * rate)
+    hot = {key: size / fair_share for key, size in sizes.items() if size > fair_share}
     return HotKeys(keys, tuple(hot), tasks=math.ceil(_TASKS_PER_SHARE * sum(hot.values())))
 
 
@@ -78,26 +77,18 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``distinct``, equal rows count once;
     dropping them shares the join's shuffle.
 
-    If either side is estimated to be within Spark's broadcast limit, this is a plain join. Otherwise the table
-    is measured, and broadcast only if it proves to be within the limit after all. Beyond that, the rows of hot
-    keys are salted and only the table's rows for those keys are replicated. Adaptive skew handling cannot do
-    this when the table is an aggregate on the join key, as most here are.
+    The table is measured, and broadcast only if it is within Spark's broadcast limit. Beyond that, the rows of
+    hot keys are salted and only the table's rows for those keys are replicated. The optimizer's own estimates
+    decide nothing: after JSON parsing or compression they can be hundreds of times too small.
     """
-
-    def plain_join(other: DataFrame) -> DataFrame:
-        return (distinct_by_key(rows, on) if distinct else rows).join(other, list(on), how)
-
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= limit or estimated_bytes(rows) <= limit:
-        return plain_join(table)
-    table = materialize(table)
-    if _measured_bytes(table) <= limit:
-        return plain_join(F.broadcast(table))
+    table, size = _measured(table)
+    if size <= _broadcast_limit(rows):
+        return (distinct_by_key(rows, on) if distinct else rows).join(F.broadcast(table), list(on), how)
     hot = hot_keys(rows, on)
     if hot:
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
     spread = _salted_distinct(rows, hot) if distinct else _salted(rows, hot)
-    return spread.join(table, hot.salted_keys, how).drop("_salt")
+    return spread.join(table.hint("merge"), hot.salted_keys, how).drop("_salt")
 
 
 def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
@@ -115,7 +106,15 @@ def _salted_distinct(rows: DataFrame, hot: HotKeys) -> DataFrame:
     return rows.repartition(*hot.salted_keys).distinct()
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    """A generous size for a broadcast: one word for every value, and its text."""
-    row_bytes = _WORD_BYTES * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
-    return rows.select(F.sum(row_bytes)).first()[0] or 0
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``rows`` materialized, with a generous size for a broadcast: one word for every value, and its text."""
+    row_bytes = _WORD_BYTES * len(rows.columns) + F.octet_length(F.struct(*rows.columns).cast("string"))
+    size = Observation()
+    stored = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+    return stored, size.get.get("bytes") or 0
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

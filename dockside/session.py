@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -70,21 +71,55 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return str(requested).rstrip("/") if requested else f"{shared_folder(spark)}/dockside-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared folder, which is removed when the application ends."""
+    scratch = _new_scratch(spark)
+    scratch.create_until_exit()
+    return scratch.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reusing them survives the loss of executors.
 
     A checkpoint inherits the optimizer's size estimate, which every join multiplies, so in a loop that number
     would grow until planning stalls. Once it is meaningless, a written table replaces it by the true size.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if estimated_bytes(rows) < _MEANINGLESS_BYTES:
-        # Renaming gives the checkpoint attributes of its own, so that it can be joined with its source.
-        return rows.toDF(*rows.columns).checkpoint()
-    scratch = Folder(spark, f"{folder}/dockside-scratch-{uuid.uuid4().hex}")
-    rows.write.parquet(scratch.path)
-    scratch.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    shared_folder(rows.sparkSession)
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= _MEANINGLESS_BYTES:
+        return scratch_table(rows)
+    # Renaming gives the checkpoint attributes of its own, so that it can be joined with its source.
+    return rows.toDF(*rows.columns).checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and free the shuffle files behind them.
+
+    Unlike a checkpoint the table is compressed and can be read by column, but it stays until the application ends.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def transient_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`scratch_table`, but the table is removed at the end of the ``with`` block."""
+    with _new_scratch(rows.sparkSession).created_for_now() as folder:
+        yield _written(rows, folder)
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Give the session other settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
@@ -94,6 +129,11 @@ def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
     return [outcome.result() for outcome in running]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate. It ignores filters and multiplies across joins, so it errs on the large side."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _new_scratch(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/dockside-scratch-{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,5 +1,8 @@
 """Small files on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +14,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
@@ -47,9 +55,24 @@ class Folder:
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def remove_on_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for scratch that this run has just written."""
-        self._files.deleteOnExit(self._hadoop_path(self.path))
+    def create_until_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        self._files.deleteOnExit(self._create())
+
+    @contextmanager
+    def created_for_now(self) -> Iterator[str]:
+        """Make the folder, which must be new, and remove it at the end of the ``with`` block."""
+        created = self._create()
+        try:
+            yield self.path
+        finally:
+            self._files.delete(created, True)
+
+    def _create(self):
+        path = self._hadoop_path(self.path)
+        if self._files.exists(path) or not self._files.mkdirs(path):
+            raise FileExistsError(f"{self.path} cannot be made anew")
+        return path
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
