@@ -13,7 +13,7 @@ from tests.support import TINY_TASKS, settings, write_tables
 def spark():
     # The odd time zone makes any dependence on the session's zone show.
     local = {
-        "spark.master": "local[*]",
+        "spark.master": f"local[{os.environ.get('TEST_CPUS', '*')}]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

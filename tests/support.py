@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import itertools
 import json
 import math
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockside import session
+from dockside.session import overriding as settings
 from dockside.sources.tables import SCHEMAS
 
 # 2024-03-31 00:00 UTC, a Sunday on which Europe changes its clocks.
@@ -81,18 +83,19 @@ def assert_same_rows(actual, expected):
 
 
 @contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def plans_run_by(spark):
+    """A list that afterwards holds the physical plan of everything run in the block, checkpoints and writes too."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (listed.apply(at) for at in reversed(range(listed.size())))
+
+    plans, latest = [], next((each.executionId() for each in executions()), -1)
+    with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    new = itertools.takewhile(lambda each: each.executionId() > latest, executions())
+    plans += [each.physicalPlanDescription() for each in new]
 
 
 def distance_km(a, b):

@@ -29,4 +29,4 @@ def test_size_estimates_stay_bounded_in_a_loop(spark):
     rows = spark.range(3)
     for _ in range(9):
         rows = session.materialize(rows.join(rows.toDF("id"), "id"))
-    assert session.estimated_bytes(rows).bit_length() <= 160 and rows.count() == 3
+    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() <= 160 and rows.count() == 3
