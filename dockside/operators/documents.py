@@ -1,6 +1,6 @@
 """Reading fetched JSON documents: GBFS discovery, station and status feeds, and current weather.
 
-Each document is parsed once and checked within its own row; only dropping copies takes a shuffle.
+Each document is parsed once and checked within its own row; only documents with copies are shuffled.
 """
 
 import operator
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dockside.functions import json_values as js
 from dockside.functions import once, rules
 from dockside.functions.rules import METRICS
+from dockside.operators.skew import lookup, measure
 
 DISCOVERY = "discovery"
 WEATHER = "weather"
@@ -76,10 +77,8 @@ def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
     """Add ``document``: the column ``text`` as a variant, or null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows, so the text is parsed as the first
-    element of an array whose second element must turn out to be the text's hash. The session is also told to
-    let the last of two equal keys win, as other JSON readers do, instead of refusing the document.
+    element of an array whose second element must turn out to be the text's hash.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
     document = F.when(js.member("_sealed", "$[1]", "long") == seal, js.member("_sealed", "$[0]"))
@@ -87,8 +86,17 @@ def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
 
 
 def documents_of(payloads: DataFrame, feed: str) -> DataFrame:
-    """The fetched documents of one feed, copies counted once."""
-    return payloads.where(F.col("feed") == feed).dropDuplicates(["batch_id"])
+    """The fetched documents of one feed, copies counted once.
+
+    The few repeated keys are found from the key column alone, so that all other bodies stay where they were read.
+    If even those keys are too many to broadcast, joining them would cost more than shuffling every body once.
+    """
+    fetched = payloads.where(F.col("feed") == feed)
+    repeated = measure(fetched.groupBy("batch_id").count().where("count > 1").select("batch_id"))
+    if not repeated.fits_broadcast:
+        return fetched.dropDuplicates(["batch_id"])
+    single, copied = (lookup(fetched, repeated, ["batch_id"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates(["batch_id"])) if repeated.count else fetched
 
 
 def discover_feeds(payloads: DataFrame, language: str = "en") -> DataFrame:

@@ -30,21 +30,26 @@ def accepted_readings(snapped: DataFrame) -> DataFrame:
     return accepted(snapped).select("system_id", *METRICS, "timestamp", *LOCATION, "batch_id")
 
 
+def poll_of() -> Column:
+    """A document's poll. A poll has one document per feed, so its further readings name it in ``poll_id``."""
+    return F.coalesce("poll_id", "batch_id")
+
+
 def snap_within_poll(weather: DataFrame, information: DataFrame) -> DataFrame:
     """Label each checked reading with the ``lat`` and ``lon`` of the nearest station listed in the same poll.
 
     The first station listed wins a tie. Without an accepted station document the error is ``no_stations``.
-    A poll has one reading and one station list, so this is a one-to-one join and a scan of that list.
+    Both sides grow with the polls, so they are joined by a shuffle whatever the optimizer estimates.
     """
     places = F.transform("records", lambda station: F.struct(*(station[name].alias(name) for name in LOCATION)))
-    listed = accepted(information).select("batch_id", places.alias("stations"))
+    listed = accepted(information).select(F.col("batch_id").alias("listed_in"), places.alias("stations"))
 
     def ranked(station: Column, pos: Column) -> Column:
         distance = haversine_km(F.col("asked.lat"), F.col("asked.lon"), station["lat"], station["lon"])
         return F.struct(distance.alias("km"), pos.alias("pos"), station.alias("station"))
 
     return (
-        weather.join(listed, "batch_id", "left")
+        weather.join(listed.hint("merge"), poll_of() == F.col("listed_in"), "left")
         .withColumn("asked", once(typed_point()))
         .withColumn("nearest", F.array_min(F.transform("stations", ranked)))
         .withColumn("error", F.coalesce("error", F.when(F.col("stations").isNull(), "no_stations")))

@@ -46,7 +46,7 @@ def union_evolving(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def debuts(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each incoming key that is not stored, with the first ``batch_id`` that has it."""
     firsts = incoming.groupBy(*keys).agg(F.min("batch_id").alias("batch_id"))
-    return firsts.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    return firsts.join(stored.select(*keys).distinct().hint("merge"), list(keys), "left_anti")
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from dockside.functions import once, rules
 from dockside.functions.rules import CACHE_SECONDS, METRICS
 from dockside.operators import documents
 from dockside.operators.documents import INFORMATION, STATUS, StationFeed
-from dockside.operators.throttle import throttle
-from dockside.operators.timeline import as_of_join
+from dockside.operators.skew import hot_keys
+from dockside.operators.throttle import serve_from_cache
 from dockside.session import materialize
 from dockside.sources.tables import ARRIVAL, POINT, STATUS_COLUMNS
 
@@ -40,10 +40,9 @@ def station_feed_messages(payloads: DataFrame) -> Publication:
             _encode_documents(payloads, STATUS, addresses.select("batch_id", "station_status_url"))
         )
     )
-    held_back = F.col("error").isNotNull()
     return Publication(
-        encoded.where(~held_back).select(F.col("feed").alias("topic"), *ARRIVAL, "station_id", "value"),
-        encoded.where(held_back).select("batch_id", "feed", "system_id", "error"),
+        encoded.select(F.col("feed").alias("topic"), "batch_id", F.inline("messages")),
+        encoded.where(F.col("error").isNotNull()).drop("messages"),
     )
 
 
@@ -56,33 +55,25 @@ def weather_value(time: str) -> Column:
 def weather_messages(calls: DataFrame, lifetime: float = CACHE_SECONDS) -> Publication:
     """One message per answered call, as a service with a cache per typed point would send them.
 
-    The calls that fill the cache are the throttled ones among those with a readable document. Every call then
-    takes the last such reading of its point if that is younger than ``lifetime``, whatever its own document.
+    A call takes the cached reading of its point if that is younger than ``lifetime``, whatever its own document.
+    Otherwise its document, if readable, fills the cache.
     """
-    checked = materialize(
-        documents.with_weather(calls.dropDuplicates(["call_id"])).select(
-            "call_id",
-            "called_at",
-            *POINT,
-            F.when(F.col("readable"), weather_value("called_at")).alias("value"),
-            rules.first_error(rules.point_format_rules()).alias("error"),
-        )
-    )
-    order = ["called_at", "call_id"]
-    accepted = checked.where(F.col("error").isNull()).drop("error")
-    cached = materialize(throttle(accepted.where(F.col("value").isNotNull()), POINT, order, lifetime))
-    served = as_of_join(accepted.drop("value"), cached, POINT, order, order, "reading")
-    in_time = F.col("called_at") < F.col("reading.called_at") + lifetime
-    not_before = (F.col("called_at") > F.col("reading.called_at")) | (F.col("call_id") >= F.col("reading.call_id"))
-    served = materialize(served.withColumn("error", rules.first_error({"no_reading": in_time & not_before})))
-    messages = served.where(F.col("error").isNull()).select(
+    call = ["call_id", "called_at", *POINT]
+    refusal = rules.first_error(rules.point_format_rules())
+    accepted = calls.where(refusal.isNull())
+    value = F.when(F.col("readable"), weather_value("called_at")).alias("value")
+    offers = documents.with_weather(accepted).select(*call, value)
+    served = serve_from_cache(offers, hot_keys(accepted, POINT), ["called_at", "call_id"], "value", lifetime)
+    served = materialize(served)
+    messages = served.where(F.col("cached").isNotNull()).select(
         "call_id",
         F.lit(WEATHER_TOPIC).alias("topic"),
-        (F.col("call_id") != F.col("reading.call_id")).alias("from_cache"),
-        "reading.value",
+        (F.col("call_id") != F.col("cached.call_id")).alias("from_cache"),
+        "cached.value",
     )
-    failed = checked.drop("value").unionByName(served.drop("reading")).where(F.col("error").isNotNull())
-    return Publication(messages, failed)
+    refused = calls.select(*call, refusal.alias("error")).where(F.col("error").isNotNull()).distinct()
+    unanswered = served.where(F.col("cached").isNull()).select(*call, F.lit("no_reading").alias("error"))
+    return Publication(messages, refused.unionByName(unanswered))
 
 
 def station_messages(stations: DataFrame) -> DataFrame:
@@ -140,7 +131,7 @@ def status_arrays(status_log: DataFrame) -> DataFrame:
 
 
 def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFrame) -> DataFrame:
-    """One row per message of a feed, and one for each document with the ``error`` that keeps it back."""
+    """Each document of a feed with its ``messages``, or with the ``error`` that keeps it back."""
     raw = F.col("raw")
     checks = {
         "not_discovered": F.col("url") == F.col("discovered_url"),
@@ -148,18 +139,18 @@ def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFra
         "unreadable": F.forall(raw, lambda record: record.isNotNull()),
         **{f"no_{key}": documents.occurs_in(raw, key) for key in feed.readers},
     }
-    fetched = documents.documents_of(payloads, feed.name)
-    source = ["batch_id", "feed", "system_id", "error"]
-    record = F.col("record")
+
+    def message(record: Column, pos: Column) -> Column:
+        value = js.json_object({key: record[key] for key in feed.readers}).alias("value")
+        return F.struct(pos.alias("pos"), js.as_identifier(record["station_id"]).alias("station_id"), value)
+
+    # There is an address per poll, so the join is a shuffle whatever the optimizer estimates.
+    discovered = addresses.toDF("batch_id", "discovered_url").hint("merge")
+    fetched = payloads.where(F.col("feed") == feed.name).repartition("batch_id").dropDuplicates(["batch_id"])
+    encoded = F.when(F.col("error").isNull(), F.transform(raw, message)).alias("messages")
     return (
-        documents.with_document(fetched.join(addresses.toDF("batch_id", "discovered_url"), "batch_id", "left"))
+        documents.with_document(fetched.join(discovered, "batch_id", "left"))
         .withColumn("raw", once(feed.raw_records("document")))
         .withColumn("error", rules.first_error(checks))
-        .select(*source, F.posexplode_outer(F.when(F.col("error").isNull(), raw)).alias("pos", "record"))
-        .select(
-            *source,
-            "pos",
-            js.as_identifier(record["station_id"]).alias("station_id"),
-            js.json_object({key: record[key] for key in feed.readers}).alias("value"),
-        )
+        .select("batch_id", "feed", "system_id", "error", encoded)
     )

@@ -45,13 +45,39 @@ class HotKeys:
         return [*self.keys, "_salt"] if self else list(self.keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+@dataclass(frozen=True)
+class Measured:
+    """Materialized ``rows``, with their ``count`` and a generous ``size``: one word for every value, and its text."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the size is within Spark's broadcast limit."""
+        setting = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+        number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+        return self.size <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Materialize ``rows`` and measure them in the same pass."""
+    row_bytes = _WORD_BYTES * len(rows.columns) + F.octet_length(F.struct(*rows.columns).cast("string"))
+    totals = Observation()
+    stored = materialize(rows.observe(totals, F.count(F.lit(1)).alias("count"), F.sum(row_bytes).alias("size")))
+    return Measured(stored, *(totals.get.get(name) or 0 for name in ("count", "size")))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotKeys:
     """The keys that have more rows than both ``spark.dockside.hotKeyRows`` and an even shuffle partition.
 
-    There are fewer such keys than shuffle partitions, which bounds what is collected. Rows are counted
-    in a sample of the key columns. The counts choose a plan, never a result.
+    There are fewer such keys than shuffle partitions, which bounds what is collected. Rows are counted in a
+    sample of the key columns, unless they are known to be ``at_most`` too few. This chooses a plan, never a result.
     """
     least_rows = HOT_KEY_ROWS.of(rows)
+    if at_most <= least_rows:
+        return HotKeys(keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
@@ -70,7 +96,7 @@ def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", distinct: bool = False
+    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner", distinct: bool = False
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows for each key.
 
@@ -81,8 +107,9 @@ def lookup(
     hot keys are salted and only the table's rows for those keys are replicated. The optimizer's own estimates
     decide nothing: after JSON parsing or compression they can be hundreds of times too small.
     """
-    table, size = _measured(table)
-    if size <= _broadcast_limit(rows):
+    measured = table if isinstance(table, Measured) else measure(table)
+    table = measured.rows
+    if measured.fits_broadcast:
         return (distinct_by_key(rows, on) if distinct else rows).join(F.broadcast(table), list(on), how)
     hot = hot_keys(rows, on)
     if hot:
@@ -104,17 +131,3 @@ def _salted_distinct(rows: DataFrame, hot: HotKeys) -> DataFrame:
         rows = rows.where(~hot.matches).unionByName(rows.where(hot.matches).distinct())
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.salts))
     return rows.repartition(*hot.salted_keys).distinct()
-
-
-def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``rows`` materialized, with a generous size for a broadcast: one word for every value, and its text."""
-    row_bytes = _WORD_BYTES * len(rows.columns) + F.octet_length(F.struct(*rows.columns).cast("string"))
-    size = Observation()
-    stored = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
-    return stored, size.get.get("bytes") or 0
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

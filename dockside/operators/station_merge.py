@@ -10,54 +10,57 @@ much for one task, the records that provably change nothing are dropped first, a
 groups of rival ids that cannot affect each other.
 """
 
-import itertools
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockside.operators.batches import key_numbers, run_numbers
 from dockside.operators.components import label_components
 from dockside.operators.keyed import first_per_key, last_per_key, reverse, top_per_key, union_evolving
-from dockside.operators.skew import hot_keys, lookup
-from dockside.operators.timeline import Timeline, previous
+from dockside.operators.skew import hot_keys, lookup, measure
+from dockside.operators.timeline import Timeline, numbered, previous
 from dockside.session import materialize
+from dockside.sources.tables import ARRIVAL
 
 _STATION = ["system_id", "station_id"]
 _PLACE = ["system_id", "lat", "lon"]
 _SIGHTING = ["system_id", "station_id", "lat", "lon"]
 _GROUP = ["system_id", "component"]
-_ROWS_PER_BATCH = 10_000
 
 
 def merge_stations(stored: DataFrame, polls: DataFrame) -> DataFrame:
     """The table after merging ``polls``, which hold only accepted records, in ``batch_id`` and ``pos`` order.
 
-    The result has the columns of both sides. Copies among the polled records do not matter.
+    The result has the columns of both sides and ``row_id``, the stored order: a stored row keeps its own, and new
+    rows are numbered on from the greatest in their order of arrival. Copies among the polled records do not matter.
     """
-    columns = union_evolving(stored, polls).columns
+    polls = polls.withColumn("row_id", F.lit(None).cast("long"))
+    stored = union_evolving(stored, polls.limit(0))
+    columns = stored.columns
     # Stored rows have no step, and null sorts first.
     events = union_evolving(stored, polls.withColumn("_step", F.col("batch_id")))
     sightings = materialize(first_per_key(events, _SIGHTING, ["_step", reverse("pos")]))
     shared = sightings.groupBy(*_PLACE).agg(F.min("station_id").alias("rival"), F.count("*").alias("ids"))
-    rivalries = materialize(lookup(sightings, shared.where(F.col("ids") > 1), _PLACE).select(*_STATION, "rival"))
-    contested = rivalries.select(*_STATION).distinct()
+    rivalries = lookup(sightings, shared.where(F.col("ids") > 1), _PLACE).select(*_STATION, "rival")
+    contested = measure(rivalries.select(*_STATION).distinct())
 
     first_step = F.rank().over(Window.partitionBy(*_STATION).orderBy("_step"))
     undisputed = lookup(sightings, contested, _STATION, "left_anti")
     settled = undisputed.withColumn("_rank", first_step).where(F.col("_rank") == 1)
 
-    disputes = lookup(events, contested, _STATION, "left_semi")
-    disputes = materialize(last_per_key(disputes, [*_SIGHTING, "_step"], ["pos"]))
-    if hot_keys(disputes, ["system_id"]):
-        disputes = _with_rival_groups(_without_idle_records(disputes, sightings), rivalries)
+    claims = measure(last_per_key(lookup(events, contested, _STATION, "left_semi"), [*_SIGHTING, "_step"], ["pos"]))
+    if hot_keys(claims.rows, ["system_id"], claims.count):
+        disputes = _with_rival_groups(_without_idle_records(claims.rows, sightings), rivalries)
     else:
-        disputes = disputes.withColumn("component", F.lit(""))
+        disputes = claims.rows.withColumn("component", F.lit(""))
     in_order = disputes.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "_step", "pos")
     replayed = in_order.mapInArrow(_replay_partition, disputes.schema)
-    return settled.select(*columns).unionByName(replayed.select(*columns))
+    merged = materialize(settled.select(*columns).unionByName(replayed.select(*columns)))
+    is_new, last_id = F.col("row_id").isNull(), stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
+    return merged.where(~is_new).unionByName(numbered(merged.where(is_new), [*ARRIVAL, *_PLACE], "row_id", last_id))
 
 
 def brings_new_station(stored: DataFrame, polls: DataFrame) -> bool:
@@ -71,7 +74,7 @@ def _without_idle_records(disputes: DataFrame, sightings: DataFrame) -> DataFram
     At most one such id holds its place, so only the last two in a poll can win it. And once an id has had its
     place to itself for a whole poll, it is in the table until somebody else turns up there.
     """
-    homebound = sightings.groupBy(*_STATION).count().where(F.col("count") == 1).select(*_STATION)
+    homebound = measure(sightings.groupBy(*_STATION).count().where(F.col("count") == 1).select(*_STATION))
     hopeful = top_per_key(lookup(disputes, homebound, _STATION, "left_semi"), [*_PLACE, "_step"], [F.desc("pos")], 2)
     claims = union_evolving(hopeful, lookup(disputes, homebound, _STATION, "left_anti"))
     claimant = F.col("station_id")
@@ -92,22 +95,37 @@ def _with_rival_groups(disputes: DataFrame, rivalries: DataFrame) -> DataFrame:
 
 
 def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted groups. Memory grows with a group's locations, not with its number of polls."""
-    first = next(batches, None)
-    if first is None:
-        return
-    events = (event for batch in itertools.chain([first], batches) for event in batch.to_pylist())
-    groups = itertools.groupby(events, itemgetter(*_GROUP))
-    survivors = (row for _, group in groups for row in _replay(group))
-    while rows := list(itertools.islice(survivors, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, first.schema)
-
-
-def _replay(events: Iterable[dict]) -> Iterable[dict]:
-    occupants, places_held = {}, Counter()
-    for _, poll in itertools.groupby(events, itemgetter("_step")):
-        arrivals = {(row["lat"], row["lon"]): row for row in poll if not places_held[row["station_id"]]}
-        places_held.subtract(occupants[place]["station_id"] for place in arrivals if place in occupants)
-        places_held.update(row["station_id"] for row in arrivals.values())
-        occupants |= arrivals
-    return occupants.values()
+    """Stream through sorted groups. Between batches, only the last group's table and unfinished poll are held."""
+    table, unfinished = [], []
+    for batch in filter(len, batches):
+        events = pa.concat_batches([*unfinished, batch])
+        polls = run_numbers(events, [*_GROUP, "_step"])
+        last_poll = np.searchsorted(polls, polls[-1])
+        survivors, unfinished = _replay(table, events[:last_poll]), [events[last_poll:]]
+        groups = run_numbers(pa.concat_batches([survivors, events[-1:]]), _GROUP)
+        last_group = np.searchsorted(groups, groups[-1])
+        table = [survivors[last_group:]]
+        yield survivors[:last_group]
+    for events in unfinished:
+        yield _replay(table, events)
+
+
+def _replay(table: list[pa.RecordBatch], events: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that hold a place after whole polls. All groups take their first poll together, then their second.
+
+    The rows of ``table``, where the first group had got to, go before its polls as one more.
+    """
+    rows = pa.concat_batches([*table, events])
+    group, station, place = run_numbers(rows, _GROUP), key_numbers(rows, _STATION), key_numbers(rows, _PLACE)
+    poll = np.append(np.full(len(rows) - len(events), -1), run_numbers(events, [*_GROUP, "_step"]))
+    turn = poll - poll[np.searchsorted(group, group)]
+    by_turn = np.argsort(turn, kind="stable")
+    occupant, places_held = np.full(len(rows), -1), np.zeros(len(rows), np.int64)
+    for records in np.split(by_turn, np.flatnonzero(np.diff(turn[by_turn])) + 1):
+        newcomers = records[places_held[station[records]] == 0][::-1]
+        won, last = np.unique(place[newcomers], return_index=True)
+        evicted = occupant[won]
+        np.subtract.at(places_held, station[evicted[evicted >= 0]], 1)
+        np.add.at(places_held, station[newcomers[last]], 1)
+        occupant[won] = newcomers[last]
+    return rows.take(np.sort(occupant[occupant >= 0]))

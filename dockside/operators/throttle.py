@@ -4,7 +4,6 @@ Whether a row is kept depends on the last row *kept*, not on the row before, so
 express it: of 100, 299, 350, 400, 699 and 700, a lifetime of 300 keeps 100, 400 and 700.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions.rules import CACHE_SECONDS
+from dockside.operators.batches import run_numbers
 from dockside.operators.keyed import first_per_key
-from dockside.operators.skew import hot_keys
+from dockside.operators.skew import HotKeys, hot_keys
+from dockside.operators.timeline import as_of_join
 from dockside.session import materialize
 
 # A hot key's history is solved in blocks of this many lifetimes, then in blocks of this many blocks, and so on.
@@ -22,38 +23,94 @@ _FAN_IN = 8
 
 
 def throttle(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lifetime: float = CACHE_SECONDS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lifetime: float = CACHE_SECONDS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Keep each key's first row, and then every row at least ``lifetime`` after the last one kept.
 
-    ``order`` is the time column, which must be finite, followed by its tie-breaks.
+    ``order`` is the time column, which must be finite, followed by its tie-breaks. Pass the ``hot`` keys if they
+    are already known.
     """
     if lifetime <= 0:
         raise ValueError("lifetime must be positive")
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _scan(rows, keys, order, lifetime)
     ordinary = _scan(rows.where(~hot.matches), keys, order, lifetime)
     return ordinary.unionByName(_throttle_in_blocks(rows.where(hot.matches), keys, order, lifetime))
 
 
-def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lifetime: float) -> DataFrame:
-    """Stream through each sorted partition, remembering only the current key and when it is next due."""
+def serve_from_cache(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str, lifetime: float = CACHE_SECONDS
+) -> DataFrame:
+    """Replace ``value`` by the struct ``cached``: the ``order`` and value of the row whose entry answers this one.
+
+    The rows that :func:`throttle` keeps among those with a value fill the cache of their key, which ``hot`` names.
+    ``cached`` is null where no entry is alive. Ordinary keys take one sorted pass, which also drops copies.
+    """
+    keys, entry, time = list(hot.keys), [*order, value], order[0]
+    schema = rows.withColumn("cached", F.struct(*entry)).drop(value).schema.toNullable()
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, fills, fresh in _cache_fills(batches, keys, time, lifetime, value):
+            source = batch.select(entry).to_struct_array().take(pa.array(fills, mask=fills < 0))
+            yield batch.drop_columns(value).append_column("cached", source)[fresh]
+
+    ordinary = (rows.where(~hot.matches) if hot else rows).repartition(*keys).dropDuplicates([*keys, *order])
+    served = ordinary.sortWithinPartitions(*keys, *order).mapInArrow(serve, schema)
+    if not hot:
+        return served
+    busy = materialize(rows.where(hot.matches))
+    filled = materialize(_throttle_in_blocks(busy.where(F.col(value).isNotNull()), keys, order, lifetime))
+    latest = as_of_join(busy.drop(value), filled.select(*keys, *entry), keys, order, order, "cached")
+    filled_at = F.struct(*(F.col("cached")[name].alias(name) for name in order))
+    alive = (filled_at <= F.struct(*order)) & (F.col(time) < F.col("cached")[time] + lifetime)
+    return served.unionByName(latest.withColumn("cached", F.when(alive, F.col("cached"))))
 
+
+def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lifetime: float) -> DataFrame:
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, due = None, -math.inf
-        for batch in batches:
-            kept = []
-            row_keys = zip(*(batch[key].to_pandas(integer_object_nulls=True).tolist() for key in keys))
-            for index, (key, time) in enumerate(zip(row_keys, batch[order[0]].to_numpy().tolist())):
-                if time >= due or key != current:
-                    current, due = key, time + lifetime
-                    kept.append(index)
-            yield batch.take(np.array(kept, dtype=np.int64))
+        for batch, fills, fresh in _cache_fills(batches, keys, order[0], lifetime, order[0]):
+            yield batch[fresh].filter((fills == np.arange(len(batch)))[fresh])
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(keep_due, rows.schema)
 
 
+def _cache_fills(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], time: str, lifetime: float, value: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, slice]]:
+    """Each sorted batch, for each row the row whose entry answers it or -1, and which rows have not come before.
+
+    All that is remembered between batches is the last row that filled the cache, which is put before the next batch.
+    """
+    remembered = []
+    for fresh in filter(len, batches):
+        batch = pa.concat_batches([*remembered, fresh])
+        key, instant = run_numbers(batch, keys), batch[time].to_numpy()
+        # NumPy orders complex numbers by their real and then their imaginary part.
+        able = np.flatnonzero(batch[value].is_valid())
+        places = key[able] + 1j * instant[able]
+        kept = able[_chain(np.searchsorted(places, places + 1j * lifetime))]
+        fills = np.full(len(batch), -1)
+        fills[kept] = kept
+        fills = np.maximum.accumulate(fills)
+        alive = (key[fills] == key) & (instant < instant[fills] + lifetime)
+        yield batch, np.where(alive, fills, -1), slice(len(batch) - len(fresh), None)
+        remembered = [batch.take(kept[-1:])]
+
+
+def _chain(successors: np.ndarray) -> np.ndarray:
+    """The positions that are reached from the first by going from each to its successor, found by doubling."""
+    end = len(successors)
+    jumps, reached = np.append(np.maximum(successors, np.arange(end) + 1), end), np.zeros(1, np.int64)
+    while reached[-1] < end:
+        reached, jumps = np.append(reached, jumps[reached]), jumps[jumps]
+    return reached[reached < end]
+
+
 def _throttle_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lifetime: float) -> DataFrame:
     """Throttle hot keys on their distinct instants, of which no task holds more than ``_FAN_IN`` lifetimes' worth."""
     time = order[0]
@@ -62,7 +119,7 @@ def _throttle_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     hops = candidates.select(key.alias("_key"), instant.alias("_first"), instant.alias("_last"))
     span = hops.agg(F.max("_first") - F.min("_first")).first()[0] or 0
     taken = _taken_hops(hops, lifetime, lifetime * _FAN_IN, span)
-    return candidates.join(taken, (key == F.col("_key")) & (instant == F.col("_first")), "left_semi")
+    return candidates.join(taken.hint("merge"), (key == F.col("_key")) & (instant == F.col("_first")), "left_semi")
 
 
 def _taken_hops(hops: DataFrame, lifetime: float, width: float, span: float) -> DataFrame:
@@ -86,10 +143,7 @@ def _taken_hops(hops: DataFrame, lifetime: float, width: float, span: float) ->
 
     def follow(block: pa.Table) -> pa.Table:
         block = block.sort_by("_first")
-        onward, chain = successors(block), [0]
-        while chain[-1] < onward[chain[-1]] < len(onward):
-            chain.append(onward[chain[-1]])
-        return block.select(["_key", "_first", "_last"]).take(chain)
+        return block.select(["_key", "_first", "_last"]).take(_chain(successors(block)))
 
     schema = hops.schema.toNullable()
     if span <= width:
@@ -99,5 +153,5 @@ def _taken_hops(hops: DataFrame, lifetime: float, width: float, span: float) ->
     shrunk = materialize(blocks.groupBy("_key", "_block").applyInArrow(shrink, schema))
     coarse = _taken_hops(shrunk, lifetime, width * _FAN_IN, span)
     entries = materialize(coarse.select("_key", block, F.col("_first").alias("_entry")))
-    entered = blocks.join(entries, ["_key", "_block"]).where(F.col("_first") >= F.col("_entry"))
+    entered = blocks.join(entries.hint("merge"), ["_key", "_block"]).where(F.col("_first") >= F.col("_entry"))
     return entered.groupBy("_key", "_block").applyInArrow(follow, schema)

@@ -9,13 +9,14 @@ plain window::
     readings.add(bikes_before=previous("num_bikes_available")).rows
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockside.operators.skew import hot_keys
+from dockside.operators.skew import hot_keys, measure
 from dockside.session import materialize
 
 
@@ -90,9 +91,12 @@ class Timeline:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Arrange rows by the columns ``order``. Rows equal in keys and order must be copies; one stays."""
-        hot = hot_keys(rows, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: float = math.inf) -> "Timeline":
+        """Arrange rows by the columns ``order``. Rows equal in keys and order must be copies; one stays.
+
+        A caller that has counted the rows can spare a small table the search for hot keys with ``at_most``.
+        """
+        hot = hot_keys(rows, keys, at_most)
         place = F.struct(*order)
         is_copy = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(place)
         ordinary = rows.where(~hot.matches) if hot else rows
@@ -141,6 +145,13 @@ class Timeline:
         return completed.withColumns(merged).drop("_part", "_carried")
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
+    """Number all rows by ``order`` in a column ``name``, going on from ``after``. A large table takes many tasks."""
+    counted = measure(rows.withColumn("_all", F.lit(0)))
+    in_order = Timeline.of(counted.rows, ["_all"], order, counted.count).add(_number=position()).rows
+    return in_order.withColumn(name, F.col("_number") + after).drop("_all", "_number")
+
+
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,

@@ -13,10 +13,10 @@ from dockside.sources.tables import ARRIVAL, LOCATION, has_table, read_table, re
 def merge_station_information(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a backlog of station polls into the station table: unseen stations, one per location."""
     stored, log = read_tables(spark, data_dir, "stations_info", "station_info_log")
-    seed = keyed.union_evolving(stored.drop("row_id"), log.select("region_id", "batch_id").limit(0))
+    seed = keyed.union_evolving(stored, log.select("region_id", "batch_id").limit(0))
     store = _seeded(Store(spark, output_dir), logs.STATIONS, seed)
     store.commit(logs.merge_station_polls(log, store))
-    return store.read(logs.STATIONS)
+    return store.read(logs.STATIONS).drop("row_id")
 
 
 def insert_new_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ from dockside.sources.folder import Folder
 
 _MEANINGLESS_BYTES = 1 << 160
 
+# The last of two equal keys in a JSON object wins, as in other JSON readers. Spark would refuse the document.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # No job needs these for a correct result; they only make it cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -44,14 +47,21 @@ HOT_KEY_ROWS = Limit("spark.dockside.hotKeyRows", 100_000)
 SITES_PER_TASK = Limit("spark.dockside.sitesPerTask", 20_000)
 POINTS_PER_TASK = Limit("spark.dockside.pointsPerTask", 20_000)
 LINKS_PER_TASK = Limit("spark.dockside.linksPerTask", 500_000)
+KEYS_PER_BUCKET = Limit("spark.dockside.keysPerBucket", 200_000)
 
 
 def build_session(app_name: str = "dockside", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    """A session with the required and the recommended settings, overridden by ``settings``."""
+    merged = {**REQUIRED_SETTINGS, **RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a session that :func:`build_session` did not make the required settings."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

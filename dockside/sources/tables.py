@@ -6,6 +6,7 @@ once: rows that agree on the columns in :data:`LOG_KEYS` are copies, and those c
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockside.session import prepare
 from dockside.sources.folder import Folder
 from dockside.sources.store import Store
 
@@ -13,7 +14,8 @@ SCHEMAS = {
     "bike_systems": "system_id bigint, system_name string, time_zone string, discovery_url string",
     "feed_payloads": (
         "batch_id bigint, feed string, system_id bigint, url string, fetched_at double, received_at double, "
-        "elapsed_s double, http_status int, failure string, req_lat string, req_lon string, payload string"
+        "elapsed_s double, http_status int, failure string, req_lat string, req_lon string, payload string, "
+        "poll_id bigint"
     ),
     "weather_calls": "call_id bigint, called_at double, req_lat string, req_lon string, payload string",
     "station_info_log": (
@@ -68,8 +70,10 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``, read with its declared schema.
 
-    ``data_dir`` may instead be the output folder of an earlier job that stored a table of that name.
+    ``data_dir`` may instead be the output folder of an earlier job that stored a table of that name. Every job
+    starts here or at :func:`watch_table`, which is where a session of the caller's gets the required settings.
     """
+    prepare(spark)
     store = Store(spark, data_dir)
     return store.read(name) if name in store else spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
@@ -85,5 +89,6 @@ def watch_table(spark: SparkSession, inbox: str, name: str, max_bytes: int | Non
     ``max_bytes`` limits a delivery by cutting between files, so use it with a stream that needs arrival order
     only if the files land in that order and each holds whole polls.
     """
+    prepare(spark)
     limits = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
     return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limits).parquet(inbox)

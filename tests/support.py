@@ -24,6 +24,7 @@ TINY_TASKS = {
     session.SITES_PER_TASK.setting: 30,
     session.POINTS_PER_TASK.setting: 25,
     session.LINKS_PER_TASK.setting: 30,
+    session.KEYS_PER_BUCKET.setting: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -29,4 +29,5 @@ def test_size_estimates_stay_bounded_in_a_loop(spark):
     rows = spark.range(3)
     for _ in range(9):
         rows = session.materialize(rows.join(rows.toDF("id"), "id"))
-    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() <= 160 and rows.count() == 3
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert estimate.bit_length() <= 160 and rows.count() == 3

@@ -1,5 +1,6 @@
 """The skew-proof building blocks give what their plain forms give, and do spread a hot key."""
 
+import math
 import random
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from dockside.operators import timeline
 from dockside.operators.components import label_components
 from dockside.operators.skew import hot_keys, lookup
-from dockside.operators.throttle import throttle
+from dockside.operators.throttle import serve_from_cache, throttle
 from dockside.operators.timeline import Timeline, as_of_join
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, frame, plans_run_by, settings, tuples
 
 EVENT = "key string, time double, id bigint, value bigint"
 
@@ -39,6 +40,20 @@ def test_only_keys_above_a_fair_share_are_hot(spark, tiny_tasks):
     assert tuples(rows.where(hot_keys(rows, ["key"]).matches).select("key").distinct()) == [("hot",)]
 
 
+def test_a_key_with_five_million_compressible_rows_is_hot_by_default(spark, out):
+    spark.range(5_001_000).select(F.greatest("id", F.lit(5_000_000)).alias("key")).write.parquet(out)
+    rows = spark.read.parquet(out)
+    assert tuples(rows.where(hot_keys(rows, ["key"]).matches).distinct()) == [(5_000_000,)]
+
+
+@pytest.mark.parametrize(("width", "broadcast"), [(10, True), (20_000, False)])
+def test_a_broadcast_follows_the_measured_size_and_not_the_estimate(spark, width, broadcast):
+    table = spark.range(1_000).select("id", F.lpad(F.col("id").cast("string"), width, "x").alias("text"))
+    with plans_run_by(spark) as plans:
+        assert lookup(spark.range(5), table, ["id"]).agg(F.sum(F.length("text"))).first()[0] == 5 * width
+    assert any("BroadcastHashJoin" in plan for plan in plans) == broadcast
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("distinct", [False, True])
 def test_salted_lookup_equals_a_join(spark, tiny_tasks, how, distinct):
@@ -115,6 +130,19 @@ def test_throttle_equals_a_sequential_pass(spark, any_limits, lifetime):
         assert_same_rows(throttle(frame(spark, EVENT, rows + rows[:99]), ["key"], ["time", "id"], lifetime), kept)
 
 
+@pytest.mark.parametrize("lifetime", [7, 300])
+def test_serving_from_a_cache_equals_a_sequential_pass(spark, any_limits, lifetime):
+    rows, cache, expected = events(8, 2000), {}, []
+    for key, time, number, value in sorted(rows, key=lambda row: row[1:3]):
+        if key not in cache or time - cache[key][0] >= lifetime:
+            cache[key] = (-math.inf, None, None) if value is None else (time, number, value)
+        expected.append((number, *cache[key][1:]))
+    table = frame(spark, EVENT, rows + rows[:99])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 16}):
+        served = serve_from_cache(table, hot_keys(table, ["key"]), ["time", "id"], "value", lifetime)
+        assert_same_rows(served.select("id", "cached.id", "cached.value"), expected)
+
+
 def test_components_of_a_chain_a_star_and_loners(spark, any_limits):
     scattered = random.Random(7).sample(range(150), 150)
     links = [*zip(scattered, scattered[1:]), *((200, leaf) for leaf in range(201, 260)), (300, 300), (301, 302)]

@@ -6,7 +6,7 @@ import pytest
 
 from dockside.operators import station_merge
 from dockside.operators.station_merge import merge_stations
-from tests.support import assert_same_rows, frame, polled, station, tuples
+from tests.support import assert_same_rows, frame, polled, settings, station, tuples
 
 
 def one_by_one(stored, polls):
@@ -48,7 +48,8 @@ def test_many_small_disputes(spark, any_limits):
         polled(number, *(sighting(area) for area in range(300) for _ in range(chance.choice([0, 1, 1, 1, 6]))))
         for number in range(12)
     ]
-    assert_same_rows(merged(spark, stored, polls), one_by_one(stored, polls))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        assert_same_rows(merged(spark, stored, polls), one_by_one(stored, polls))
 
 
 def test_a_hot_id_and_a_hot_location_are_not_replayed_record_by_record(spark, tiny_tasks, monkeypatch):
