@@ -1,5 +1,7 @@
 """Numbers that arrive as text, and the weather request built from a typed point."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ WEATHER_ENDPOINT = "https://weather.example/current"
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _DECIMAL = rf"\A{_PADDING}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){_PADDING}\z"
-_NOT_FINITE = rf"\A{_PADDING}[+-]?(?i:nan|inf|infinity){_PADDING}\z"
+_NOT_FINITE = rf"\A{_PADDING}(?i:[+-]?(nan)|([+-]?inf)(?:inity)?){_PADDING}\z"
 
 
 def decimal_number(text: Column) -> Column:
@@ -18,9 +20,15 @@ def decimal_number(text: Column) -> Column:
     return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
 
 
-def typed_point() -> Column:
+def any_number(text: Column) -> Column:
+    """The number of any text that :func:`is_numeric` accepts, NaN and the infinities included; else null."""
+    not_finite = F.concat(*(F.regexp_extract(text, _NOT_FINITE, group) for group in (1, 2)))
+    return F.coalesce(decimal_number(text), not_finite.try_cast("double"))
+
+
+def typed_point(number: Callable[[Column], Column] = decimal_number) -> Column:
     """The numbers in ``req_lat`` and ``req_lon`` as a struct of ``lat`` and ``lon``."""
-    return F.struct(decimal_number(F.col("req_lat")).alias("lat"), decimal_number(F.col("req_lon")).alias("lon"))
+    return F.struct(number(F.col("req_lat")).alias("lat"), number(F.col("req_lon")).alias("lon"))
 
 
 def is_numeric(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions import rules
-from dockside.functions.text import typed_point
+from dockside.functions.text import any_number, typed_point
 from dockside.operators.skew import lookup
 from dockside.session import materialize
 
@@ -57,11 +57,11 @@ def split_batches(rows: DataFrame, checks: rules.Rules) -> Split:
 def check_points(calls: DataFrame, in_range: bool = True) -> DataFrame:
     """Each call's typed point as ``lat`` and ``lon``, or its first ``error``.
 
-    Without ``in_range`` only the format is checked, and ``nan`` or ``inf`` give no error and no number.
+    Without ``in_range`` only the format is checked, so ``nan`` and ``inf`` give NaN and infinity.
     """
     error = rules.first_error(rules.point_rules() if in_range else rules.point_format_rules())
     checked = calls.select("call_id", "req_lat", "req_lon").distinct().withColumn("error", error)
-    located = checked.withColumn("point", F.when(F.col("error").isNull(), typed_point()))
+    located = checked.withColumn("point", F.when(F.col("error").isNull(), typed_point(any_number)))
     return located.select("call_id", "point.*", "error")
 
 

@@ -120,8 +120,7 @@ def daily_totals(status_log: DataFrame, stations: DataFrame) -> DataFrame:
     readings = rated_status(status_log, stations, clock.utc_day("fetched_at").alias("day"))
     return readings.groupBy("station_id", "day").agg(
         F.count("*").alias("readings"),
-        F.sum(measures.docks_in_use().cast("double")).alias("docks_in_use"),
-        F.sum(F.col("capacity").cast("double")).alias("docks"),
+        F.sum("rate").alias("sum_of_rates"),
         F.min("rate").alias("min_utilization"),
         F.max("rate").alias("max_utilization"),
     )
@@ -133,7 +132,7 @@ def add_daily_totals(stored: DataFrame, loaded: DataFrame) -> DataFrame:
         stored.unionByName(loaded)
         .groupBy("station_id", "day")
         .agg(
-            *(F.sum(name).alias(name) for name in ("readings", "docks_in_use", "docks")),
+            *(F.sum(name).alias(name) for name in ("readings", "sum_of_rates")),
             F.min("min_utilization").alias("min_utilization"),
             F.max("max_utilization").alias("max_utilization"),
         )
@@ -141,10 +140,6 @@ def add_daily_totals(stored: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def daily_utilization(totals: DataFrame) -> DataFrame:
-    """The mean, least and greatest rate per station and day.
-
-    The mean is a ratio of whole numbers, so it does not depend on how the loads were cut. Should a station be
-    resized between two loads of one day, its readings weigh by the capacity they had.
-    """
-    mean = (F.col("docks_in_use") / F.col("docks")).alias("avg_utilization")
+    """The plain mean, least and greatest rate per station and day, also if a station was resized between loads."""
+    mean = (F.col("sum_of_rates") / F.col("readings")).alias("avg_utilization")
     return totals.select("station_id", "day", "readings", mean, "min_utilization", "max_utilization")
