@@ -1,7 +1,7 @@
 """Types of station, such as homes or offices, learnt by k-means from the shape of their local day."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions.clock import hour_of_day
@@ -11,6 +11,7 @@ from dockside.session import materialize
 
 _HOURS = range(24)
 _ATTEMPTS = 10
+_WORTH_MOVING = 0.005
 
 
 def day_profiles(status_log: DataFrame, stations: DataFrame, systems: DataFrame) -> DataFrame:
@@ -30,27 +31,41 @@ def day_profiles(status_log: DataFrame, stations: DataFrame, systems: DataFrame)
     return days.select("station_id", "readings", profile.alias("profile"))
 
 
-def fit(profiles: DataFrame, types: int = 4) -> tuple[DataFrame, DataFrame]:
+def fit(profiles: DataFrame, types: int = 4, iterations: int = 500) -> tuple[DataFrame, DataFrame]:
     """The stations with their ``usage_type`` and ``distance`` from its centre, and the centres.
 
-    There are fewer types only if fewer profiles differ. A run that ends with an empty type is started afresh.
+    There are fewer types only if fewer profiles differ. If k-means has not settled after ``iterations``, stations go
+    on moving until none is much nearer to another centre. A run that ends with an empty type is started afresh.
     """
     profiles = materialize(profiles)
     types = profiles.select("profile").distinct().limit(types).count()
     for attempt in range(_ATTEMPTS):
-        typed = _cluster(profiles, types, attempt)
-        centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-        centres = materialize(typed.groupBy("usage_type").agg(F.count("*").alias("stations"), centre.alias("centre")))
-        if centres.count() == types:
-            squares = F.zip_with("profile", "centre", lambda own, typical: (own - typical) * (own - typical))
-            distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-            # There is one centre per type.
-            placed = typed.join(F.broadcast(centres), "usage_type")
-            return placed.select("station_id", "readings", "usage_type", distance.alias("distance")), centres
+        typed = _cluster(profiles, types, attempt, iterations)
+        while (centres := _centres(typed)).count() == types:
+            distances = _distances(centres)
+            own, least = F.get(distances, F.col("usage_type")), F.array_min(distances)
+            if typed.where(own - least > _WORTH_MOVING).isEmpty():
+                return typed.select("station_id", "readings", "usage_type", own.alias("distance")), centres
+            typed = materialize(typed.withColumn("usage_type", (F.array_position(distances, least) - 1).cast("int")))
     raise RuntimeError(f"k-means left a type empty in each of {_ATTEMPTS} attempts")
 
 
-def _cluster(profiles: DataFrame, types: int, attempt: int) -> DataFrame:
+def _centres(typed: DataFrame) -> DataFrame:
+    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+    return materialize(typed.groupBy("usage_type").agg(F.count("*").alias("stations"), centre.alias("centre")))
+
+
+def _distances(centres: DataFrame) -> Column:
+    """A profile's distance from each centre, of which there is one per type, in the order of the types."""
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, typical: (own - typical) * (own - typical))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    return F.array(*(distance(F.lit(row.centre)) for row in sorted(centres.collect()))).cast("array<double>")
+
+
+def _cluster(profiles: DataFrame, types: int, attempt: int, iterations: int) -> DataFrame:
     if types < 2:
         return profiles.withColumn("usage_type", F.lit(0))
     learner = KMeans(
@@ -59,7 +74,7 @@ def _cluster(profiles: DataFrame, types: int, attempt: int) -> DataFrame:
         k=types,
         seed=attempt,
         initSteps=2 + attempt,
-        maxIter=500,
+        maxIter=iterations,
         tol=1e-5,
     )
     return learner.fit(profiles).transform(profiles)

@@ -4,6 +4,7 @@ Going through all pairs by distance gives the same plan as settling, in any orde
 nearest remaining partner. That needs only nearest-neighbour searches, so the pairs are never listed.
 """
 
+import itertools
 import math
 from functools import reduce
 
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions.geo import EARTH_RADIUS_KM
-from dockside.operators.skew import lookup
+from dockside.operators.skew import lookup, measure
 from dockside.operators.spatial.islands import find_islands
 from dockside.operators.spatial.kdtree import great_circle_km
 from dockside.operators.spatial.nearest import nearest_join
+from dockside.operators.timeline import Timeline, position
 from dockside.session import SITES_PER_TASK, materialize
 
 _SITE = ("row_id", "area", "lat", "lon", "balance")
@@ -33,43 +35,61 @@ def match_nearest_first(sites: DataFrame, within_km: float) -> DataFrame:
     a need. Pairs at most ``within_km`` apart are served by distance, then by the giver's and the taker's
     ``row_id``, and each moves as much as both have left.
 
-    An area that fits one task is finished there. A larger one is split into islands that cannot trade with
-    each other, and islands that are still too large are worn down by joins until they fit.
+    An area that fits one task is finished there. A larger one is split into islands that cannot trade with each other,
+    and an island that is still too large is worn down in passes until it fits. Where givers and takers are mixed, a
+    pass settles a share of all sites. Where they lie apart, it settles about a task's worth along the front.
     """
     sites = materialize(sites.where(F.col("balance") != 0).select(*_SITE))
     plans = []
-    split_next = True
-    while True:
-        sizes = sites.groupBy("area").count()
-        large = sizes.where(F.col("count") > SITES_PER_TASK.of(sites)).select("area")
-        if large.isEmpty():
+    for passes in itertools.count():
+        large = measure(sites.groupBy("area").count().where(F.col("count") > SITES_PER_TASK.of(sites)).select("area"))
+        if not large.count:
             return reduce(DataFrame.unionByName, plans, _finish_areas(sites, within_km))
         plans.append(_finish_areas(lookup(sites, large, ["area"], "left_anti"), within_km))
         sites = lookup(sites, large, ["area"], "left_semi")
-        if split_next:
-            sites = find_islands(sites, "row_id", within_km, "area").withColumn("area", F.col("island"))
+        if passes:
+            moves, sites = _wear_down(sites, within_km)
+            plans.append(moves)
         else:
-            moves, sites = _settle_mutual_pairs(sites, within_km)
-            plans = [materialize(reduce(DataFrame.unionByName, plans, moves))]
-        sites, split_next = materialize(sites.select(*_SITE)), not split_next
-
-
-def _settle_mutual_pairs(sites: DataFrame, within_km: float) -> tuple[DataFrame, DataFrame]:
-    """The moves of all mutually nearest pairs, and the sites that may still trade afterwards."""
-    givers, takers = sites.where(F.col("balance") > 0), sites.where(F.col("balance") < 0)
-    offers, requests = (
-        nearest_join(own, others, ["row_id"], within_km=within_km, group="area")
-        for own, others in ((givers, takers), (takers, givers))
-    )
-    choices = materialize(offers.unionByName(requests).withColumn("partner", F.col("site.row_id")))
-    returned = choices.select("partner", "row_id", F.lit(True)).toDF("row_id", "partner", "mutual")
-    amount = F.when(F.col("mutual"), F.least(F.abs("balance"), F.abs("site.balance"))).otherwise(0)
-    settled = choices.join(returned, ["row_id", "partner"], "left").withColumn("amount", amount)
-    moves = settled.where(F.col("mutual") & (F.col("balance") > 0)).select(
-        F.col("row_id").alias("giver"), F.col("partner").alias("taker"), "amount", "distance_km"
-    )
-    left = F.col("balance") + F.when(F.col("balance") > 0, -F.col("amount")).otherwise(F.col("amount"))
-    return moves, settled.withColumn("balance", left).where(F.col("balance") != 0)
+            sites = find_islands(sites, "row_id", within_km, "area").withColumn("area", F.col("island"))
+        sites = materialize(sites.select(*_SITE))
+
+
+def _wear_down(sites: DataFrame, within_km: float) -> tuple[DataFrame, DataFrame]:
+    """One pass: its moves, and the sites that may still trade afterwards.
+
+    All mutually nearest pairs are settled. Then one task per area takes the sites that are closest to a partner, and
+    serves every pair among them that is closer together than either is to any partner outside.
+    """
+    choices = materialize(_nearest_partners(sites, sites, within_km).withColumn("partner", F.col("site.row_id")))
+    returned = choices.select("partner", "row_id", F.lit(True)).toDF("row_id", "partner", "mutual").hint("merge")
+    amount = F.when(F.col("mutual"), F.least(F.abs("balance"), F.abs("site.balance")))
+    paired = materialize(choices.join(returned, ["row_id", "partner"], "left").withColumn("amount", amount))
+    mutual = paired.where("mutual AND balance > 0").select("row_id", "partner", "amount", "distance_km")
+
+    remaining = _after_moving(paired).select(*_SITE, "distance_km")
+    ranked = Timeline.of(remaining, ["area"], ["distance_km", "row_id"]).add(rank=position()).rows
+    ranked = materialize(ranked.select(*_SITE, (F.col("rank") <= SITES_PER_TASK.of(sites)).alias("in_front")))
+    front = ranked.where("in_front")
+    outside = _nearest_partners(front, ranked.where("NOT in_front"), within_km)
+    guards = outside.select("row_id", F.col("distance_km").alias("outside_km")).hint("merge")
+    served = materialize(_finish_areas(front.join(guards, "row_id", "left"), within_km))
+    traded = served.select(F.explode(F.array("giver", "taker")).alias("row_id"), "amount")
+    traded = traded.groupBy("row_id").agg(F.sum("amount").alias("amount")).hint("merge")
+    return served.union(mutual), _after_moving(ranked.join(traded, "row_id", "left"))
+
+
+def _nearest_partners(sites: DataFrame, partners: DataFrame, within_km: float) -> DataFrame:
+    """Each site that has one, with the nearest of ``partners`` in its area whose balance has the other sign."""
+    seeking = sites.select(*_SITE, F.xxhash64("area", F.col("balance") > 0).alias("market"))
+    offering = partners.select(*_SITE, F.xxhash64("area", F.col("balance") < 0).alias("market"))
+    return nearest_join(seeking, offering, ["row_id"], within_km=within_km, group="market")
+
+
+def _after_moving(sites: DataFrame) -> DataFrame:
+    amount = F.coalesce("amount", F.lit(0))
+    left = F.col("balance") + F.when(F.col("balance") > 0, -amount).otherwise(amount)
+    return sites.withColumn("balance", left).where(F.col("balance") != 0)
 
 
 def _finish_areas(sites: DataFrame, within_km: float) -> DataFrame:
@@ -77,13 +97,19 @@ def _finish_areas(sites: DataFrame, within_km: float) -> DataFrame:
 
 
 def _finish_area(area: pa.Table, within_km: float) -> pa.Table:
-    """Walk from a site to its nearest partner, and on from there, until two point at each other; settle them."""
+    """Walk from a site to its nearest partner, and on from there, until two point at each other; settle them.
+
+    If a site's nearest partner may be one ``outside_km`` away that the task lacks, it and the walk to it have to wait.
+    """
     area = area.sort_by("lat")
     row_id, lat, lon = (area[name].to_numpy() for name in ("row_id", "lat", "lon"))
     balance = area["balance"].to_numpy().copy()
     band = math.degrees(within_km / EARTH_RADIUS_KM) * 1.001
     south, north = np.searchsorted(lat, lat - band), np.searchsorted(lat, lat + band, side="right")
-    moves = []
+    outside_km = np.full(len(area), math.inf)
+    if "outside_km" in area.column_names:
+        outside_km = area["outside_km"].fill_null(math.inf).to_numpy() * (1 - 1e-9)
+    waiting, moves = np.zeros(len(area), bool), []
     for start in range(len(balance)):
         walk = [start]
         while walk:
@@ -93,7 +119,11 @@ def _finish_area(area: pa.Table, within_km: float) -> pa.Table:
                 continue
             others = south[site] + np.flatnonzero(balance[south[site] : north[site]] * np.sign(balance[site]) < 0)
             km = great_circle_km(lat[site], lon[site], lat[others], lon[others])
-            if (shortest := km.min(initial=math.inf)) > within_km:
+            shortest = km.min(initial=math.inf)
+            if waiting[site] or outside_km[site] <= min(shortest, within_km):
+                waiting[walk] = True
+                break
+            if shortest > within_km:
                 balance[site] = 0
                 continue
             tied = others[km == shortest]

@@ -8,39 +8,38 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockside.functions.geo import haversine_km, mean_place, z_order
 from dockside.operators import timeline
-from dockside.operators.skew import lookup
+from dockside.operators.skew import lookup, measure
 from dockside.operators.spatial.kdtree import KdTree, great_circle_km
 from dockside.operators.spatial.nearest import nearest_join
 from dockside.operators.spatial.tiles import as_matrix, position
-from dockside.session import SITES_PER_TASK, materialize
+from dockside.session import materialize
 
 # A station changes zone only for a centre that is nearer by more than this.
 _WORTH_MOVING_KM = 0.0005
 _MEMBER = ("row_id", "system_id", "lat", "lon")
 
 
-def weather_zones(stations: DataFrame, stations_per_zone: int = 10) -> DataFrame:
+def weather_zones(stations: DataFrame, stations_per_zone: int = 10, zones_per_block: int = 2_000) -> DataFrame:
     """Give every station a zone, the zone's centre and its distance from it.
 
     A system of n stations gets exactly ``ceil(n / stations_per_zone)`` zones, named after their lowest
     ``row_id``, and no station is more than a metre nearer to another centre of its system than to its own.
-    A system too large for one task is zoned in blocks, whose borders are then settled across the cluster.
+
+    Every system is cut along a space-filling curve into blocks of ``zones_per_block`` zones, each block is zoned by
+    one task, and where there are borders between blocks they are then settled across the cluster. The zones depend
+    on the stations and on these two arguments alone, not on any setting.
     """
-    stations = stations.select(*_MEMBER)
-    block_size = stations_per_zone * math.ceil(SITES_PER_TASK.of(stations) / stations_per_zone)
-    large = stations.groupBy("system_id").count().where(F.col("count") > block_size).select("system_id")
-    if large.isEmpty():
-        members = _zone_blocks(stations.withColumn("block", F.lit(0)), stations_per_zone)
-    else:
-        whole = lookup(stations, large, ["system_id"], "left_anti").withColumn("block", F.lit(0))
-        blocks = _cut_into_blocks(lookup(stations, large, ["system_id"], "left_semi"), block_size)
-        members = _zone_blocks(whole, stations_per_zone)
-        members = members.unionByName(_settle_borders(_zone_blocks(blocks, stations_per_zone)))
+    members = _zone_blocks(_cut_into_blocks(stations, stations_per_zone * zones_per_block), stations_per_zone)
+    divided = measure(members.where(F.col("block") > 0).select("system_id").distinct())
+    members = members.drop("block")
+    if divided.count:
+        whole, bordered = (lookup(members, divided, ["system_id"], how) for how in ("left_anti", "left_semi"))
+        members = whole.unionByName(_settle_borders(bordered))
     return _with_centres(members).select(
         "row_id", "system_id", "zone_id", "centre_lat", "centre_lon", F.col("own_km").alias("distance_km")
     )
@@ -62,10 +61,10 @@ def _zone_blocks(stations: DataFrame, stations_per_zone: int) -> DataFrame:
         vectors = as_matrix(block["_position"])
         zone = _even_split(vectors, math.ceil(len(vectors) / stations_per_zone))
         zone = _settle(vectors, block["lat"].to_numpy(), block["lon"].to_numpy(), zone)
-        return block.select(_MEMBER).append_column("zone", block["row_id"].take(zone))
+        return block.select([*_MEMBER, "block"]).append_column("zone", block["row_id"].take(zone))
 
     blocks = stations.select("*", position("lat", "lon")).groupBy("system_id", "block")
-    schema = "row_id bigint, system_id bigint, lat double, lon double, zone bigint"
+    schema = "row_id bigint, system_id bigint, lat double, lon double, block bigint, zone bigint"
     return materialize(blocks.applyInArrow(zone_block, schema))
 
 
@@ -98,35 +97,36 @@ def _settle(vectors: np.ndarray, lat: np.ndarray, lon: np.ndarray, zone: np.ndar
 
 
 def _settle_borders(members: DataFrame) -> DataFrame:
-    """The passes of :func:`_settle` as joins, over systems of any size."""
+    """The passes of :func:`_settle` as joins, over systems of any size.
+
+    A station that was content stays so until its own centre moves or another comes nearer. So after the first pass only
+    the stations of changed zones look at all centres; the others look at the centres that have moved.
+    """
+    zone = Window.partitionBy("zone")
+    members = members.withColumn("restless", F.lit(True))
     while True:
-        centres = _centres(members).select("zone", "system_id", "centre_lat", "centre_lon")
-        offers = nearest_join(
-            materialize(_with_centres(members)),
-            centres.toDF("zone", "system_id", "lat", "lon"),
-            tie_break=["zone"],
-            group="system_id",
-        )
-        gain = (F.col("own_km") - F.col("distance_km")).alias("gain")
-        offers = materialize(offers.select(*_MEMBER, "zone", F.col("site.zone").alias("best"), gain))
+        placed = materialize(_with_centres(members).withColumn("changed", F.max("restless").over(zone)))
+        scopes = F.when(F.col("changed"), F.lit([True, False])).otherwise(F.lit([True]))
+        centres = placed.where("row_id = zone_id").withColumn("changed", F.explode(scopes))
+        scope = F.xxhash64("system_id", "changed").alias("scope")
+        sites = centres.select("zone", scope, F.col("centre_lat").alias("lat"), F.col("centre_lon").alias("lon"))
+        offers = nearest_join(placed.select("row_id", "lat", "lon", scope), sites, ["zone"], group="scope")
+        offers = offers.select("row_id", F.col("site.zone").alias("best"), "distance_km").hint("merge")
+        gain = F.greatest(F.col("own_km") - F.col("distance_km"), F.lit(0.0))
         # Gains are compared in millimetres, so that the order of summation cannot decide who stays.
-        least_gain = F.struct(F.rint(F.col("gain") * 1e6), "row_id")
-        anchors = offers.groupBy("zone").agg(F.min_by("row_id", least_gain).alias("anchor"))
-        moving = (F.col("gain") > _WORTH_MOVING_KM) & (F.col("row_id") != F.col("anchor"))
-        decided = materialize(lookup(offers, anchors, ["zone"]).withColumn("moving", moving))
-        if decided.where("moving").isEmpty():
-            return members
-        new_zone = F.when(F.col("moving"), F.col("best")).otherwise(F.col("zone"))
-        members = decided.select(*_MEMBER, new_zone.alias("zone"))
+        stays = F.min_by("row_id", F.struct(F.rint(gain * 1e6), "row_id")).over(zone) == F.col("row_id")
+        decided = placed.join(offers, "row_id", "left").withColumn("moving", (gain > _WORTH_MOVING_KM) & ~stays)
+        decided = decided.withColumn("restless", F.max("moving").over(zone))
+        new_zone = F.when(F.col("moving"), F.col("best")).otherwise(F.col("zone")).alias("zone")
+        members = materialize(decided.select(*_MEMBER, new_zone, "restless"))
+        if members.where("restless").isEmpty():
+            return members.drop("restless")
 
 
-def _centres(members: DataFrame) -> DataFrame:
+def _with_centres(members: DataFrame) -> DataFrame:
     lat, lon = mean_place(F.col("lat"), F.col("lon"))
-    return members.groupBy("system_id", "zone").agg(
+    centres = members.groupBy("zone").agg(
         F.min("row_id").alias("zone_id"), lat.alias("centre_lat"), lon.alias("centre_lon")
     )
-
-
-def _with_centres(members: DataFrame) -> DataFrame:
     own_km = haversine_km(F.col("lat"), F.col("lon"), F.col("centre_lat"), F.col("centre_lon"))
-    return lookup(members, _centres(members), ["system_id", "zone"]).withColumn("own_km", own_km)
+    return members.join(centres.hint("merge"), "zone").withColumn("own_km", own_km)

@@ -149,3 +149,20 @@ def test_there_are_as_many_types_as_different_profiles_up_to_four(spark, kinds):
     )
     typed, _ = usage_types.fit(profiles)
     assert_same_rows(typed.select("usage_type", "distance").distinct(), [(kind, 0.0) for kind in range(kinds)])
+
+
+def test_types_are_stable_even_if_k_means_is_cut_short(spark):
+    profiles = spark.range(80, numPartitions=1).select(
+        F.col("id").cast("string").alias("station_id"),
+        F.lit(1).alias("readings"),
+        F.array(*(F.rand(seed=hour % 3 * 1000) for hour in range(24))).alias("profile"),
+    )
+    vectors = np.array([row.profile for row in profiles.orderBy("station_id").collect()])
+
+    def worst_regret(typed):
+        types = np.array([row.usage_type for row in typed.orderBy("station_id").collect()])
+        distances = np.linalg.norm(vectors[:, None] - [vectors[types == k].mean(axis=0) for k in range(4)], axis=2)
+        return (distances[np.arange(len(types)), types] - distances.min(axis=1)).max()
+
+    assert worst_regret(usage_types._cluster(profiles, 4, attempt=0, iterations=1)) > 0.01
+    assert worst_regret(usage_types.fit(profiles, iterations=1)[0]) <= 0.01

@@ -7,10 +7,12 @@ from collections import defaultdict
 import pytest
 
 from dockside.operators import proximity
+from dockside.operators.spatial import matching
 from dockside.operators.spatial.nearest import nearest_join
 from dockside.operators.spatial.zones import weather_zones
 from dockside.plans import geography
-from tests.support import assert_same_rows, distance_km, distinct_records, frame, station, status
+from dockside.session import SITES_PER_TASK
+from tests.support import TINY_TASKS, assert_same_rows, distance_km, distinct_records, frame, settings, station, status
 
 TOWNS = [(48.2, 16.4, 0.02), (48.2, 16.4, 0.001), (-16.8, 180.0, 0.01), (89.99, 0.0, 0.01), (-30.0, -70.0, 20.0)]
 
@@ -107,6 +109,18 @@ def test_rebalancing(spark, any_limits):
     assert_same_rows(proximity.rebalancing_moves(*tables), greedy_moves(stations, statuses))
 
 
+def test_givers_and_takers_that_lie_apart_are_settled_a_task_at_a_time(spark, monkeypatch):
+    chance = random.Random(6)
+    stations = stations_at([(48 + (step + chance.random()) / 9e3, 16 + chance.random() / 9e3) for step in range(120)])
+    statuses = [status(f"s{step}", chance.choice([7, 8] if step < 60 else [2, 3])) for step in range(120)]
+    passes, wear_down = [], matching._wear_down
+    monkeypatch.setattr(matching, "_wear_down", lambda *given: passes.append(1) or wear_down(*given))
+    tables = frame(spark, "stations_info", stations), frame(spark, "stations_status", statuses)
+    with settings(spark, {SITES_PER_TASK.setting: 12}):
+        assert_same_rows(proximity.rebalancing_moves(*tables), greedy_moves(stations, statuses))
+    assert len(passes) <= 10
+
+
 def test_rebalancing_of_the_sample(spark, larger_sample_dir):
     tables = (distinct_records(larger_sample_dir, name) for name in ("stations_info", "stations_status"))
     assert_same_rows(geography.rebalancing_moves(spark, larger_sample_dir), greedy_moves(*tables))
@@ -132,11 +146,14 @@ def assert_stable_zones(zoned, stations):
             assert row.distance_km <= min(distance_km(spot[row.row_id], centre) for centre in centres.values()) + 0.001
 
 
-def test_zones_are_stable_and_ignore_row_order(spark, any_limits):
+@pytest.mark.parametrize("zones_per_block", [3, 2_000])
+def test_zones_are_stable_and_ignore_row_order_and_limits(spark, zones_per_block):
     stations = stations_at(places(6, 55) + [(1.0, 1.0)] * 26, systems=2)
-    zoned = weather_zones(frame(spark, "stations_info", stations)).collect()
+    zoned = weather_zones(frame(spark, "stations_info", stations), zones_per_block=zones_per_block).collect()
     assert_stable_zones(zoned, stations)
-    assert_same_rows(weather_zones(frame(spark, "stations_info", stations[::-1])), map(tuple, zoned))
+    with settings(spark, TINY_TASKS):
+        again = weather_zones(frame(spark, "stations_info", stations[::-1]), zones_per_block=zones_per_block)
+        assert_same_rows(again, map(tuple, zoned))
 
 
 def test_zones_of_the_sample(spark, larger_sample_dir):
