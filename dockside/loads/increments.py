@@ -1,6 +1,7 @@
 """Telling new rows from those that a store has already taken in."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ def unseen(rows: DataFrame, store: Store, table: str, keys: Sequence[str], disti
     return lookup(rows, known, keys, "left_anti", distinct).select(*rows.columns)
 
 
+def stored_during(rows: DataFrame, time: str, store: Store, table: str, model: DataFrame) -> DataFrame:
+    """The rows of a table filed by day whose ``time`` lies between the least and greatest of ``rows`` on that day.
+
+    The ranges reach the scan, so the files that earlier loads of the same day wrote are skipped by their statistics.
+    """
+    if table not in store:
+        return model.limit(0)
+    spans = rows.groupBy("day").agg(F.min(time), F.max(time)).collect()
+    days = [store.read(table, [day]).where(F.col(time).between(least, greatest)) for day, least, greatest in spans]
+    return reduce(DataFrame.union, days, store.read(table, []))
+
+
 def append_any(table: str, rows: DataFrame) -> list[Change]:
     """An append of ``rows``, or no change at all if there are none."""
     rows = materialize(rows)

@@ -69,10 +69,10 @@ def correlations(observed: DataFrame) -> DataFrame:
     return observed.agg(*measures.metric_correlations(F.col("utilization_rate")))
 
 
-def attach_correlations(observed: DataFrame) -> DataFrame:
-    """The observations, each with the four overall correlations, which come from a one-row subquery."""
-    overall = correlations(observed).select(F.struct("*")).scalar()
-    return observed.withColumn("overall", overall).select(*observed.columns, "overall.*")
+def attach_correlations(observed: DataFrame, overall: DataFrame | None = None) -> DataFrame:
+    """The observations, each with the four :func:`correlations`. Pass their one row as ``overall`` if it is at hand."""
+    one_row = (correlations(observed) if overall is None else overall).select(F.struct("*")).scalar()
+    return observed.withColumn("overall", one_row).select(*observed.columns, "overall.*")
 
 
 def by_hour(observed: DataFrame, within: Sequence[str] = (), zone: str = "UTC") -> DataFrame:

@@ -51,7 +51,7 @@ def publish_station_status(
 def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every status poll as one JSON array of records, replacing an earlier export."""
     polls = messages.status_arrays(read_table(spark, data_dir, "status_log"))
-    exported = Store(spark, output_dir).save("status_polls_json", polls, file_format="json")
+    exported = Store(spark, output_dir).export("status_polls_json", polls, "json")
     body = F.to_json("body", {"ignoreNullFields": "false"})
     return exported.select("batch_id", F.size("body").cast("long").alias("records"), body.alias("body"))
 

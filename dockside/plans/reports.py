@@ -1,9 +1,12 @@
 """Utilization and weather reports from the three stored tables."""
 
+import operator
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.operators import reports
-from dockside.session import materialize
+from dockside.session import materialize, side_by_side
 from dockside.sources.store import Store, overwrite
 from dockside.sources.tables import read_tables
 
@@ -15,25 +18,29 @@ _STORED = ("stations_info", "stations_status", "weather_data")
 def weather_utilization_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every report and a 20-row preview of each input and report; return the final observations.
 
-    The tables are joined once, and all reports are committed together. The hourly one is also written as CSV.
+    Each join and report is computed once, and all reports are committed together. The hourly one is exported as CSV.
     """
     stations, status, weather = inputs = read_tables(spark, data_dir, *_STORED)
     pairs = materialize(reports.join_status(stations, status))
     observed = materialize(reports.join_weather(pairs, weather).drop("system_id"))
+    overall = materialize(reports.correlations(observed))
     results = {
         "station_utilization": reports.station_utilization(pairs),
         "city_utilization": reports.city_utilization(pairs),
         "utilization_by_temperature": reports.by_temperature(observed),
         "utilization_by_precipitation": reports.by_precipitation(observed),
-        "weather_correlations": reports.correlations(observed),
+        "weather_correlations": overall,
         "hourly_weather_profile": reports.by_hour(observed),
-        "observations": reports.attach_correlations(observed),
+        "observations": reports.attach_correlations(observed, overall),
     }
     store = Store(spark, output_dir)
-    hourly_csv = overwrite(HOURLY_CSV, results["hourly_weather_profile"].orderBy("hour"), file_format="csv")
-    store.commit([*map(overwrite, results, results.values()), hourly_csv])
+    store.commit(map(overwrite, results, results.values()))
     shown = dict(zip(_STORED, inputs)) | {"station_pairs": pairs} | {name: store.read(name) for name in results}
-    store.save("previews", reports.previews(shown))
+    from_reports = (
+        partial(store.export, HOURLY_CSV, shown["hourly_weather_profile"].orderBy("hour"), "csv"),
+        partial(store.save, "previews", reports.previews(shown)),
+    )
+    side_by_side(spark, operator.call, from_reports)
     return store.read("observations")
 
 
@@ -82,7 +89,7 @@ def hourly_weather_profile(
 ) -> DataFrame:
     """Overwrite the CSV report of mean utilization and weather per hour of day."""
     report = reports.by_hour(join_station_weather(spark, data_dir), zone=zone).orderBy("hour")
-    return Store(spark, output_dir).save(HOURLY_CSV, report, file_format="csv")
+    return Store(spark, output_dir).export(HOURLY_CSV, report, "csv")
 
 
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:

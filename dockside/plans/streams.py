@@ -30,6 +30,14 @@ def stream_current_status(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read(tables.CURRENT_STATUS)
 
 
+def stream_topics_to_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Consume both station topics, keeping station and city utilization current as capacities and counts change."""
+    store = backfill(spark, data_dir, ["topic_messages"], output_dir, tables.start_live_reports)
+    city_rate = store.read(tables.CITY_REPORT).select("city_utilization_rate").scalar().alias("city_utilization_rate")
+    complete = store.read(tables.STATION_REPORT).dropna(subset=["listing", "status"])
+    return complete.select("station_id", "name", "capacity", "num_docks_available", "utilization_rate", city_rate)
+
+
 def stream_publish_station_information(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -23,11 +23,6 @@ class Folder:
         """The sorted entries of a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last entry, in sorted order, that matches a glob pattern."""
-        matches = self._files.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._at(name))

@@ -1,16 +1,18 @@
-"""Tables of Parquet, CSV or JSON files that change together or not at all.
+"""Parquet tables that change together or not at all, and exports for other tools.
 
 Overwriting a folder in place empties it first, so a failed merge would lose the table it was reading.
 A store instead writes every change to a new folder and then publishes one small manifest that lists the
 live folders of all its tables::
 
     <store>/_manifests/0000000002.json
-    <store>/<table>/write=<id>/[day=<date>/]part-*.parquet
+    <store>/<table>/write=<id>/[day=<date>/ or bucket=<number>/]part-*.parquet
+    <store>/<export>/part-*.csv
 
 Readers see the last manifest, whatever happened since. Nothing is ever deleted here; :meth:`Store.retired`
 lists what a retention policy may expire. A store has one writer at a time.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Iterable, Mapping
@@ -24,9 +26,10 @@ from pyspark.sql.types import StructType
 from dockside.session import output_folder, side_by_side
 from dockside.sources.folder import Folder
 
+_OLD_EXPORTS = "_old_exports"
+
 # The options under which each format gives back exactly what was written.
 _FORMAT_OPTIONS = {
-    "parquet": {},
     "json": {"ignoreNullFields": False},
     "csv": {
         "header": True,
@@ -40,29 +43,32 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for one table, and which of its stored rows they supersede."""
+    """New rows for one table, the column they are ``filed_by``, and which stored rows they supersede.
+
+    ``superseded`` holds values of that column. ``buckets`` is recorded for a table that is filed by hash.
+    """
 
     table: str
     rows: DataFrame
-    by_day: bool = False
+    filed_by: str | None = None
     supersedes_all: bool = False
-    superseded_days: tuple[date, ...] = ()
-    file_format: str = "parquet"
+    superseded: tuple = ()
+    buckets: int = 1
 
 
 def append(table: str, rows: DataFrame, by_day: bool = False) -> Change:
     """Add rows to a table. With ``by_day`` they are filed in one folder per value of their ``day`` column."""
-    return Change(table, rows, by_day)
+    return Change(table, rows, "day" if by_day else None)
 
 
-def overwrite(table: str, rows: DataFrame, by_day: bool = False, file_format: str = "parquet") -> Change:
+def overwrite(table: str, rows: DataFrame, by_day: bool = False) -> Change:
     """Make ``rows`` the whole table."""
-    return Change(table, rows, by_day, supersedes_all=True, file_format=file_format)
+    return Change(table, rows, "day" if by_day else None, supersedes_all=True)
 
 
 def overwrite_days(table: str, rows: DataFrame, days: Iterable[date]) -> Change:
     """Make ``rows`` the content of the given days, leaving the files of all other days untouched."""
-    return Change(table, rows, by_day=True, superseded_days=tuple(days))
+    return Change(table, rows, "day", superseded=tuple(days))
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -77,10 +83,9 @@ class Store:
         self.spark = spark
         self.path = output_folder(spark, path)
         self._folder = Folder(spark, self.path)
-        self.version, self._manifest = 0, {"tables": {}, "progress": {}}
-        if latest := self._folder.last_name("_manifests/*.json"):
-            self.version = int(latest.removesuffix(".json"))
-            self._manifest = json.loads(self._folder.read_text(f"_manifests/{latest}"))
+        self.version, self._manifest = self._last_version(), {"tables": {}, "progress": {}}
+        if self.version:
+            self._manifest = json.loads(self._folder.read_text(_manifest_name(self.version)))
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
@@ -103,31 +108,47 @@ class Store:
         """The days on which a table that is filed by day has rows."""
         return sorted({date.fromisoformat(folder.rpartition("day=")[2]) for folder in self._live(table)})
 
-    def read(self, table: str, days: Iterable[date] | None = None) -> DataFrame:
-        """A table, or only the given days of a table that is filed by day."""
+    def buckets(self, table: str) -> int:
+        """The number of hash buckets in which a table is filed."""
+        return self._manifest["tables"].get(table, {}).get("buckets", 1)
+
+    def read(self, table: str, parts: Iterable[date | int] | None = None) -> DataFrame:
+        """A table, or only the given ``parts`` of one that is filed by day or by bucket."""
         if table not in self:
             raise LookupError(f"{self.path} has no table {table!r}")
-        entry = self._manifest["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
+        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
         folders = self.folders(table)
-        if days is not None:
-            wanted = _day_suffixes(days)
+        if parts is not None:
+            wanted = _suffixes(parts)
             folders = [folder for folder in folders if folder.endswith(wanted)]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
-        return reader.load(folders, entry["format"], **_FORMAT_OPTIONS[entry["format"]]).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
-    def read_like(self, table: str, model: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+    def read_like(self, table: str, model: DataFrame, parts: Iterable[date | int] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that does not exist yet is empty, with the columns of ``model``."""
-        return self.read(table, days) if table in self else model.limit(0)
+        return self.read(table, parts) if table in self else model.limit(0)
 
-    def save(self, table: str, rows: DataFrame, by_day: bool = False, file_format: str = "parquet") -> DataFrame:
+    def save(self, table: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
         """Overwrite one table and return it as read back."""
-        self.commit([overwrite(table, rows, by_day, file_format)])
+        self.commit([overwrite(table, rows, by_day)])
         return self.read(table)
 
+    def export(self, name: str, rows: DataFrame, file_format: str) -> DataFrame:
+        """Make ``rows`` the only content of the plain CSV or JSON folder ``<store>/<name>``, and read it back.
+
+        The folder is swapped once the new files are complete. The export it replaces is kept among the retired folders.
+        """
+        run, options = uuid.uuid4().hex, _FORMAT_OPTIONS[file_format]
+        draft = f"{_OLD_EXPORTS}/{name}-unfinished-{run}"
+        rows.write.save(f"{self.path}/{draft}", file_format, **options)
+        if self._folder.exists(name):
+            self._folder.move(name, f"{_OLD_EXPORTS}/{name}-replaced-{run}")
+        self._folder.move(draft, name)
+        return self.spark.read.load(f"{self.path}/{name}", file_format, rows.schema, **options)
+
     def commit(self, changes: Iterable[Change], progress: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side and publish them, together with ``progress``, in one step."""
         changes = list(changes)
@@ -138,52 +159,68 @@ class Store:
             tables[change.table] = _apply(tables.get(change.table), change, written)
         manifest = {"tables": tables, "progress": {**self.progress, **(progress or {})}}
         draft = f"_manifests/.{uuid.uuid4().hex}"
-        self._folder.publish_text(f"_manifests/{self.version + 1:010d}.json", json.dumps(manifest), draft)
+        self._folder.publish_text(_manifest_name(self.version + 1), json.dumps(manifest), draft)
         self._manifest, self.version = manifest, self.version + 1
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends have scattered into files of a good size."""
-        by_day = any("/day=" in folder for folder in self._live(table))
-        balanced = self.read(table).hint("rebalance", *(["day"] if by_day else []))
-        self.save(table, balanced, by_day, self._manifest["tables"][table]["format"])
+        filed_by = {folder.split("/")[1].split("=")[0] for folder in self._live(table) if "/" in folder}
+        if "bucket" not in filed_by:
+            self.save(table, self.read(table).hint("rebalance", *filed_by), by_day=bool(filed_by))
 
     def retired(self, table: str) -> list[str]:
         """Folders of a table that hold no live row: superseded and failed writes, and any still running."""
         live = {folder.split("/")[0] for folder in self._live(table)}
         return [f"{self.path}/{table}/{name}" for name in self._folder.names(table) if name not in live]
 
+    def retired_exports(self) -> list[str]:
+        """Folders of replaced and of unfinished exports."""
+        return self.retired(_OLD_EXPORTS) if self._folder.exists(_OLD_EXPORTS) else []
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not self._folder.exists(_manifest_name(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+
     def _live(self, table: str) -> list[str]:
         return self._manifest["tables"][table]["folders"] if table in self else []
 
     def _write(self, change: Change) -> list[str]:
         name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{change.table}/{name}"
-        writer = change.rows.write.format(change.file_format).options(**_FORMAT_OPTIONS[change.file_format])
-        if not change.by_day:
-            writer.save(target)
+        change.rows.write.parquet(f"{self.path}/{change.table}/{name}", partitionBy=change.filed_by)
+        if not change.filed_by:
             return [name]
-        writer.partitionBy("day").save(target)
         entries = self._folder.names(f"{change.table}/{name}")
-        return [f"{name}/{entry}" for entry in entries if entry.startswith("day=")]
+        return [f"{name}/{entry}" for entry in entries if entry.startswith(f"{change.filed_by}=")]
 
 
 def _apply(entry: dict | None, change: Change, written: list[str]) -> dict:
     """A table's manifest entry after a change. Added columns go last and are null in older rows."""
     schema = change.rows.schema.toNullable()
+    if change.buckets > 1:
+        schema = StructType([field for field in schema if field.name != change.filed_by])
     if entry is None or change.supersedes_all:
-        return {"format": change.file_format, "schema": schema.jsonValue(), "folders": written}
-    if entry["format"] != change.file_format:
-        raise TypeError(f"{change.table} is stored as {entry['format']}")
+        return {"schema": schema.jsonValue(), "folders": written, "buckets": change.buckets}
     stored = StructType.fromJson(entry["schema"])
     for field in schema:
         if field.name not in stored.names:
             stored.add(field)
         elif stored[field.name].dataType != field.dataType:
             raise TypeError(f"{change.table}.{field.name} is stored as {stored[field.name].dataType}")
-    superseded = _day_suffixes(change.superseded_days)
+    superseded = _suffixes(change.superseded)
     kept = [folder for folder in entry["folders"] if not folder.endswith(superseded)]
     return entry | {"schema": stored.jsonValue(), "folders": kept + written}
 
 
-def _day_suffixes(days: Iterable[date]) -> tuple[str, ...]:
-    return tuple(f"/day={day.isoformat()}" for day in days)
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:010d}.json"
+
+
+def _suffixes(parts: Iterable[date | int]) -> tuple[str, ...]:
+    return tuple(f"={part}" for part in parts)

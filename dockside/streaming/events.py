@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from dockside.functions import rules
 from dockside.functions.clock import utc_day
 from dockside.functions.measures import station_state
+from dockside.loads.increments import stored_during
+from dockside.loads.state import KeyedState
 from dockside.operators.cleaning import has_fresh_report, valid_status
 from dockside.operators.keyed import first_per_key, union_evolving
+from dockside.operators.skew import HotKeys, measure
 from dockside.operators.throttle import throttle
 from dockside.operators.timeline import Timeline, following, previous
-from dockside.session import materialize
-from dockside.sources.store import Change, Store, append, days_of, overwrite
+from dockside.sources.store import Change, Store, append
 from dockside.sources.tables import ARRIVAL, POINT, STATUS_COLUMNS
 from dockside.streaming.runner import start_loading
 
@@ -31,12 +33,14 @@ def start_throttle(
 
     def load(delivered: DataFrame, store: Store) -> list[Change]:
         # A remembered call has no id and so goes first. A call that is not the latest so far cannot be due.
-        remembered = store.read_like(_LAST_TAKEN, delivered.drop("call_id"))
+        state = KeyedState(store, _LAST_TAKEN, POINT, delivered)
+        remembered = state.read_like(delivered.drop("call_id"))
         in_order = Timeline.of(union_evolving(delivered, remembered), POINT, ["call_id"]).advancing("called_at")
-        taken = materialize(throttle(in_order.rows.select(*delivered.columns), POINT, ["called_at"], lifetime))
+        hot = None if in_order.sliced is not None else HotKeys(POINT)
+        taken = measure(throttle(in_order.rows.select(*delivered.columns), POINT, ["called_at"], lifetime, hot))
         return [
-            append(TAKEN_CALLS, taken.where(F.col("call_id").isNotNull())),
-            overwrite(_LAST_TAKEN, taken.groupBy(*POINT).agg(F.max("called_at").alias("called_at"))),
+            append(TAKEN_CALLS, taken.rows.where(F.col("call_id").isNotNull())),
+            state.replace(taken.rows.groupBy(*POINT).agg(F.max("called_at").alias("called_at")), taken.count),
         ]
 
     named = calls.where(rules.point_format_rules()["missing"]).select("call_id", *POINT, "called_at")
@@ -58,21 +62,21 @@ def start_alerts(status_log: DataFrame, output_dir: str, every: str | None = Non
 def _load_reports(delivered: DataFrame, store: Store) -> list[Change]:
     report = ["station_id", "last_reported"]
     dated = delivered.withColumn("day", utc_day("last_reported"))
-    passed_on = store.read_like(REPORTS, dated, days_of(dated))
+    passed_on = stored_during(dated, "last_reported", store, REPORTS, dated)
     firsts = first_per_key(dated, report, ARRIVAL).join(passed_on.select(*report), report, "left_anti")
     return [append(REPORTS, firsts.select(*dated.columns), by_day=True)]
 
 
 def _load_states(delivered: DataFrame, store: Store) -> list[Change]:
     # A remembered state has no arrival and so goes first.
-    remembered = store.read_like(_STATION_STATES, delivered.drop(*ARRIVAL))
+    state = KeyedState(store, _STATION_STATES, ["station_id"], delivered)
+    remembered = state.read_like(delivered.drop(*ARRIVAL))
     timeline = Timeline.of(union_evolving(delivered, remembered), ["station_id"], ARRIVAL)
     steps = timeline.advancing("fetched_at").add(previous_state=previous("state"), next_state=following("state")).rows
     steps = steps.fillna("ok", ["previous_state"])
     is_alert = F.col("batch_id").isNotNull() & (F.col("state") != F.col("previous_state"))
     is_current = F.col("next_state").isNull()
-    notable = materialize(steps.where(is_alert | is_current))
-    return [
-        append(ALERTS, notable.where(is_alert).select(*ARRIVAL, "station_id", "fetched_at", "previous_state", "state")),
-        overwrite(_STATION_STATES, notable.where(is_current).select(*remembered.columns)),
-    ]
+    notable = measure(steps.where(is_alert | is_current))
+    alerts = notable.rows.where(is_alert).select(*ARRIVAL, "station_id", "fetched_at", "previous_state", "state")
+    current = notable.rows.where(is_current).select(*remembered.columns)
+    return [append(ALERTS, alerts), state.replace(current, notable.count)]

@@ -1,8 +1,8 @@
 """Running a stream into a store exactly once, and replaying stored logs through a stream.
 
 Feeds come back from outages with rows that are days old, and none may be lost, so a watermark cannot bound
-the state of these streams. They keep it in the store instead, filed by day where it grows with time: a delivery
-reads only the days it touches, is combined with ordinary skew-proof operators, and commits its output, its
+the state of these streams. They keep it in the store instead, filed by day or by a hash of its key: a delivery
+reads only the parts it touches, is combined with ordinary skew-proof operators, and commits its output, its
 state and its own number in one step.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockside.loads.increments import in_arrival_order
+from dockside.operators.skew import lookup
 from dockside.session import output_folder, side_by_side
 from dockside.sources.folder import Folder
 from dockside.sources.store import Change, Store
@@ -59,18 +60,24 @@ def backfill(
     """Feed stored logs, unchanged and in arrival order, to a stream that stops after every delivery.
 
     ``begin`` takes one stream per table and ``output_dir``. Afterwards the stream can go on from live files
-    that land in ``<output_dir>/inbox/<table>``.
+    that land in ``<output_dir>/inbox/<table>``. A rerun resumes: it delivers only rows that are not there yet.
     """
     output_dir = output_folder(spark, output_dir)
     folder, run = Folder(spark, output_dir), uuid.uuid4().hex
     parts = {}
     for table in tables:
-        ranges = in_arrival_order(read_table(spark, data_dir, table), LOG_KEYS[table][0], deliveries)
+        log = read_table(spark, data_dir, table)
+        if folder.exists(f"inbox/{table}"):
+            landed = spark.read.schema(log.schema).parquet(f"{output_dir}/inbox/{table}", recursiveFileLookup=True)
+            log = lookup(log, landed.select(*LOG_KEYS[table]).distinct(), LOG_KEYS[table], "left_anti")
+            if log.isEmpty():
+                continue
+        ranges = in_arrival_order(log, LOG_KEYS[table][0], deliveries)
         parts |= {f"{table}/{run}-{number}": part for number, part in enumerate(ranges)}
     side_by_side(spark, lambda name: parts[name].write.parquet(f"{output_dir}/_staged/{name}"), parts)
-    for number in range(deliveries):
-        for table in tables:
-            folder.move(f"_staged/{table}/{run}-{number}", f"inbox/{table}/{run}-{number}")
+    for number in range(deliveries if parts else 1):
+        for name in parts.keys() & {f"{table}/{run}-{number}" for table in tables}:
+            folder.move(f"_staged/{name}", f"inbox/{name}")
         streams = [watch_table(spark, f"{output_dir}/inbox/{table}", table) for table in tables]
         begin(*streams, output_dir=output_dir).awaitTermination()
     return Store(spark, output_dir)

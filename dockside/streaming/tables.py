@@ -1,14 +1,17 @@
 """Streams that keep stored tables or a broker up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockside.functions.measures import docks_in_use, utilization_rate
 from dockside.loads.feeds import load_documents
 from dockside.loads.increments import unseen
-from dockside.operators.documents import STATUS
+from dockside.loads.state import KeyedState
+from dockside.operators.documents import INFORMATION, STATUS, StationFeed
 from dockside.operators.keyed import last_per_key
 from dockside.operators.messages import message_records, station_messages
+from dockside.operators.skew import measure
 from dockside.session import materialize
 from dockside.sources.broker import Broker
 from dockside.sources.store import Change, Store, append, overwrite
@@ -17,6 +20,11 @@ from dockside.streaming.runner import start, start_loading
 
 CURRENT_STATUS = "current_status"
 BAD_MESSAGES = "current_status_quarantine"
+STATION_REPORT = "live_station_utilization"
+CITY_REPORT = "live_city_utilization"
+BAD_STATION_MESSAGES = "live_utilization_quarantine"
+
+_ARRIVAL = ("message_id", "pos")
 
 
 def start_ingest(payloads: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -29,10 +37,20 @@ def start_ingest(payloads: DataFrame, output_dir: str, every: str | None = None)
 
 def start_current_status(messages: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each station's last valid record from the status topic, in whatever order the messages come."""
-    status_topic = messages.where(F.col("topic") == STATUS.name).select("message_id", "value")
+    status_topic = messages.where(F.col("topic") == STATUS.name).select("message_id", "topic", "value")
     return start_loading(status_topic, _load_status_messages, output_dir, CURRENT_STATUS, every)
 
 
+def start_live_reports(messages: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Keep station and city utilization current from both station topics, in whatever order the messages come.
+
+    The station report has each station's last valid ``listing`` and ``status``; one that lacks either has no rate yet
+    and does not count for the city.
+    """
+    both = messages.where(F.col("topic").isin(INFORMATION.name, STATUS.name)).select("message_id", "topic", "value")
+    return start_loading(both, _load_station_topics, output_dir, STATION_REPORT, every)
+
+
 def start_station_publisher(
     station_log: DataFrame, broker: Broker, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -40,17 +58,57 @@ def start_station_publisher(
     return start(broker.stream_writer(station_messages(station_log)), output_dir, "station_publisher", every)
 
 
-def _load_status_messages(messages: DataFrame, store: Store) -> list[Change]:
-    error = F.when(F.col("pos").isNull(), "unreadable").otherwise(STATUS.error(F.col("raw"), F.col))
-    arrival = ["message_id", "pos"]
-    is_bad = F.col("error").isNotNull()
-    evidence = F.when(is_bad, F.col("value")).alias("value")
+def _checked_records(messages: DataFrame, *feeds: StationFeed) -> DataFrame:
+    """Each record, judged alone by the rules of its topic. Only a bad one keeps its message's ``value``."""
+    error = F.when(F.col("pos").isNull(), "unreadable")
+    for feed in feeds:
+        error = error.when(F.col("topic") == feed.name, feed.error(F.col("raw"), F.col))
+    fields = dict.fromkeys(key for feed in feeds for key in feed.readers)
+    evidence = F.when(F.col("error").isNotNull(), F.col("value")).alias("value")
     records = message_records(messages).withColumn("error", error)
-    checked = materialize(records.select(*STATUS_COLUMNS, *arrival, "error", evidence))
-    valid = checked.where(~is_bad).drop("error", "value")
-    current = last_per_key(store.read_like(CURRENT_STATUS, valid).unionByName(valid), ["station_id"], arrival)
-    bad = checked.where(is_bad).select(*arrival, "error", "value")
+    return materialize(records.select("topic", *fields, *_ARRIVAL, "error", evidence))
+
+
+def _quarantine(checked: DataFrame, store: Store, table: str) -> Change:
+    bad = checked.where(F.col("error").isNotNull()).select(*_ARRIVAL, "error", "value")
+    return append(table, unseen(bad, store, table, ["message_id"]).distinct())
+
+
+def _load_status_messages(messages: DataFrame, store: Store) -> list[Change]:
+    checked = _checked_records(messages, STATUS)
+    valid = checked.where(F.col("error").isNull()).select(*STATUS_COLUMNS, *_ARRIVAL)
+    state = KeyedState(store, CURRENT_STATUS, ["station_id"], valid)
+    current = last_per_key(state.read_like(valid).unionByName(valid), ["station_id"], _ARRIVAL)
+    return [state.replace(current), _quarantine(checked, store, BAD_MESSAGES)]
+
+
+def _load_station_topics(messages: DataFrame, store: Store) -> list[Change]:
+    """The city's totals move by what the touched stations add now less what they added before."""
+
+    def half(feed: StationFeed, *fields: str) -> Column:
+        return F.when(F.col("topic") == feed.name, F.struct(*_ARRIVAL, *fields))
+
+    def shares(stations: DataFrame, sign: int) -> DataFrame:
+        reported = _reported(stations).where(F.col("capacity").isNotNull() & F.col("num_docks_available").isNotNull())
+        return reported.select(*((value.cast("decimal(38)") * sign) for value in (docks_in_use(), F.col("capacity"))))
+
+    checked = _checked_records(messages, INFORMATION, STATUS)
+    halves = {"listing": half(INFORMATION, "name", "capacity"), "status": half(STATUS, "num_docks_available")}
+    news = checked.where(F.col("error").isNull()).withColumns(halves).select("station_id", *halves)
+    state = KeyedState(store, STATION_REPORT, ["station_id"], news)
+    before = state.read_like(news).select(*news.columns)
+    after = measure(before.union(news).groupBy("station_id").agg(*(F.max(name).alias(name) for name in halves)))
+    totals = ("total_bikes_used", "total_capacity")
+    steps = shares(after.rows, 1).union(shares(before, -1)).toDF(*totals)
+    city = steps.union(store.read_like(CITY_REPORT, steps).select(*totals)).agg(*(F.sum(t).alias(t) for t in totals))
+    rate = F.try_divide(*(F.col(total).cast("double") for total in totals))
     return [
-        overwrite(CURRENT_STATUS, current),
-        append(BAD_MESSAGES, unseen(bad, store, BAD_MESSAGES, ["message_id"]).distinct()),
+        state.replace(_reported(after.rows), after.count),
+        overwrite(CITY_REPORT, city.withColumn("city_utilization_rate", rate)),
+        _quarantine(checked, store, BAD_STATION_MESSAGES),
     ]
+
+
+def _reported(stations: DataFrame) -> DataFrame:
+    described = stations.select("*", "listing.name", "listing.capacity", "status.num_docks_available")
+    return described.withColumn("utilization_rate", utilization_rate())

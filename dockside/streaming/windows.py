@@ -10,7 +10,7 @@ from dockside.functions import rules
 from dockside.functions.clock import DAY, HOUR, floor_to, utc_day
 from dockside.functions.measures import docks_in_use, utilization_rate
 from dockside.functions.rules import CACHE_SECONDS, METRICS
-from dockside.loads.increments import unseen
+from dockside.loads.increments import stored_during, unseen
 from dockside.operators import cleaning
 from dockside.operators.keyed import union_evolving
 from dockside.operators.quality import split_rows
@@ -125,8 +125,8 @@ def start_status_weather_join(
         directory = cleaning.station_directory(stations, *LOCATION, "capacity").drop("row_id")
         new_weather = materialize(lookup(measured, directory, LOCATION, distinct=True).drop(*LOCATION))
 
-        old_status = store.read_like(kept_status, new_status, days_of(new_weather))
-        all_weather = store.read_like(kept_weather, new_weather, days_of(new_status)).unionByName(new_weather)
+        old_status = stored_during(new_weather, "slot", store, kept_status, new_status)
+        all_weather = stored_during(new_status, "slot", store, kept_weather, new_weather).unionByName(new_weather)
         late_weather = new_weather.where(F.col("day").isin(store.days(kept_status)))
         pairs = _pairs(new_status, all_weather, lifetime).unionByName(_pairs(old_status, late_weather, lifetime))
         return [

@@ -140,8 +140,7 @@ def test_kafka_gets_keyless_utf8_and_the_callers_settings(spark):
 def test_the_export_is_plain_json_and_replaced_by_a_rerun(spark, sample_dir, odd_dir, out):
     publish.export_json_records(spark, sample_dir, out)
     publish.export_json_records(spark, odd_dir, out)
-    [export] = Store(spark, out).folders("status_polls_json")
-    files = Path(export).glob("part-*.json")
+    files = Path(out, "status_polls_json").rglob("part-*.json")
     polls = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     exported = [record for poll in sorted(polls, key=lambda poll: poll["batch_id"]) for record in poll["body"]]
     log = sorted(distinct_records(odd_dir, "status_log"), key=lambda row: (row["batch_id"], row["pos"]))

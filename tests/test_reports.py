@@ -9,7 +9,7 @@ import pytest
 from dockside.functions.measures import COLD, DRY, HEAVY, HOT, LIGHT, MILD, MODERATE, WARM
 from dockside.plans import reports
 from dockside.sources.store import Store
-from tests.support import T0, assert_same_rows, distinct_records, station, status, tuples, write_tables
+from tests.support import T0, assert_same_rows, distinct_records, plans_run_by, station, status, tuples, write_tables
 
 # Id, capacity and free docks; then temperature, rain, wind, clouds and the seconds after midnight.
 TOWN = [
@@ -65,20 +65,23 @@ def test_the_hourly_csv_is_in_hour_order_and_replaced_by_a_rerun(spark, town, ou
         in_utc, [(8, 0.625, 9.75, 1.25, 3, 30, 2), (9, 0.4, 25, 3.8, 5, 45, 2), (17, 0.25, 22.75, 4.35, 4.5, 70, 2)]
     )
     reports.hourly_weather_profile(spark, town, out, zone="Asia/Tokyo")
-    [folder] = Store(spark, out).folders(reports.HOURLY_CSV)
-    parts = sorted(Path(folder).glob("part-*.csv"))
+    assert spark.read.csv(f"{out}/{reports.HOURLY_CSV}", header=True).count() == 3
+    parts = sorted(Path(out, reports.HOURLY_CSV).rglob("part-*.csv"))
     assert [row["hour"] for part in parts for row in csv.DictReader(part.read_text().splitlines())] == ["2", "17", "18"]
 
 
 def test_the_report_job_stores_every_report_and_its_preview(spark, larger_sample_dir, out):
-    reports.weather_utilization_report(spark, larger_sample_dir, out)
-    store, csv_table = Store(spark, out), reports.HOURLY_CSV
+    with plans_run_by(spark) as plans:
+        reports.weather_utilization_report(spark, larger_sample_dir, out)
+    assert [sum(aggregate in plan for plan in plans) for aggregate in ("covar_pop(", "avg(clouds")] == [1, 1]
+    store = Store(spark, out)
     shown = dict(tuples(store.read("previews").groupBy("table_name").count()))
-    written = {table: store.read(table).count() for table in store.tables if table not in ("previews", csv_table)}
+    written = {table: store.read(table).count() for table in store.tables if table != "previews"}
     inputs = dict.fromkeys(["stations_info", "stations_status", "weather_data", "station_pairs"], 20)
     assert len(written) == 7
     assert shown == inputs | {table: min(rows, 20) for table, rows in written.items()}
-    assert_same_rows(store.read(csv_table), store.read("hourly_weather_profile"))
+    hourly = store.read("hourly_weather_profile")
+    assert_same_rows(spark.read.csv(f"{out}/{reports.HOURLY_CSV}", hourly.schema, header=True), hourly)
 
 
 def test_a_preview_holds_the_first_rows_as_json(spark, larger_sample_dir):

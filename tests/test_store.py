@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from dockside.sources.folder import Folder
 from dockside.sources.store import Store, append, overwrite, overwrite_days
 from tests.support import assert_same_rows, frame, tuples
 
@@ -74,8 +75,28 @@ def test_an_unknown_table_is_an_error(spark, out):
 def test_text_formats_survive_awkward_values(spark, out, file_format):
     store, columns = Store(spark, out), "label string, rate double"
     rows = [(' a, "b"\nc ', 0.1 + 0.2), ("Cold (< 10°C)", None)]
-    store.save("report", frame(spark, columns, [("old", 1.0)]), file_format=file_format)
-    assert_same_rows(store.save("report", frame(spark, columns, rows), file_format=file_format), rows)
+    store.export("report", frame(spark, columns, [("old", 1.0)]), file_format)
+    assert_same_rows(store.export("report", frame(spark, columns, rows), file_format), rows)
+
+
+def test_an_export_is_replaced_only_by_a_complete_one_and_is_then_kept(spark, out):
+    store = Store(spark, out)
+    store.export("numbers", spark.range(2), "json")
+    store.export("numbers", spark.range(3), "json")
+    [replaced] = store.retired_exports()
+    with pytest.raises(Exception, match="lost"):
+        store.export("numbers", spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), "json")
+    assert (spark.read.json(f"{out}/numbers").count(), spark.read.json(replaced).count()) == (3, 2)
+
+
+def test_the_last_manifest_is_found_by_a_few_probes(spark, out, monkeypatch):
+    for version in range(70):
+        store = Store(spark, out)
+        assert (store.version, store.progress.get("stream", 0)) == (version, version)
+        store.commit([], {"stream": version + 1})
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    assert Store(spark, out).version == 70 and len(probes) <= 14
 
 
 def test_compacting_keeps_the_rows_in_fewer_folders(spark, out):
