@@ -6,6 +6,8 @@ import os
 import urllib.parse
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from dockside.functions.rules import CACHE_SECONDS
 from dockside.plans.catalog import JOBS
 from dockside.session import build_session
@@ -37,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of the output folder")
     run.add_argument("--cutoff", type=int, help="epoch second before which a model learns")
     run.add_argument("--zone", help="time zone of an hourly report")
+    run.add_argument("--live", action="store_true", help="fetch over the network instead of replaying the log")
+    _add_fetch_options(run, needs_provider=False)
     run.set_defaults(command=_run)
 
     tables = commands.add_parser("tables", help="list the folders that hold the tables of an output folder")
@@ -48,15 +52,33 @@ def _parser() -> argparse.ArgumentParser:
     poll = commands.add_parser("poll", help="poll all systems' live feeds until stopped")
     poll.add_argument("--input", required=True, help="folder that holds bike_systems")
     poll.add_argument("--output", required=True, help="folder for the fetched documents")
-    poll.add_argument("--weather-url", required=True, help="the weather provider's address, without a query")
-    poll.add_argument("--key-parameter", default="key", help=f"query parameter that carries ${KEY_VARIABLE}")
+    _add_fetch_options(poll, needs_provider=True)
     poll.add_argument("--every", type=int, default=CACHE_SECONDS, help="seconds between polls")
-    poll.add_argument("--connections", type=int, default=64, help="requests in flight at a time")
     poll.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of the output folder")
     poll.set_defaults(command=_poll)
     return parser
 
 
+def _add_fetch_options(command: argparse.ArgumentParser, needs_provider: bool) -> None:
+    command.add_argument("--weather-url", required=needs_provider, help="the weather provider's address, without query")
+    command.add_argument("--key-parameter", default="key", help=f"query parameter that carries ${KEY_VARIABLE}")
+    command.add_argument("--connections", type=int, help="requests in flight at a time")
+    command.add_argument("--points", help="where to fetch the weather: a Parquet table, or <output folder>/<table>")
+
+
+def _transport(arguments: argparse.Namespace) -> HttpTransport:
+    if not arguments.weather_url or KEY_VARIABLE not in os.environ:
+        return HttpTransport()
+    provider = urllib.parse.urlsplit(arguments.weather_url).hostname
+    return HttpTransport({provider: {arguments.key_parameter: os.environ[KEY_VARIABLE]}})
+
+
+def _points(spark: SparkSession, path: str) -> DataFrame:
+    folder, _, table = path.rstrip("/").rpartition("/")
+    store = Store(spark, folder or ".")
+    return store.read(table) if table in store else spark.read.parquet(path)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     print("".join(f"{name:<36}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()), end="")
 
@@ -68,12 +90,18 @@ def _run(arguments: argparse.Namespace) -> None:
         "broker": arguments.kafka and KafkaBroker(arguments.kafka),
         "cutoff": arguments.cutoff,
         "zone": arguments.zone,
+        "transport": _transport(arguments) if arguments.live else None,
+        "connections": arguments.connections,
+        "weather_url": arguments.weather_url,
+        "points": arguments.points,
     }
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
 
     spark = build_session(f"dockside {arguments.job}")
+    if arguments.points:
+        options["points"] = _points(spark, arguments.points)
     if "output_dir" in accepted:
         result = job(spark, arguments.input, output_dir=arguments.output, **options)
     else:
@@ -90,17 +118,18 @@ def _tables(arguments: argparse.Namespace) -> None:
     for table in store.tables:
         for folder in store.retired(table) if arguments.retired else store.folders(table):
             print(f"{table}\t{folder}")
+    for folder in store.retired_exports() if arguments.retired else []:
+        print(f"export\t{folder}")
 
 
 def _poll(arguments: argparse.Namespace) -> None:
     spark = build_session("dockside poll")
-    secret = {arguments.key_parameter: os.environ[KEY_VARIABLE]} if KEY_VARIABLE in os.environ else {}
-    transport = HttpTransport({urllib.parse.urlsplit(arguments.weather_url).hostname: secret})
     poller = Poller(
         systems=read_table(spark, arguments.input, "bike_systems"),
-        fetcher=LiveFetcher(transport, arguments.connections),
+        fetcher=LiveFetcher(_transport(arguments), arguments.connections or LiveFetcher.connections),
         broker=KafkaBroker(arguments.kafka) if arguments.kafka else FolderBroker(f"{arguments.output}/topics"),
         output_dir=arguments.output,
         weather_endpoint=arguments.weather_url,
+        weather_points=arguments.points and _points(spark, arguments.points),
     )
     poller.start(f"{arguments.every} seconds").awaitTermination()

@@ -20,12 +20,11 @@ def fetch_payloads(
     """Request every logged address again, store the bodies and class the failures.
 
     By default each request is answered from the log itself; pass an ``HttpTransport`` to use the network.
-    ``connections`` is the number of requests in flight, which otherwise follows the size of the log.
+    ``connections`` is the number of requests in flight; by default there is a task per 250 requests.
     """
     logged = read_table(spark, data_dir, "feed_payloads").dropDuplicates(list(LOG_KEYS["feed_payloads"]))
     requests = logged.select("batch_id", "feed", "system_id", "url", http.recorded_answer())
-    if connections is not None:
-        requests = requests.repartition(connections, "batch_id", "feed")
+    requests = requests.repartition(http.fetch_tasks(requests, connections), "batch_id", "feed")
     stored = Store(spark, output_dir).save("fetched_documents", http.fetch(requests, transport))
     body_bytes = F.when(F.col("error_kind").isNull(), F.coalesce(F.octet_length("payload"), F.lit(0))).cast("long")
     return stored.select("batch_id", "feed", "url", "error_kind", body_bytes.alias("body_bytes"), "elapsed_s")

@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from dockside.functions import rules, text
 from dockside.functions.geo import mean_place
+from dockside.loads.point_weather import typed_points
 from dockside.operators import documents, messages
 from dockside.operators.documents import DISCOVERY, INFORMATION, STATUS, WEATHER
 from dockside.operators.keyed import union_evolving
-from dockside.operators.timeline import Timeline, position
-from dockside.session import materialize
+from dockside.operators.skew import lookup
+from dockside.operators.timeline import numbered
+from dockside.session import materialize, prepare
 from dockside.sources import http
 from dockside.sources.broker import Broker
 from dockside.sources.store import Store, append
@@ -23,7 +25,8 @@ from dockside.streaming.runner import start
 
 DOCUMENTS = "feed_payloads"
 
-# A poll's batch_id is its cycle's number followed by this many bits that number the systems.
+# A poll's batch_id is its cycle's number followed by this many bits, which number the systems and, in their upper
+# half, the chosen weather points.
 _SYSTEM_BITS = 32
 _CYCLES_STORED = "poller/stored"
 _CYCLES_PUBLISHED = "poller/published"
@@ -44,13 +47,18 @@ class LiveFetcher:
 
 @dataclass(frozen=True)
 class Poller:
-    """Polls the ``systems`` into the store at ``output_dir`` and on to ``broker``."""
+    """Polls the ``systems`` into the store at ``output_dir`` and on to ``broker``.
+
+    The weather is fetched amid each system's stations, and also at the ``weather_points``: any table of points with a
+    ``system_id``, such as the result of ``weather_zones``.
+    """
 
     systems: DataFrame
     fetcher: Fetcher
     broker: Broker
     output_dir: str
     weather_endpoint: str = text.WEATHER_ENDPOINT
+    weather_points: DataFrame | None = None
 
     def start(self, every: str = f"{rules.CACHE_SECONDS} seconds") -> StreamingQuery:
         """Poll without end, once per interval, until the returned query is stopped."""
@@ -63,6 +71,7 @@ class Poller:
         Documents are committed before they are published. If the broker fails, the next cycle first publishes
         what is outstanding, so every stored record is delivered at least once.
         """
+        prepare(self.systems.sparkSession)
         store = Store(self.systems.sparkSession, self.output_dir)
         cycle = store.progress.get(_CYCLES_STORED, 0)
         if store.progress.get(_CYCLES_PUBLISHED, 0) < cycle:
@@ -72,10 +81,9 @@ class Poller:
         self._publish(fetched, store)
 
     def _fetch_cycle(self, cycle: int) -> DataFrame:
-        """Fetch the discovery documents, the feeds they name, and the weather amid each system's stations."""
-        everyone = self.systems.select("system_id", "discovery_url", F.lit(0).alias("all"))
-        numbered = Timeline.of(everyone, ["all"], ["system_id"]).add(number=position()).rows
-        polls = numbered.withColumn("batch_id", F.col("number") + (cycle << _SYSTEM_BITS))
+        """Fetch the discovery documents, the feeds they name, and the weather."""
+        first_id = cycle << _SYSTEM_BITS
+        polls = numbered(self.systems.select("system_id", "discovery_url"), ["system_id"], "batch_id", first_id)
         poll = ["batch_id", "system_id"]
         indexes = self._fetch(polls.select(*poll, F.lit(DISCOVERY).alias("feed"), F.col("discovery_url").alias("url")))
 
@@ -85,7 +93,12 @@ class Poller:
         lat, lon = F.col("lat"), F.col("lon")
         centre = [F.round(axis, 4).cast("string").alias(name) for axis, name in zip(mean_place(lat, lon), POINT)]
         stations = documents.station_records(feeds, INFORMATION).where(rules.on_earth(lat, lon))
-        points = stations.groupBy(*poll).agg(*centre)
+        points = stations.groupBy(*poll).agg(*centre, F.lit(None).cast("long").alias("poll_id"))
+        if self.weather_points is not None:
+            chosen = typed_points(self.weather_points).select("system_id", *POINT).distinct()
+            chosen = lookup(chosen, polls.select("system_id", F.col("batch_id").alias("poll_id")), ["system_id"])
+            upper_half = first_id + (1 << _SYSTEM_BITS - 1)
+            points = points.unionByName(numbered(chosen, ["system_id", *POINT], "batch_id", upper_half))
         url = text.weather_url(*map(F.col, POINT), self.weather_endpoint)
         weather = self._fetch(points.select("*", F.lit(WEATHER).alias("feed"), url.alias("url")))
 

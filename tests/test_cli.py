@@ -5,6 +5,7 @@ import pytest
 from dockside import cli
 from dockside.plans.catalog import JOBS
 from dockside.sources.store import Store
+from tests.support import weather_body
 
 
 @pytest.fixture(autouse=True)
@@ -41,3 +42,22 @@ def test_reports_can_read_what_ingest_wrote(spark, odd_dir, out):
 def test_an_option_that_a_job_does_not_take_is_refused(sample_dir):
     with pytest.raises(SystemExit, match="takes no cutoff"):
         cli.main(["run", "city_utilization", "--input", sample_dir, "--cutoff", "0"])
+
+
+def test_a_live_run_fetches_the_weather_at_the_centres_of_the_zones(spark, sample_dir, out, monkeypatch):
+    body, seen = weather_body(33), []
+
+    def provider(secrets):
+        seen.append(secrets)
+        return lambda request, timeout: (200, body)
+
+    monkeypatch.setattr(cli, "HttpTransport", provider)
+    # The key is made up for the test.
+    monkeypatch.setenv(cli.KEY_VARIABLE, "made-up-key")
+    cli.main(["run", "weather_zones", "--input", sample_dir, "--output", out])
+    live = ["--live", "--connections=2", "--weather-url=https://w.example/now", "--points", f"{out}/weather_zones"]
+    cli.main(["run", "collect_point_weather", "--input", sample_dir, "--output", out, *live])
+    store = Store(spark, out)
+    fetched = store.read("weather_data").where("url LIKE 'https://w.example/now?lat=%' AND temperature = 33")
+    assert fetched.count() == store.read("weather_zones").select("zone_id").distinct().count()
+    assert seen == [{"w.example": {"key": "made-up-key"}}] and "made-up-key" not in str(fetched.collect())

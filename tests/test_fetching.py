@@ -8,6 +8,7 @@ import urllib.request
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from dockside.plans import feeds
 from dockside.sources import http
@@ -70,6 +71,18 @@ def test_each_address_is_tried_once_and_the_key_is_never_stored(spark, tmp_path,
     assert KEY not in str(Store(spark, out).read("fetched_documents").collect())
 
 
+def test_a_plain_list_of_addresses_is_fetched_once_each_by_many_tasks(spark, tmp_path, out):
+    def transport(request, timeout):
+        with open(tmp_path / f"task-{TaskContext.get().partitionId()}", "a") as log:
+            log.write(f"{request['batch_id']}\n")
+        return 200, ""
+
+    folder = write_tables(tmp_path, feed_payloads=[document(number, "discovery", None) for number in range(10_000)])
+    feeds.fetch_payloads(spark, folder, out, transport)
+    by_task = [log.read_text().split() for log in tmp_path.glob("task-*")]
+    assert max(map(len, by_task)) < 400 and sorted(map(int, sum(by_task, []))) == list(range(10_000))
+
+
 def test_the_key_goes_to_its_own_host_only():
     transport = http.HttpTransport({"weather.example": {"key": KEY}})
     assert transport.signed("https://weather.example/now?lat=1") == f"https://weather.example/now?lat=1&key={KEY}"
@@ -87,10 +100,13 @@ def test_http_answers_and_errors(monkeypatch):
             return urllib.response.addinfourl(io.BytesIO(outcome), {}, url, 200)
 
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-        return http.HttpTransport()({"url": "https://feeds.example"}, 10)
+        return http.HttpTransport(max_body_bytes=9)({"url": "https://feeds.example"}, 10)
 
     assert answer_with("é".encode("utf-8-sig")) == (200, "é")
     assert answer_with(urllib.error.HTTPError("", 503, "", {}, None)) == (503, None)
+    for unusable in (b"0123456789", "é".encode("latin-1")):
+        with pytest.raises(ValueError):
+            answer_with(unusable)
     with pytest.raises(TimeoutError):
         answer_with(urllib.error.URLError(TimeoutError()))
     with pytest.raises(ConnectionError):

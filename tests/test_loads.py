@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockside.loads import feeds, logs
+from dockside.operators.utilization import daily_utilization
 from dockside.plans import ingest, maintenance, quality
 from dockside.sources.store import Store
 from dockside.sources.tables import read_table
@@ -86,6 +87,7 @@ def test_a_rejected_document_is_kept_and_stops_no_other(spark, out):
     "job",
     [
         ingest.feeds_to_hourly_report,
+        ingest.collect_point_weather,
         maintenance.merge_station_information,
         maintenance.insert_new_status,
         maintenance.refresh_station_status,
@@ -119,7 +121,31 @@ def test_overlapping_steps_equal_one_load(spark, odd_dir, out, step, log_name, t
     for part in (log.where(arrival < 40), log.where(arrival > 30)):
         stepwise.commit(step(part, stepwise))
     for name in (table, f"{table}_quarantine"):
-        assert_same_rows(stepwise.read(name), whole.read(name))
+        assert_same_rows(stepwise.read(name).drop("row_id"), whole.read(name).drop("row_id"))
+    if table == logs.STATIONS:
+        in_stored_order = [tuples(store.read(table).orderBy("row_id").drop("row_id")) for store in (stepwise, whole)]
+        assert in_stored_order[0] == in_stored_order[1]
+
+
+def test_stations_are_numbered_by_arrival_and_keep_their_number(spark, out, any_limits):
+    def poll(batch_id, system_id, *stations):
+        return document(batch_id, "station_information", listing(*stations), system_id=system_id)
+
+    def numbers(*documents):
+        stored = load(spark, out, documents, feeds=["station_information"]).read("stations_info")
+        return dict(tuples(stored, "station_id", "row_id"))
+
+    assert numbers(poll(2, 1, station("c", 3)), poll(1, 9, station("b", 2), station("a", 1))) == dict(b=1, a=2, c=3)
+    assert numbers(poll(3, 1, station("d", 3), station("e", 4))) == dict(b=1, a=2, d=4, e=5)
+
+
+def test_the_daily_mean_is_plain_even_if_a_station_is_resized(spark, out):
+    store = Store(spark, out)
+    for batch_id, capacity, docks in [(1, 10, 0), (2, 30, 30)]:
+        stations = frame(spark, "stations_info", [station("a", row_id=1, capacity=capacity)])
+        log = frame(spark, "status_log", polled(batch_id, status("a", docks=docks)))
+        store.commit(logs.add_daily_utilization(log, stations, store))
+    assert daily_utilization(store.read(logs.DAILY_TOTALS)).first().avg_utilization == 0.5
 
 
 def test_known_ids_leave_the_tables_unwritten(spark, out):
