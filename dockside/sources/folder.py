@@ -27,6 +27,11 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._at(name))
 
+    def file_size(self, name: str) -> int | None:
+        """The size of a file in bytes; None for a folder."""
+        status = self._files.getFileStatus(self._at(name))
+        return status.getLen() if status.isFile() else None
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -152,7 +152,7 @@ def test_there_are_as_many_types_as_different_profiles_up_to_four(spark, kinds):
 
 
 def test_types_are_stable_even_if_k_means_is_cut_short(spark):
-    profiles = spark.range(80, numPartitions=1).select(
+    profiles = spark.range(600, numPartitions=1).select(
         F.col("id").cast("string").alias("station_id"),
         F.lit(1).alias("readings"),
         F.array(*(F.rand(seed=hour % 3 * 1000) for hour in range(24))).alias("profile"),
