@@ -36,7 +36,7 @@ class SpanRule:
 
     sentences: int = 3
     least_words: int = 25
-    enough_words: int = 40
+    enough_words: int = 30
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
