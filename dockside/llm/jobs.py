@@ -19,11 +19,15 @@ from dockside.llm import (
     toxicity,
     warc,
 )
+from dockside.sources.folder import Folder
+
+_WORTH_DEALING_OUT = range(4 << 20, 128 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the input folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of the input folder. A lone file as small as a row group is dealt out to all cores."""
+    rows, size = spark.read.parquet(f"{data_dir}/{name}.parquet"), Folder(spark, data_dir).file_size(f"{name}.parquet")
+    return rows.repartition(spark.sparkContext.defaultParallelism) if (size or 0) in _WORTH_DEALING_OUT else rows
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -93,6 +97,22 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(docs.select("doc_id", "held_out", "text"), prototypes).drop("text")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        perplexity_scores,
+        quality_verdicts,
+        deduplicated_passages,
+        piece_round_trips,
+        archived_pages,
+        near_duplicate_classes,
+        benchmark_leaks,
+        predicted_languages,
+    )
+}
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -66,9 +66,9 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
 
 def test_pruning_keeps_pairs_at_the_threshold_and_soon_drops_distant_ones():
     def survival(jaccard, steps):
-        chances = np.ones(1)
+        chances, step = np.ones(1), [math.comb(32, k) * jaccard**k * (1 - jaccard) ** (32 - k) for k in range(33)]
         for _, needed in Similarity().schedule()[:steps]:
-            chances = np.convolve(chances, [math.comb(32, k) * jaccard**k * (1 - jaccard) ** (32 - k) for k in range(33)])
+            chances = np.convolve(chances, step)
             chances[:needed] = 0
         return chances.sum()
 

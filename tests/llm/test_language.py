@@ -34,7 +34,8 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letters():
         return 1 - 2 * np.unpackbits(mix(np.arange(2) + 2 * ord(character)).view(np.uint8)).astype(int)
 
     def bundle(text):
-        return sum(np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c) for a, b, c in zip(text, text[1:], text[2:]))
+        trigrams = zip(text, text[1:], text[2:])
+        return sum(np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c) for a, b, c in trigrams)
 
     texts, expected = ["Ab,  7 ça ab!", "x", "  42"], [bundle(" ab ça ab "), bundle(" x "), np.zeros(128)]
     assert np.array_equal(Space(128).profiles(texts), expected)

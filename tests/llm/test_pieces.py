@@ -26,10 +26,12 @@ def write_model(path, pieces, model_type, squeeze_spaces=False):
     def section(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL), *pieces]
-    listed = [section(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries]
+    def entry(text, score, kind):
+        return section(1, section(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    special = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     options = section(2, bytes([0x18, model_type])) + section(3, bytes([0x20, squeeze_spaces]))
-    path.write_bytes(b"".join(section(1, entry) for entry in listed) + options)
+    path.write_bytes(b"".join(entry(*piece) for piece in special + pieces) + options)
     return str(path)
 
 

@@ -58,10 +58,14 @@ def test_a_model_that_only_memorizes_earns_no_trust(spark):
 
 def test_the_sample_is_bounded_and_independent_of_row_order(spark):
     texts, marks = zip(*map(example, range(400)))
-    rows, few = list(enumerate(texts)), Training(max_documents=150)
-    one, other = (train_chain(documents(spark, each), labels(spark, marks), ["toxic"], few) for each in (rows, rows[::-1]))
+    rows = list(enumerate(texts))
+
+    def trained(docs, bound):
+        return train_chain(documents(spark, docs), labels(spark, marks), ["toxic"], Training(max_documents=bound))
+
+    one, other = trained(rows, 150), trained(rows[::-1], 150)
     assert np.array_equal(one.links[0], other.links[0]) and len(one.terms)
-    assert not len(train_chain(documents(spark, rows), labels(spark, marks), ["toxic"], Training(max_documents=5)).terms)
+    assert not len(trained(rows, 5).terms)
 
 
 def test_odd_texts_pass_and_abuse_at_the_end_of_a_long_text_is_seen(spark, chain):
