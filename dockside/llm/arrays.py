@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The constants of the SplitMix64 generator.
@@ -72,9 +73,8 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, and for every key the index of that entry. Nothing is sorted."""
-    encoded = pa.array(keys).dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    positions = np.empty(len(encoded.dictionary), np.int64)
+    codes, distinct = pd.factorize(keys)
+    positions = np.empty(len(distinct), np.int64)
     positions[codes] = np.arange(len(keys))
     return positions, codes
 

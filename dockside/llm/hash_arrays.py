@@ -47,7 +47,7 @@ class HashArray:
     def __init__(self, path: str):
         batch = pa.ipc.open_file(files.mapped(path)).get_batch(0)
         self._directory, self._remainders, self._codes, palette, shape = (c.values.to_numpy() for c in batch.columns)
-        self._palette = palette.reshape(shape)
+        self._palette = palette.reshape(shape).T.copy()
         self._bits = (len(self._directory) - 1).bit_length() - 1
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
@@ -56,7 +56,7 @@ class HashArray:
         starts, ends = (self._directory[buckets + side].astype(np.int64) for side in (0, 1))
         places = lower_bounds(self._remainders.take, starts, ends, wanted)
         found = (places < ends) & (self._remainders[places] == wanted)
-        return self._palette.take(self._codes[places] * found, axis=1)
+        return self._palette.take(self._codes[places] * found, axis=0).T
 
 
 def _split(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:

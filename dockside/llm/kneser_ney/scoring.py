@@ -45,7 +45,7 @@ def score_texts(docs: DataFrame, model: NgramModel, waves: int = 8) -> DataFrame
     text is empty, so it has just its end token.
 
     A model above ``spark.dockside.llm.mappedBytes``, or on a file system that is not mounted, is asked through a
-    shuffle. The texts then go in ``waves`` turns, which divides the scratch space but does not add work.
+    shuffle. The texts then go in ``waves`` turns, each of which scans them for its share: more need less scratch.
     """
     mapped_whole = files.is_mounted(model.folder) and model.size <= MAPPED_BYTES.of(docs)
 
@@ -84,11 +84,14 @@ class _Questions:
 
     def answered(self, answer: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per kind of entry, the counts that ``answer(shard, hashes)`` gives, and each token's column among them."""
-        counts = np.empty((COUNTS_PER_ENTRY, len(self.hashes)))
+        replies, reply_of = np.empty((len(self.hashes), COUNTS_PER_ENTRY)), np.empty(len(self.hashes), np.int32)
+        start = 0
         for shard, places in self.by_shard:
-            for row, values in zip(counts, answer(shard, self.hashes[places])):
-                row[places] = values
-        return list(zip(np.split(counts, self.kinds[1:-1], axis=1), self.codes))
+            replies[start : start + len(places)] = answer(shard, self.hashes[places]).T
+            reply_of[places] = np.arange(start, start + len(places))
+            start += len(places)
+        kinds = np.split(reply_of, self.kinds[1:-1])
+        return [(replies.take(kind, axis=0).T, codes) for kind, codes in zip(kinds, self.codes)]
 
 
 def _scored(block: pa.RecordBatch, model: NgramModel, answer: Callable, names: Sequence[str]) -> pa.RecordBatch:
@@ -97,7 +100,7 @@ def _scored(block: pa.RecordBatch, model: NgramModel, answer: Callable, names: S
     chance = _unigram_chance(words[0], model)[word_of]
     for order, ((contexts, context_of), (ngrams, ngram_of)) in enumerate(zip(higher[::2], higher[1::2]), 2):
         discounts, unseen = model.discounts(order), contexts[0] == 0
-        total, released = contexts[0] + unseen, (discounts[1:, None] * contexts[1:]).sum(axis=0) + unseen
+        total, released = contexts[0] + unseen, sum(map(np.multiply, discounts[1:], contexts[1:])) + unseen
         chance = (_discounted(ngrams[0], discounts)[ngram_of] + released[context_of] * chance) / total[context_of]
     base = np.log10((words[1] + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
     per_token = ((words[1] > 0).astype(np.int64)[word_of], base[word_of], np.log10(chance))
