@@ -112,7 +112,7 @@ def _count_blocks(layout: Layout, wave: range, batches: Iterator[pa.RecordBatch]
 
 
 def _each_shard(parcels: DataFrame, shards: range, build: Callable) -> DataFrame:
-    """Run ``build`` on the parcels of each shard, also of a shard that has none, and store what it returns."""
+    """Run ``build`` on the parcels of each shard, even if it has none, in a task of its own; store what it returns."""
     schema = pa.schema({"shard": pa.int64(), "parcel": pa.binary(), "summary": pa.map_(pa.string(), pa.int64())})
 
     def run(rows: pa.Table) -> pa.Table:
@@ -121,8 +121,9 @@ def _each_shard(parcels: DataFrame, shards: range, build: Callable) -> DataFrame
         return pa.Table.from_pylist([*passed_on, {"summary": list(summary.items())}], schema)
 
     every = parcels.sparkSession.range(shards.start, shards.stop, shards.step, 1).toDF("shard")
-    dealt = parcels.unionByName(every, allowMissingColumns=True)
-    return scratch_table(dealt.groupBy("shard").applyInArrow(run, _OUTCOME))
+    task = ((F.col("shard") - shards.start) / shards.step).cast("int")
+    dealt = parcels.unionByName(every, allowMissingColumns=True).withColumn("task", task)
+    return scratch_table(dealt.repartitionById(len(shards), "task").groupBy("task").applyInArrow(run, _OUTCOME))
 
 
 def _build_ngrams(layout: Layout, folder: str, shard: int, parcels: Iterable[np.ndarray]) -> tuple[list, dict]:

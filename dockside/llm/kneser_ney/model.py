@@ -78,10 +78,10 @@ class Layout:
 
     def of_ngrams(self, words: np.ndarray, pivots: np.ndarray) -> np.ndarray:
         """The shard of the n-grams that end in each pivot and word."""
-        frequent, spreads = self._frequent
+        frequent, firsts, spreads = self._frequent
         spread, which = find(frequent, pivots)
         places = pivots >> np.uint64(1)
-        places[spread] += words[spread] % spreads[which]
+        places[spread] = firsts[which] + words[spread] % spreads[which]
         return (places % np.uint64(self.shards)).view(np.int64)
 
     def of_contexts(self, contexts: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -96,8 +96,9 @@ class Layout:
         return _dealt(words, self.word_shards)
 
     @cached_property
-    def _frequent(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.array(self.frequent, np.uint64), np.array(self.spreads, np.uint64)
+    def _frequent(self) -> list[np.ndarray]:
+        """The frequent pivots, where each starts so that they take the shards in turn, and their spreads."""
+        return [np.array(values, np.uint64) for values in (self.frequent, offsets_of(self.spreads), self.spreads)]
 
 
 @dataclass(frozen=True)
