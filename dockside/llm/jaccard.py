@@ -41,7 +41,7 @@ class Similarity:
     """Texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     A signature has ``bands`` times ``band_size`` values, of which ``step`` are compared at a time. With the defaults, a
-    pair exactly at the threshold is missed about three times in 100,000, and one at 0.85 practically never.
+    pair exactly at the threshold is missed about four times in a million, and one at 0.85 practically never.
     """
 
     words: int = 5
@@ -49,7 +49,7 @@ class Similarity:
     bands: int = 32
     band_size: int = 5
     step: int = 32
-    tolerance: float = 1e-5
+    tolerance: float = 1e-7
 
     @property
     def values(self) -> int:

@@ -72,8 +72,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_soon_drops_distant_ones():
             chances[:needed] = 0
         return chances.sum()
 
-    assert 1 - survival(0.8, 5) + (1 - 0.8**5) ** 32 < 1e-4
-    assert survival(0.25, 1) < 0.01 and survival(0.5, 5) < 0.001
+    assert 1 - survival(0.8, 5) + (1 - 0.8**5) ** 32 < 4e-6
+    assert survival(0.25, 2) < 0.001 and survival(0.5, 5) < 0.002
 
 
 def test_one_row_of_each_class_stays_despite_odd_ids_and_clashing_names(spark):
