@@ -32,6 +32,10 @@ class Folder:
         status = self._files.getFileStatus(self._at(name))
         return status.getLen() if status.isFile() else None
 
+    def total_size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -13,6 +13,7 @@ lists what a retention policy may expire. A store has one writer at a time.
 """
 
 import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Iterable, Mapping
@@ -27,6 +28,7 @@ from dockside.session import output_folder, side_by_side
 from dockside.sources.folder import Folder
 
 _OLD_EXPORTS = "_old_exports"
+_SMALL_WRITES_BYTES = 64 << 20
 
 # The options under which each format gives back exactly what was written.
 _FORMAT_OPTIONS = {
@@ -45,7 +47,8 @@ _FORMAT_OPTIONS = {
 class Change:
     """New rows for one table, the column they are ``filed_by``, and which stored rows they supersede.
 
-    ``superseded`` holds values of that column. ``buckets`` is recorded for a table that is filed by hash.
+    ``superseded`` holds values of that column, and ``gathered`` single folders. ``buckets`` is recorded for a table
+    that is filed by hash.
     """
 
     table: str
@@ -53,6 +56,7 @@ class Change:
     filed_by: str | None = None
     supersedes_all: bool = False
     superseded: tuple = ()
+    gathered: tuple[str, ...] = ()
     buckets: int = 1
 
 
@@ -116,16 +120,8 @@ class Store:
         """A table, or only the given ``parts`` of one that is filed by day or by bucket."""
         if table not in self:
             raise LookupError(f"{self.path} has no table {table!r}")
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-        folders = self.folders(table)
-        if parts is not None:
-            wanted = _suffixes(parts)
-            folders = [folder for folder in folders if folder.endswith(wanted)]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
+        wanted = "" if parts is None else _suffixes(parts)
+        return self._read(table, [folder for folder in self._live(table) if folder.endswith(wanted)])
 
     def read_like(self, table: str, model: DataFrame, parts: Iterable[date | int] | None = None) -> DataFrame:
         """As :meth:`read`, but a table that does not exist yet is empty, with the columns of ``model``."""
@@ -164,9 +160,22 @@ class Store:
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends have scattered into files of a good size."""
-        filed_by = {folder.split("/")[1].split("=")[0] for folder in self._live(table) if "/" in folder}
-        if "bucket" not in filed_by:
-            self.save(table, self.read(table).hint("rebalance", *filed_by), by_day=bool(filed_by))
+        if self.buckets(table) == 1 and self._live(table):
+            self.commit([self._gathering(table, self._live(table))])
+
+    def gather_small_writes(self) -> None:
+        """Rewrite the newest 64 MB or less of each table as one write.
+
+        Done now and then, this keeps the number of live folders in proportion to the data and not to the commits.
+        """
+        changes = []
+        for table in self.tables:
+            newest = self._live(table)[::-1] if self.buckets(table) == 1 else []
+            totals = itertools.accumulate(self._folder.total_size(f"{table}/{folder}") for folder in newest)
+            small = newest[: len(list(itertools.takewhile(lambda total: total <= _SMALL_WRITES_BYTES, totals)))]
+            if len({folder.split("/")[0] for folder in small}) > 1:
+                changes.append(self._gathering(table, small))
+        self.commit(changes)
 
     def retired(self, table: str) -> list[str]:
         """Folders of a table that hold no live row: superseded and failed writes, and any still running."""
@@ -191,6 +200,19 @@ class Store:
     def _live(self, table: str) -> list[str]:
         return self._manifest["tables"][table]["folders"] if table in self else []
 
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        schema, base = StructType.fromJson(self._manifest["tables"][table]["schema"]), f"{self.path}/{table}"
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+
+    def _gathering(self, table: str, folders: list[str]) -> Change:
+        filed_by = ["day"] if any("/day=" in folder for folder in folders) else []
+        balanced = self._read(table, folders).hint("rebalance", *filed_by)
+        return Change(table, balanced, *filed_by, gathered=tuple(folders))
+
     def _write(self, change: Change) -> list[str]:
         name = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         change.rows.write.parquet(f"{self.path}/{change.table}/{name}", partitionBy=change.filed_by)
@@ -213,7 +235,7 @@ def _apply(entry: dict | None, change: Change, written: list[str]) -> dict:
             stored.add(field)
         elif stored[field.name].dataType != field.dataType:
             raise TypeError(f"{change.table}.{field.name} is stored as {stored[field.name].dataType}")
-    superseded = _suffixes(change.superseded)
+    superseded = _suffixes(change.superseded) + change.gathered
     kept = [folder for folder in entry["folders"] if not folder.endswith(superseded)]
     return entry | {"schema": stored.jsonValue(), "folders": kept + written}
 

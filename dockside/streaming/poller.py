@@ -21,7 +21,7 @@ from dockside.sources import http
 from dockside.sources.broker import Broker
 from dockside.sources.store import Store, append
 from dockside.sources.tables import POINT, SCHEMAS
-from dockside.streaming.runner import start
+from dockside.streaming.runner import GATHER_EVERY, start
 
 DOCUMENTS = "feed_payloads"
 
@@ -79,6 +79,8 @@ class Poller:
         fetched = self._fetch_cycle(cycle)
         store.commit([append(DOCUMENTS, fetched)], {_CYCLES_STORED: cycle + 1})
         self._publish(fetched, store)
+        if (cycle + 1) % GATHER_EVERY == 0:
+            store.gather_small_writes()
 
     def _fetch_cycle(self, cycle: int) -> DataFrame:
         """Fetch the discovery documents, the feeds they name, and the weather."""

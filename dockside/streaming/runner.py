@@ -21,6 +21,8 @@ from dockside.sources.tables import LOG_KEYS, read_table, watch_table
 
 Load = Callable[[DataFrame, Store], list[Change]]
 
+GATHER_EVERY = 32
+
 
 def start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
     """Start a writer where it last stopped. It runs at the interval ``every``, or else until it has caught up."""
@@ -45,6 +47,8 @@ def exactly_once(load: Load, output_dir: str) -> Callable[[DataFrame, int], None
         store = Store(spark, output_dir)
         if number > store.progress.get(stream_id, -1):
             store.commit(load(rows, store), {stream_id: number})
+            if (number + 1) % GATHER_EVERY == 0:
+                store.gather_small_writes()
 
     return deliver
 

@@ -107,3 +107,16 @@ def test_compacting_keeps_the_rows_in_fewer_folders(spark, out):
     store.compact("t")
     assert len(store.folders("t")) == len(DAYS)
     assert_same_rows(store.read("t"), scattered)
+
+
+def test_gathering_joins_the_newest_small_writes_and_leaves_a_large_one(spark, out, monkeypatch):
+    monkeypatch.setattr("dockside.sources.store._SMALL_WRITES_BYTES", 20_000)
+    store = Store(spark, out)
+    store.commit([append("plain", spark.range(50_000))])
+    [large] = store.folders("plain")
+    for number in range(3):
+        days = dated(spark, [(day.isoformat(), number) for day in DAYS])
+        store.commit([append("plain", spark.range(1)), append("daily", days, by_day=True)])
+    store.gather_small_writes()
+    assert [len(store.folders(table)) for table in store.tables] == [3, 2] and large in store.folders("plain")
+    assert (store.read("plain").count(), store.read("daily", DAYS[:1]).count()) == (50_003, 3)
