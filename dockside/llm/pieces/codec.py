@@ -7,16 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockside.llm.arrays import flattened, lists_of, offsets_of, portions, ranges
-from dockside.llm.frames import annotate, carrying, texts_of
+from dockside.llm.frames import annotate, texts_of
 from dockside.llm.pieces.lattice import Segmenter
 from dockside.llm.pieces.vocabulary import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Vocabulary
 
 _BLOCK_SIZE = 1 << 23
-_IDS_PER_BLOCK = 1 << 20
-_INDEXED_AT_ONCE = 1 << 19
+_IDS_PER_BLOCK = 1 << 18
+_INDEXED_AT_ONCE = 1 << 18
+_ENCODED = "ids array<int>, n_tokens bigint"
 _UTF8_LIMITS = (0x80, 0x800, 0x10000)
 
 
@@ -26,7 +26,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. A character outside the vocabulary becomes its UTF-8 bytes if the model has byte
     pieces, and otherwise a run of them becomes one unknown id. Texts of any length are encoded whole.
     """
-    return annotate(docs, "ids array<int>, n_tokens bigint", _Encoder(vocabulary), block_size=_BLOCK_SIZE)
+    return annotate(docs, _ENCODED, _Encoder(vocabulary), block_size=_BLOCK_SIZE)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -36,29 +36,44 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     for a space, comes back as a space. Null ``ids`` give the empty text, control ids give nothing, an id that is null
     or out of range reads as unknown, and bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces = pa.array(map(_surface, vocabulary.pieces, vocabulary.kinds), pa.binary())
-    kinds, unknown, adds_space = np.array(vocabulary.kinds, np.uint8), vocabulary.unknown, vocabulary.adds_space
+    decoder = _Decoder(vocabulary)
+    return annotate(rows, "decoded string", lambda block: [decoder(block["ids"])], ["ids"], _IDS_PER_BLOCK)
 
-    def decode(block: pa.RecordBatch) -> list:
-        offsets, ids = flattened(block["ids"])
-        ids = np.where((ids >= 0) & (ids < len(kinds)), ids, unknown).astype(np.int32)
-        joined = pc.binary_join(lists_of(offsets, surfaces.take(ids)), b"").to_pylist()
-        visible = np.append(np.flatnonzero(kinds[ids] != CONTROL), len(ids))
-        added = adds_space & (kinds[np.append(ids, unknown)[visible[np.searchsorted(visible, offsets[:-1])]]] == NORMAL)
-        texts = (text.removeprefix(b" ") if has_space else text for text, has_space in zip(joined, added))
-        return [[text.decode(errors="replace") for text in texts]]
 
-    return annotate(rows, "decoded string", decode, ["ids"], _IDS_PER_BLOCK)
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As :func:`encode_pieces`, and add ``round_trip``: whether the ids decode to the text, taking null as empty.
 
+    Both directions run in one worker, so the ids and the decoded text need not travel in between.
+    """
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
 
-def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """As :func:`encode_pieces`, and add ``round_trip``: whether the ids decode to the text, taking null as empty."""
+    def there_and_back(block: pa.RecordBatch) -> tuple:
+        ids, counts = encoder(block)
+        verdicts = []
+        for part in portions(counts + 1, _IDS_PER_BLOCK):
+            verdicts += map(str.__eq__, decoder(ids[part]), texts_of(block[part]))
+        return ids, counts, verdicts
 
-    def step(rows: DataFrame) -> DataFrame:
-        decoded = decode_pieces(encode_pieces(rows, vocabulary), vocabulary)
-        return decoded.withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    return annotate(docs, f"{_ENCODED}, round_trip boolean", there_and_back, block_size=_BLOCK_SIZE)
 
-    return carrying(docs, ["text"], step)
+
+class _Decoder:
+    """Joins the bytes of the pieces, and takes off the space that encoding put before the first."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._surfaces = pa.array(map(_surface, vocabulary.pieces, vocabulary.kinds), pa.binary())
+        self._kinds = np.array(vocabulary.kinds, np.uint8)
+        self._unknown, self._prefix = vocabulary.unknown, b" " * vocabulary.adds_space
+
+    def __call__(self, lists: pa.ListArray) -> list[str]:
+        offsets, ids = flattened(lists)
+        ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._unknown).astype(np.int32)
+        joined = pc.binary_join(lists_of(offsets, self._surfaces.take(ids)), b"").to_pylist()
+        kinds = np.append(self._kinds[ids], UNKNOWN)
+        visible = np.flatnonzero(kinds != CONTROL)
+        prefixed = kinds[visible[np.searchsorted(visible, offsets[:-1])]] == NORMAL
+        texts = (text.removeprefix(self._prefix) if cut else text for text, cut in zip(joined, prefixed))
+        return [text.decode(errors="replace") for text in texts]
 
 
 class _Encoder:

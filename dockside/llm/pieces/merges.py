@@ -8,7 +8,6 @@ from functools import cached_property
 
 import numpy as np
 
-from dockside.llm.arrays import find, mix
 from dockside.llm.pieces.vocabulary import NORMAL, Vocabulary
 
 _CACHE_BITS = 21
@@ -34,8 +33,7 @@ class MergeHistories:
                 self.buildable[piece] = number
                 for table, values in zip((self._steps, self._leftmost, self._rightmost), zip(*history)):
                     table[number, : len(values)] = values
-        hashes = mix(np.array(list(joins), np.int64))
-        self._joins, self._join_ranks = np.sort(hashes), np.array(list(joins.values()), kind)[np.argsort(hashes)]
+        self._joins, self._join_ranks = np.array([*sorted(joins.items()), (self._size**2, self._never)]).T.copy()
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair of pieces, whether no merge would reach across their border. Verdicts are cached."""
@@ -71,10 +69,9 @@ class MergeHistories:
         apart, live = np.ones(len(left), bool), np.arange(len(left))
         left, right = left * self._steps.shape[1], right * self._steps.shape[1]
         while len(live):
-            border = np.full(len(live), self._never)
             touching = self._rightmost.take(left).astype(np.int64) * self._size + self._leftmost.take(right)
-            joinable, join = find(self._joins, mix(touching))
-            border[joinable] = self._join_ranks[join]
+            join = np.searchsorted(self._joins, touching)
+            border = np.where(self._joins[join] == touching, self._join_ranks[join], self._never)
             on_left, on_right = self._steps.take(left), self._steps.take(right)
             crossed = (border < on_left) & (border <= on_right)
             apart[live[crossed]] = False
