@@ -66,8 +66,8 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices whose sizes add up to less than ``limit``, not counting the last element of each."""
-    cuts = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()
+    """Consecutive slices whose sizes add up to about ``limit``, and never twice that. A larger element stands alone."""
+    cuts = run_offsets(offsets_of(sizes)[:-1] // limit * 2 + (sizes > limit)).tolist()
     return map(slice, cuts, cuts[1:])
 
 

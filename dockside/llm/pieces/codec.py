@@ -24,7 +24,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``ids`` that SentencePiece gives the whole ``text``, without start and end ids, and their ``n_tokens``.
 
     A null or empty text has no ids. A character outside the vocabulary becomes its UTF-8 bytes if the model has byte
-    pieces, and otherwise a run of them becomes one unknown id. Texts of any length are encoded whole.
+    pieces, and otherwise a run of them becomes one unknown id. Texts of any length are encoded whole, though a very
+    long stretch that pieces span everywhere, such as one repeated letter, takes some 30 microseconds per character.
     """
     return annotate(docs, _ENCODED, _Encoder(vocabulary), block_size=_BLOCK_SIZE)
 

@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Callable, Sequence
+from hashlib import blake2b
 
 import numpy as np
 
@@ -15,6 +16,9 @@ Reading = Callable[[str], tuple[int, str]]
 
 _LATIN_1 = 256
 
+# Much longer tokens can be built to collide under any polynomial hash modulo a power of two.
+_SAFE_LENGTH = 128
+
 
 def ascii_spaced(character: str) -> tuple[int, str]:
     """Words lie between ASCII white space, and only A to Z are lower-cased."""
@@ -54,6 +58,9 @@ class Tokens:
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.characters = SliceHashes(folded + 1)
         self.hashes = self.characters.of(self.starts, self.ends)
+        for token in np.flatnonzero(self.ends - self.starts > _SAFE_LENGTH):
+            digest = blake2b(folded[self.starts[token] : self.ends[token]], digest_size=8).digest()
+            self.hashes[token] = int.from_bytes(digest)
 
     @property
     def counts(self) -> np.ndarray:

@@ -31,6 +31,17 @@ def test_tokens_and_ngrams_are_equal_exactly_when_their_text_is(texts):
     assert same_partition(ngrams(tokens.hashes, tokens.offsets, 3)[0].tolist(), runs)
 
 
+def test_long_words_that_defeat_polynomial_hashes_still_differ():
+    parities = [place.bit_count() % 2 for place in range(2048)]
+    hashes = Tokens(["".join(letters[bit] for bit in parities) for letters in ("ab", "ba", "AB")], ascii_spaced).hashes
+    assert hashes[1] != hashes[0] == hashes[2]
+
+
+def test_an_oversized_element_is_a_portion_of_its_own():
+    sizes = np.array([1, 1, 50, 11, 4, 4, 4, 4])
+    assert [sizes[part].tolist() for part in arrays.portions(sizes, 10)] == [[1, 1], [50], [11], [4, 4], [4, 4]]
+
+
 def test_readings_differ_in_punctuation_and_split_east_asian_text():
     def pieces(reading, text="Hi, you!! 日本"):
         tokens = Tokens([text], reading)
