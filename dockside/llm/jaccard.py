@@ -26,7 +26,7 @@ from dockside.operators.components import label_components, least_connected
 from dockside.operators.skew import lookup
 from dockside.session import Limit, scratch_table
 
-TEXTS_PER_BLOCK = Limit("spark.dockside.llm.textsPerBlock", 512)
+TEXTS_PER_BLOCK = Limit("spark.dockside.llm.textsPerBlock", 192)
 
 _SHINGLES_PER_BLOCK = 500_000
 _PAIRS_AT_ONCE = 50_000
