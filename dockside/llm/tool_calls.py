@@ -59,7 +59,9 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         )
     )
     links = _ordered(linked).select("chat", "slot", F.col("name").alias("called"), both_ends).dropna(subset="place")
-    joined = messages.join(links.hint("shuffle_hash"), ["chat", "place"], "left")
+    # Only the keys are put in order. The texts are shuffled once more, to meet their positions.
+    placed = messages.select("chat", "place").join(links.hint("shuffle_hash"), ["chat", "place"], "left")
+    positions = _numbered(placed.withColumn("slot", F.coalesce("slot", _own_slot())))
     is_call, is_result = (F.col("call_id").isNotNull() & (F.col("role") == role) for role in (CALL, RESULT))
     body, call_id = F.parse_json("body"), F.parse_json("call_id").alias("id")
     message = (
@@ -68,13 +70,9 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         .otherwise(_object(F.col("body").alias("content"), "role"))
     )
     link_errors = F.coalesce("link_errors", _flags(duplicate_id=is_call, unmatched_result=is_result))
-    columns = {
-        "slot": F.coalesce("slot", _own_slot()),
-        "errors": F.concat("errors", link_errors),
-        "message": message,
-    }
-    placed = joined.withColumns(columns).select("conv_id", "follows", "turn", "role", *columns)
-    return _numbered(placed).select("conv_id", "position", "turn", "role", "errors", "message")
+    return messages.join(positions.hint("shuffle_hash"), ["chat", "place"]).select(
+        "conv_id", "position", "turn", "role", F.concat("errors", link_errors).alias("errors"), message.alias("message")
+    )
 
 
 def transcripts(messages: DataFrame, messages_per_part: int = 1_000) -> DataFrame:
@@ -179,8 +177,8 @@ def _ordered(calls: DataFrame) -> DataFrame:
 
 def _numbered(messages: DataFrame) -> DataFrame:
     """Sort by ranges, then shift the row numbers of each stretch of a conversation by the stretches before it."""
-    marks = {"stretch": F.spark_partition_id(), "serial": F.monotonically_increasing_id(), "chat": F.struct("conv_id")}
-    ordered = scratch_table(scratch_table(messages).orderBy("conv_id", "slot", "follows").withColumns(marks))
+    marks = {"stretch": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = scratch_table(scratch_table(messages).orderBy("chat", "slot", "follows").withColumns(marks))
     stretches = ordered.groupBy("chat", "stretch").agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
     before = F.sum("rows").over(Window.partitionBy("chat").orderBy("stretch")) - F.col("rows")
     shifts = stretches.select("chat", "stretch", (before - F.col("first")).alias("shift"))
