@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockside.functions import json_values as js
 from dockside.functions import once, rules
 from dockside.functions.rules import METRICS
-from dockside.operators.skew import lookup, measure
+from dockside.operators.skew import is_one_file, lookup, measure, on_all_cores
 
 DISCOVERY = "discovery"
 WEATHER = "weather"
@@ -90,8 +90,11 @@ def documents_of(payloads: DataFrame, feed: str) -> DataFrame:
 
     The few repeated keys are found from the key column alone, so that all other bodies stay where they were read.
     If even those keys are too many to broadcast, joining them would cost more than shuffling every body once.
+    A single file is shuffled too, so that it is parsed on all cores.
     """
     fetched = payloads.where(F.col("feed") == feed)
+    if is_one_file(fetched):
+        return on_all_cores(fetched.dropDuplicates(["batch_id"]))
     repeated = measure(fetched.groupBy("batch_id").count().where("count > 1").select("batch_id"))
     if not repeated.fits_broadcast:
         return fetched.dropDuplicates(["batch_id"])

@@ -10,7 +10,7 @@ from dockside.functions import once, rules
 from dockside.functions.rules import CACHE_SECONDS, METRICS
 from dockside.operators import documents
 from dockside.operators.documents import INFORMATION, STATUS, StationFeed
-from dockside.operators.skew import hot_keys
+from dockside.operators.skew import hot_keys, on_all_cores
 from dockside.operators.throttle import serve_from_cache
 from dockside.session import materialize
 from dockside.sources.tables import ARRIVAL, POINT, STATUS_COLUMNS
@@ -62,7 +62,7 @@ def weather_messages(calls: DataFrame, lifetime: float = CACHE_SECONDS) -> Publi
     refusal = rules.first_error(rules.point_format_rules())
     accepted = calls.where(refusal.isNull())
     value = F.when(F.col("readable"), weather_value("called_at")).alias("value")
-    offers = documents.with_weather(accepted).select(*call, value)
+    offers = documents.with_weather(on_all_cores(accepted)).select(*call, value)
     served = serve_from_cache(offers, hot_keys(accepted, POINT), ["called_at", "call_id"], "value", lifetime)
     served = materialize(served)
     messages = served.where(F.col("cached").isNotNull()).select(
@@ -112,7 +112,7 @@ def message_records(messages: DataFrame) -> DataFrame:
 
 def parse_json_records(messages: DataFrame) -> DataFrame:
     """Typed rows for all JSON objects in the distinct messages, whatever their topic."""
-    records = message_records(messages.dropDuplicates(["message_id"])).where(F.col("raw").isNotNull())
+    records = message_records(on_all_cores(messages.dropDuplicates(["message_id"]))).where(F.col("raw").isNotNull())
     return records.select("message_id", "pos", "topic", *_MESSAGE_READERS)
 
 
@@ -146,10 +146,10 @@ def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFra
 
     # There is an address per poll, so the join is a shuffle whatever the optimizer estimates.
     discovered = addresses.toDF("batch_id", "discovered_url").hint("merge")
-    fetched = payloads.where(F.col("feed") == feed.name).repartition("batch_id").dropDuplicates(["batch_id"])
+    fetched = payloads.where(F.col("feed") == feed.name).dropDuplicates(["batch_id"])
     encoded = F.when(F.col("error").isNull(), F.transform(raw, message)).alias("messages")
     return (
-        documents.with_document(fetched.join(discovered, "batch_id", "left"))
+        documents.with_document(on_all_cores(fetched.join(discovered, "batch_id", "left")))
         .withColumn("raw", once(feed.raw_records("document")))
         .withColumn("error", rules.first_error(checks))
         .select("batch_id", "feed", "system_id", "error", encoded)

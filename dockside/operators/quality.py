@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from dockside.functions import rules
 from dockside.functions.text import any_number, typed_point
-from dockside.operators.skew import lookup
-from dockside.session import materialize
+from dockside.operators.skew import lookup, measure
 
 
 class Split(NamedTuple):
@@ -50,7 +49,7 @@ def split_batches(rows: DataFrame, checks: rules.Rules) -> Split:
     """
     bad_rows = split_rows(rows, checks).quarantine
     first = [F.min_by("error", "pos").alias("error"), F.min("pos").alias("error_pos")]
-    rejected = materialize(bad_rows.groupBy("batch_id").agg(*first))
+    rejected = measure(bad_rows.groupBy("batch_id").agg(*first))
     return Split(lookup(rows, rejected, ["batch_id"], "left_anti"), lookup(rows, rejected, ["batch_id"]))
 
 

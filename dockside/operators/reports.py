@@ -123,7 +123,5 @@ def _band_report(observed: DataFrame, band: Column, order: Order) -> DataFrame:
 
 def _first_in_order(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows by ``order`` ascending, in that order and numbered from 1 as ``row_no``."""
-    ranked = F.struct(F.struct(*order).alias("rank"), F.struct(*rows.columns).alias("row"))
-    gathered = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(ranked))["row"].alias("rows"))
-    numbered = gathered.select(F.posexplode("rows").alias("index", "row"))
-    return numbered.select("row.*", "index").withColumn("row_no", F.col("index") + 1).drop("index")
+    first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn("row_no", (F.monotonically_increasing_id() + 1).cast("int"))

@@ -87,6 +87,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) ->
     return HotKeys(keys, tuple(hot), tasks=math.ceil(_TASKS_PER_SHARE * sum(hot.values())))
 
 
+def is_one_file(rows: DataFrame) -> bool:
+    """Whether all rows come from a single file, which one task may have to read."""
+    return len(rows._jdf.inputFiles()) == 1
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a single file, before work that costs far more than reading them. Others stay in place."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_one_file(rows) else rows
+
+
 def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, with those of each ordinary key together in one task.
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from dockside.plans.catalog import JOBS
+from dockside.sources.tables import read_table
 from tests.support import plans_run_by, settings
 
 
@@ -54,6 +55,14 @@ def test_dropping_copies_shares_the_shuffle_of_a_large_join(spark, sample_dir):
     assert plan.count("Exchange") == 2 and "Broadcast" not in plan
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, larger_sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("many files")
+    for table in ("feed_payloads", "weather_calls"):
+        read_table(spark, larger_sample_dir, table).repartition(4).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 def all_plans(spark, name, folder):
     with plans_run_by(spark) as plans:
         JOBS[name](spark, folder).write.format("noop").mode("append").save()
@@ -61,21 +70,21 @@ def all_plans(spark, name, folder):
 
 
 @pytest.mark.parametrize(("name", "column"), [("ingest_weather", "stations#"), ("publish_station_feeds", "_url#")])
-def test_what_grows_with_the_polls_is_never_broadcast(spark, larger_sample_dir, name, column):
-    plans = all_plans(spark, name, larger_sample_dir)
+def test_what_grows_with_the_polls_is_never_broadcast(spark, many_files, name, column):
+    plans = all_plans(spark, name, many_files)
     assert column in plans and "LeftOuter" in plans
     assert not re.search("BroadcastHashJoin.*LeftOuter", plans)
 
 
-def test_only_the_bodies_of_repeated_documents_are_shuffled(spark, larger_sample_dir):
-    plan = physical_plan(JOBS["parse_station_status"](spark, larger_sample_dir))
+def test_only_the_bodies_of_repeated_documents_are_shuffled(spark, many_files):
+    plan = physical_plan(JOBS["parse_station_status"](spark, many_files))
     single, shuffled = plan.split("Exchange hashpartitioning")
     assert "LeftAnti" in single and "LeftSemi" in shuffled
 
 
-def test_the_weather_cache_takes_one_pass_and_one_checkpoint(spark, larger_sample_dir, monkeypatch):
+def test_the_weather_cache_takes_one_pass_and_one_checkpoint(spark, many_files, monkeypatch):
     kind, checkpoints = type(spark.range(0)), []
     checkpoint = kind.checkpoint
     monkeypatch.setattr(kind, "checkpoint", lambda rows: checkpoints.append(physical_plan(rows)) or checkpoint(rows))
-    JOBS["publish_weather"](spark, larger_sample_dir)
+    JOBS["publish_weather"](spark, many_files)
     assert [(plan.count("Exchange"), plan.count("MapInArrow")) for plan in checkpoints] == [(1, 1)]
