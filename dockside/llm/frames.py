@@ -86,7 +86,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, column: str) -> It
 
 def texts_of(block: pa.RecordBatch, column: str = "text") -> list[str]:
     """A column as Python strings. Null is the empty text, and bytes that are not UTF-8 become U+FFFD."""
-    return [text.decode(errors="replace") if text else "" for text in block[column].cast(pa.large_binary()).to_pylist()]
+    return [text.decode(errors="replace") for text in bytes_of(block, column)]
+
+
+def bytes_of(block: pa.RecordBatch, column: str = "text") -> list[bytes]:
+    """A column of strings as they are stored. Null is empty."""
+    return [text or b"" for text in block[column].cast(pa.large_binary()).to_pylist()]
 
 
 def _aliases(rows: DataFrame, inputs: Sequence[str]) -> list[str]:

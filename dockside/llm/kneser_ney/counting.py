@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.llm.arrays import factorize
-from dockside.llm.frames import blocks, texts_of
+from dockside.llm.frames import blocks, bytes_of
 from dockside.llm.hash_arrays import write_hash_array
 from dockside.llm.kneser_ney.model import (
     COUNTS_PER_ENTRY,
@@ -85,7 +85,7 @@ def _plan_layout(texts: DataFrame, order: int) -> Layout:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
         for block in blocks(batches):
-            pivots = windows(texts_of(block), 2)[0][1]
+            pivots = windows(bytes_of(block), 2)[0][1]
             yield pa.record_batch({"pivot": pivots[random.random(len(pivots)) < rate].view(np.int64)})
 
     sampled = scratch_table(texts.mapInArrow(sample, "pivot bigint"))
@@ -101,7 +101,7 @@ def _count_blocks(layout: Layout, wave: range, batches: Iterator[pa.RecordBatch]
     for block in blocks(batches, _BLOCK_SIZE):
         chosen = []
         for part in blocks([block]):
-            window, _ = windows(texts_of(part), layout.order)
+            window, _ = windows(bytes_of(part), layout.order)
             chosen.append(window.compress(layout.of_ngrams(*window[:2]) % wave.step == wave.start, axis=1))
         window = np.hstack(chosen)
         *_, (_, longest) = entry_hashes(window)

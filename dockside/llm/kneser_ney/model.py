@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from dockside.llm.arrays import chain, find, mix, offsets_of, ranges, run_offsets
-from dockside.llm.tokens import Tokens, ascii_spaced
+from dockside.llm.tokens import ascii_words
 from dockside.sources.folder import Folder
 
 COUNTS_PER_ENTRY = 4
@@ -29,18 +29,19 @@ _START, _END = mix(np.array([-1, -2]))
 _DESCRIPTION = "model.json"
 
 
-def windows(texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+def windows(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """A column per token, with the token in row 0 and the one ``k`` places earlier in row ``k``; the texts' offsets.
 
     Each text is followed by an end token, and preceded by start tokens that are never predicted.
     """
-    tokens = Tokens(texts, ascii_spaced)
-    padded = offsets_of(tokens.counts + order)
+    words, offsets = ascii_words(texts)
+    counts = np.diff(offsets)
+    padded = offsets_of(counts + order)
     stream = np.full(padded[-1], _START)
-    stream[ranges(padded[:-1] + order - 1, tokens.counts)] = tokens.hashes
+    stream[ranges(padded[:-1] + order - 1, counts)] = words
     stream[padded[1:] - 1] = _END
-    predicted = ranges(padded[:-1] + order - 1, tokens.counts + 1)
-    return np.stack([stream[predicted - back] for back in range(order)]), offsets_of(tokens.counts + 1)
+    predicted = ranges(padded[:-1] + order - 1, counts + 1)
+    return np.stack([stream[predicted - back] for back in range(order)]), offsets_of(counts + 1)
 
 
 def entry_hashes(window: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -152,14 +153,17 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """A matrix of 64-bit integers as one compressed value, so that a shuffle moves few rows and few bytes."""
-    return np.array(matrix.shape, np.int64).tobytes() + pa.compress(matrix.tobytes(), "zstd", asbytes=True)
+    """A matrix of hashes or counts as one compressed value, so that a shuffle moves few rows and few bytes."""
+    narrow = np.ascontiguousarray(matrix, np.min_scalar_type(matrix.max(initial=0)))
+    header = np.array([narrow.itemsize, *narrow.shape], np.int64)
+    return header.tobytes() + pa.compress(narrow.ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The matrix that :func:`pack` was given, as unsigned integers."""
-    shape = np.frombuffer(packed, np.int64, 2)
-    return np.frombuffer(pa.decompress(packed[shape.nbytes :], 8 * shape.prod(), "zstd"), np.uint64).reshape(shape)
+    """The matrix that :func:`pack` was given, as unsigned 64-bit integers."""
+    header = np.frombuffer(packed, np.int64, 3)
+    content = pa.decompress(memoryview(packed)[header.nbytes :], header.prod(), "zstd")
+    return np.frombuffer(content, f"u{header[0]}").reshape(header[1:]).astype(np.uint64, copy=False)
 
 
 def _dealt(hashes: np.ndarray, shards: range) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from dockside.llm import files
 from dockside.llm.arrays import factorize, offsets_of
-from dockside.llm.frames import blocks, carrying, texts_of
+from dockside.llm.frames import blocks, bytes_of, carrying
 from dockside.llm.hash_arrays import HashArray
 from dockside.llm.kneser_ney.model import (
     COUNTS_PER_ENTRY,
@@ -63,7 +63,7 @@ class _Questions:
     """The distinct entries that a block's tokens need: words, then the contexts and the n-grams of each order."""
 
     def __init__(self, block: pa.RecordBatch, layout: Layout):
-        parts = [windows(texts_of(part), layout.order) for part in blocks([block])]
+        parts = [windows(bytes_of(part), layout.order) for part in blocks([block])]
         window = np.hstack([window for window, _ in parts])
         self.offsets = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in parts]))
         words, pivots = window[:2]

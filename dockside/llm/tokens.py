@@ -6,7 +6,7 @@ from hashlib import blake2b
 
 import numpy as np
 
-from dockside.llm.arrays import SliceHashes, offsets_of, owners_of, ranges
+from dockside.llm.arrays import SliceHashes, chain, offsets_of, owners_of, ranges
 
 # Kinds of character. A token is a run of WORD or of SYMBOL characters, or one ALONE character.
 GAP, WORD, SYMBOL, ALONE = range(4)
@@ -15,16 +15,12 @@ GAP, WORD, SYMBOL, ALONE = range(4)
 Reading = Callable[[str], tuple[int, str]]
 
 _LATIN_1 = 256
+_CHUNKED_BYTES = 40
 
 # Much longer tokens can be built to collide under any polynomial hash modulo a power of two.
 _SAFE_LENGTH = 128
 
 
-def ascii_spaced(character: str) -> tuple[int, str]:
-    """Words lie between ASCII white space, and only A to Z are lower-cased."""
-    return GAP if character in " \t\n\v\f\r" else WORD, character.lower() if character.isascii() else character
-
-
 def spaced(character: str) -> tuple[int, str]:
     """Lower-cased words with their punctuation. A character of an East Asian script is a word of its own."""
     return GAP if character.isspace() else ALONE if _is_wide(character) else WORD, character.lower()[0]
@@ -59,8 +55,7 @@ class Tokens:
         self.characters = SliceHashes(folded + 1)
         self.hashes = self.characters.of(self.starts, self.ends)
         for token in np.flatnonzero(self.ends - self.starts > _SAFE_LENGTH):
-            digest = blake2b(folded[self.starts[token] : self.ends[token]], digest_size=8).digest()
-            self.hashes[token] = int.from_bytes(digest)
+            self.hashes[token] = _digest(folded[self.starts[token] : self.ends[token]])
 
     @property
     def counts(self) -> np.ndarray:
@@ -73,6 +68,28 @@ class Tokens:
         return owners_of(self.offsets)
 
 
+def ascii_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the runs between ASCII white space, with A to Z lower-cased, and their offsets by text.
+
+    Nothing has to be decoded for that, so words are hashed eight bytes at a time.
+    """
+    content = np.frombuffer(b" ".join([*texts, b" " * 8]).lower(), np.uint8)
+    in_word = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+
+    def chunk(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return eights[at] << (8 * np.maximum(at + 8 - end, 0)).view(np.uint64)
+
+    lengths = ends - starts
+    hashes, longer = chain(lengths.view(np.uint64), chunk(starts, ends)), np.flatnonzero(lengths > 8)
+    for done in range(8, _CHUNKED_BYTES, 8):
+        hashes[longer] = chain(hashes[longer], chunk(starts[longer] + done, ends[longer]))
+        longer = longer[lengths[longer] > done + 8]
+    hashes[longer] = [_digest(content[starts[word] : ends[word]]) for word in longer]
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+
+
 def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``n`` tokens, and their offsets by text. A shorter text is one run, if not empty."""
     sizes = np.diff(offsets)
@@ -95,6 +112,10 @@ def read_characters(points: np.ndarray, reading: Reading) -> tuple[np.ndarray, n
     return both.astype(np.uint8), both >> 8
 
 
+def _digest(values: np.ndarray) -> np.uint64:
+    return np.uint64(int.from_bytes(blake2b(values, digest_size=8).digest()))
+
+
 def _is_wide(character: str) -> bool:
     return unicodedata.east_asian_width(character) in "WF"
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from dockside.llm import arrays, frames
 from dockside.llm.hash_arrays import HashArray, write_hash_array
-from dockside.llm.tokens import Tokens, ascii_spaced, ngrams, words_and_symbols, words_only
+from dockside.llm.tokens import Tokens, ascii_words, ngrams, spaced, words_and_symbols, words_only
 
 unhurried = settings(deadline=None, max_examples=60)
 
@@ -23,17 +23,27 @@ def same_partition(left, right):
 @unhurried
 @given(st.lists(st.text("aAbéÉ \n\t\x00 🙂", max_size=25), min_size=1, max_size=5))
 def test_tokens_and_ngrams_are_equal_exactly_when_their_text_is(texts):
-    expected = [re.findall(r"[^ \t-\r]+", text.replace("A", "a")) for text in texts]
-    tokens = Tokens(texts, ascii_spaced)
+    expected = [text.lower().replace("🙂", " 🙂 ").split() for text in texts]
+    tokens = Tokens(texts, spaced)
     assert tokens.counts.tolist() == [len(found) for found in expected]
     assert same_partition(tokens.hashes.tolist(), sum(expected, []))
     runs = [tuple(found[at : at + 3]) for found in expected if found for at in range(max(1, len(found) - 2))]
     assert same_partition(ngrams(tokens.hashes, tokens.offsets, 3)[0].tolist(), runs)
 
 
+@unhurried
+@given(st.lists(st.lists(st.sampled_from([b"a", b"A", b"\0", b"\xff", b"\x1f", b"b" * 7, b"c" * 19, b" ", b"\v"]))))
+def test_ascii_words_are_equal_exactly_when_their_bytes_are(parts):
+    texts = [b"".join(each) for each in parts] + [b"x" * size + end for size in range(50) for end in (b"y", b"Y", b"z")]
+    expected = [re.findall(rb"[^ \t-\r]+", text.lower()) for text in texts]
+    hashes, offsets = ascii_words(texts)
+    assert np.diff(offsets).tolist() == [len(found) for found in expected]
+    assert same_partition(hashes.tolist(), sum(expected, []))
+
+
 def test_long_words_that_defeat_polynomial_hashes_still_differ():
     parities = [place.bit_count() % 2 for place in range(2048)]
-    hashes = Tokens(["".join(letters[bit] for bit in parities) for letters in ("ab", "ba", "AB")], ascii_spaced).hashes
+    hashes = Tokens(["".join(letters[bit] for bit in parities) for letters in ("ab", "ba", "AB")], spaced).hashes
     assert hashes[1] != hashes[0] == hashes[2]
 
 
