@@ -20,6 +20,7 @@ from dockside.session import scratch_table
 
 _STOPS = code_points(".!?…。！？؟।")
 _CLOSERS = code_points("\"')]»”’")
+_TEXT_KEY = ["doc_id", "text_hash"]
 _RESULTS = (
     "text string, n_sentences bigint, n_removed_sentences bigint, n_removed_chars bigint, "
     "removed array<struct<start: bigint, end: bigint>>"
@@ -50,29 +51,38 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     A null text stays null, and a text that loses everything becomes empty. Rows that share a ``doc_id`` tie, so
     neither is a repeat of the other. A row without ``doc_id`` loses only what it repeats itself.
 
-    Only (hash, doc_id) pairs are shuffled to find the repeats; a span that a third of all documents have is
-    pre-aggregated and salted. The texts are shuffled once, to meet their lists of repeats.
+    The texts are shuffled once, to meet their lists of :func:`repeated_spans`.
     """
 
-    def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            spans = _Spans(texts_of(block), rule)
-            distinct, _ = factorize(spans.keys)
-            doc_ids = block["doc_id"].take(spans.owners[distinct])
-            yield pa.record_batch({"span": spans.hashes[distinct].view(np.int64), "doc_id": doc_ids})
-
     def step(rows: DataFrame) -> DataFrame:
-        known = rows.select(F.col("doc_id").cast("long"), "text").dropna()
-        spans = scratch_table(known.mapInArrow(list_spans, "span bigint, doc_id bigint"))
-        holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        later = lookup(spans, holders.where("first < last").drop("last"), ["span"]).where("doc_id > first")
-        repeats = later.groupBy("doc_id").agg(F.collect_set("span").alias("repeats"))
-        marked = rows.join(repeats.hint("shuffle_hash"), "doc_id", "left")
+        repeats = repeated_spans(rows, rule).hint("shuffle_hash")
+        marked = rows.withColumn("text_hash", F.xxhash64("text")).join(repeats, _TEXT_KEY, "left").drop("text_hash")
         return annotate(marked, _RESULTS, lambda block: _cut(block, rule), ["text", "repeats"]).drop("repeats")
 
     return carrying(docs, DOCUMENT, step)
 
 
+def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+    """By ``doc_id`` and ``text_hash``, the ``repeats`` of a text: the hashes of its spans that a lesser id has too.
+
+    A list belongs to one text, so it stays short however many rows share an id. Only hashes and ids are shuffled, and
+    a span that a third of all documents have is pre-aggregated and salted. Null ids and null texts have no repeats.
+    """
+
+    def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            spans = _Spans(texts_of(block), rule)
+            distinct, _ = factorize(spans.keys)
+            owners = block.select(_TEXT_KEY).take(spans.owners[distinct])
+            yield owners.append_column("span", pa.array(spans.hashes[distinct].view(np.int64)))
+
+    known = docs.select(F.col("doc_id").cast("long"), "text").dropna().withColumn("text_hash", F.xxhash64("text"))
+    spans = scratch_table(known.mapInArrow(list_spans, "doc_id bigint, text_hash bigint, span bigint"))
+    holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = lookup(spans, holders.where("first < last").drop("last"), ["span"]).where("doc_id > first")
+    return later.groupBy(*_TEXT_KEY).agg(F.collect_set("span").alias("repeats"))
+
+
 class _Spans:
     """The sentences of a block of texts, and the shortest span that starts and that ends at each of them."""
 

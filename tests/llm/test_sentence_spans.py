@@ -2,7 +2,7 @@
 
 import random
 
-from dockside.llm.sentence_spans import SpanRule, remove_repeated_spans
+from dockside.llm.sentence_spans import SpanRule, remove_repeated_spans, repeated_spans
 from tests.llm.support import ODD_TEXTS, assert_carried, by_id, documents, prose, with_clashes
 
 PASSAGE = prose("passage", 6)
@@ -63,6 +63,14 @@ def test_odd_texts_stay_and_a_very_long_one_loses_its_own_repeat(spark):
     assert remains(spark, [*ODD_TEXTS, *ODD_TEXTS, f"{long} {PASSAGE}"]) == [*ODD_TEXTS, *ODD_TEXTS, long]
 
 
+def test_many_texts_under_one_id_each_get_only_their_own_repeats(spark):
+    passages = [prose(number, 3) for number in range(40)]
+    docs = documents(spark, [*enumerate(passages), *((99, f"Copy {n}. {text}") for n, text in enumerate(passages))])
+    assert [(row.doc_id, len(row.repeats)) for row in repeated_spans(docs).collect()] == [(99, 1)] * 40
+    remaining = {row.text for row in remove_repeated_spans(docs).collect()}
+    assert remaining == {*passages, *(f"Copy {n}." for n in range(40))}
+
+
 def test_ties_null_ids_clashing_names_and_an_empty_table(spark):
     rows = [(1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (2, "Other."), (None, f"{PASSAGE} {PASSAGE}")]
     cut = remove_repeated_spans(with_clashes(documents(spark, rows), "span", "first", "repeats", "removed"))
