@@ -12,14 +12,16 @@ for one task. Pairs exist only inside a task, which returns a row per text.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockside.llm.arrays import flattened, lists_of, mix, offsets_of, owners_of, portions, ranges, run_offsets
+from dockside.llm.arrays import chain, flattened, lists_of, mix, offsets_of, owners_of, portions, ranges, run_offsets
 from dockside.llm.frames import DOCUMENT, annotate, keeping_columns, texts_of, whole_groups
 from dockside.llm.tokens import Tokens, ngrams, spaced
 from dockside.operators.components import label_components, least_connected
@@ -30,6 +32,7 @@ TEXTS_PER_BLOCK = Limit("spark.dockside.llm.textsPerBlock", 192)
 
 _SHINGLES_PER_BLOCK = 500_000
 _PAIRS_AT_ONCE = 50_000
+_BITS_AT_ONCE = 512
 _VALUE_BYTES = 2
 
 # In a tile, a text meets the others of its own block, or it is on the left and meets those on the right.
@@ -209,8 +212,12 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _likely_pairs(tiles: pa.RecordBatch, similarity: Similarity, schedule: Sequence) -> Iterator[np.ndarray]:
-    """The row pairs that survive pruning. A pair belongs to the first band on which it agrees, so it comes once."""
+    """The row pairs that survive pruning.
+
+    Near copies meet in most bands. A pair belongs to the first, and leaves the others before any value is compared.
+    """
     signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint16).reshape(len(tiles), -1)
+    band_keys = reduce(chain, signatures.reshape(len(tiles), similarity.bands, -1).T.astype(np.uint64, order="C"))
     sides, bands, rows = tiles["side"].to_numpy(), tiles["band"].to_numpy(), np.arange(len(tiles))
     offsets = run_offsets(tiles["tile"].to_numpy())
     tile = owners_of(offsets)
@@ -220,13 +227,15 @@ def _likely_pairs(tiles: pa.RecordBatch, similarity: Similarity, schedule: Seque
     counts = ends - firsts
     for portion in portions(counts, _PAIRS_AT_ONCE):
         a, b = np.repeat(rows[portion], counts[portion]), ranges(firsts[portion], counts[portion])
+        for band, keys in enumerate(band_keys[: bands[portion].max()]):
+            unmet = (keys[a] != keys[b]) | (bands <= band)[a]
+            a, b = a[unmet], b[unmet]
         matches = np.zeros(len(a), np.int64)
         for values, needed in schedule:
             matches += np.count_nonzero(signatures[a, values] == signatures[b, values], axis=1)
             likely = matches >= needed
             a, b, matches = a[likely], b[likely], matches[likely]
-        agreed = (signatures[a] == signatures[b]).reshape(-1, similarity.bands, similarity.band_size).all(axis=2)
-        yield np.stack([a, b])[:, agreed.argmax(axis=1) == bands[a]]
+        yield np.stack([a, b])
 
 
 def _verified(tiles: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -241,12 +250,24 @@ def _verified(tiles: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray
     sizes = np.array([len(values) for values in sets])
     offsets, distances = flattened(tiles["partners"])
     a = owners_of(offsets)
-    b, common = a + distances, np.zeros(len(a), np.int64)
-    for row in np.flatnonzero(np.diff(offsets)):
-        pairs = slice(offsets[row], offsets[row + 1])
-        theirs = np.concatenate([sets[partner] for partner in b[pairs]])
-        shared = sets[row].take(np.searchsorted(sets[row], theirs), mode="clip") == theirs
-        common[pairs] = np.add.reduceat(shared, offsets_of(sizes[b[pairs]])[:-1], dtype=np.int64)
+    b = a + distances
+    common = _intersection_sizes(sets, a, b)
     jaccard = common / (sizes[a] + sizes[b] - common)
     linked = jaccard >= similarity.threshold
     return a[linked], b[linked], jaccard[linked]
+
+
+def _intersection_sizes(sets: Sequence[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What each pair of sets has in common, counted on bitmaps with one bit per shingle that several sets hold."""
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    holders = np.diff(run_offsets(shingles[order]))
+    owners = owners_of(offsets_of([len(values) for values in sets]))[order[np.repeat(holders > 1, holders)]]
+    offsets = offsets_of(holders[holders > 1])
+    bits, common = owners_of(offsets) % _BITS_AT_ONCE, np.zeros(len(a), np.int64)
+    for start, end in pairwise([*offsets[:-1:_BITS_AT_ONCE], offsets[-1]]):
+        held = np.zeros((len(sets), _BITS_AT_ONCE), bool)
+        held[owners[start:end], bits[start:end]] = True
+        for words in np.packbits(held, axis=1).view(np.uint64).T:
+            common += np.bitwise_count(words[a] & words[b])
+    return common
