@@ -1,7 +1,8 @@
 """Removing repeated passages by sliding spans of sentences.
 
 This is the deduplication of Raffel et al., "Exploring the Limits of Transfer Learning with a Unified Text-to-Text
-Transformer" (2020), with spans that adapt to very short and very long sentences.
+Transformer" (2020), with spans that adapt to very short and very long sentences. Long sentences are divided as in
+Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockside.llm.arrays import SliceHashes, chain, factorize, find, flattened, owners_of
+from dockside.llm.arrays import SliceHashes, chain, factorize, find, flattened, offsets_of, owners_of
 from dockside.llm.frames import DOCUMENT, annotate, blocks, carrying, texts_of
 from dockside.llm.tokens import Tokens, code_points, spaced
 from dockside.operators.skew import lookup
@@ -33,11 +35,16 @@ class SpanRule:
 
     It takes more of them until it has ``least_words``, because a few short sentences repeat by chance. It makes do
     with fewer once it has ``enough_words``, so that a passage of one or two long sentences is found as well.
+
+    A passage that starts or stops within a sentence may hold no such run. So sentences are divided into *clauses* of up
+    to ``clause_words``, at places that depend only on the words there, and the ``enough_words`` from the start of each
+    clause are a span too. No verbatim repeat of ``clause_words + enough_words`` words, 51 by default, then stays whole.
     """
 
     sentences: int = 3
     least_words: int = 25
     enough_words: int = 30
+    clause_words: int = 21
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -45,8 +52,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Sentences end at a word with a closing full stop, question or exclamation mark, and at line breaks. Spans are
     equal if their lower-cased words are. The first occurrence, by ``doc_id`` and then by position, stays, unless it
-    overlaps a repeat. Added are ``n_sentences``, ``n_removed_sentences``, ``n_removed_chars`` and the ``removed``
-    ranges of code points in the old text, with exclusive ends. All other characters stay as they were.
+    overlaps a repeat. A sentence that is repeated only in part loses just the clauses that are repeated whole. Added
+    are ``n_sentences``, ``n_removed_sentences`` (those that went whole), ``n_removed_chars`` and the ``removed`` ranges
+    of code points in the old text, with exclusive ends. All other characters stay as they were.
 
     A null text stays null, and a text that loses everything becomes empty. Rows that share a ``doc_id`` tie, so
     neither is a repeat of the other. A row without ``doc_id`` loses only what it repeats itself.
@@ -84,36 +92,48 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
 
 class _Spans:
-    """The sentences of a block of texts, and the shortest span that starts and that ends at each of them."""
+    """The spans of a block of texts, in order. They and the bounds of ``sentences`` and ``clauses`` count words."""
 
     def __init__(self, texts: Sequence[str], rule: SpanRule):
         self.words = Tokens(texts, spaced)
-        self.bounds = np.concatenate([[0], np.flatnonzero(_ends_sentence(self.words)) + 1])
-        self.offsets = np.searchsorted(self.bounds, self.words.offsets)
-        self.text_of_sentence = owners_of(self.offsets)
-        count = len(self.text_of_sentence)
-        each = np.arange(count)
-        mirrored = self.bounds[-1] - self.bounds[::-1]
-        starts = np.concatenate([each, count - _span_ends(mirrored, rule)])
-        ends = np.concatenate([_span_ends(self.bounds, rule), count - each])
-        whole = (starts >= 0) & (ends <= count)
-        starts, ends = np.divmod(np.unique(starts[whole] * (count + 1) + ends[whole]), count + 1)
-        inside = self.text_of_sentence[starts] == self.text_of_sentence[ends - 1]
-        self.starts, self.ends = starts[inside], ends[inside]
-        self.owners = self.text_of_sentence[self.starts]
-        self.hashes = SliceHashes(self.words.hashes).of(self.bounds[self.starts], self.bounds[self.ends])
+        stops = _ends_sentence(self.words)
+        self.sentences = _bounds(stops)
+        self.clauses = _bounds(_ends_clause(self.words.hashes, stops, rule.clause_words))
+        openings = self.clauses[:-1]
+        spans = np.hstack([_sentence_runs(self.sentences, rule), [openings, openings + rule.enough_words]])
+        starts, ends = spans[:, np.lexsort(spans[::-1])]
+        owners = self.text_at(starts)
+        distinct = (np.diff(starts, prepend=-1) != 0) | (np.diff(ends, prepend=-1) != 0)
+        kept = distinct & (ends <= self.words.offsets[owners + 1])
+        self.starts, self.ends, self.owners = starts[kept], ends[kept], owners[kept]
+        self.hashes = SliceHashes(self.words.hashes).of(self.starts, self.ends)
         self.keys = chain(self.hashes, self.owners.view(np.uint64))
 
-    def repeated_sentences(self, repeats: pa.Array) -> np.ndarray:
-        """Which sentences lie in a span that is among its text's ``repeats``, or that the text has had before."""
+    def text_at(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text that holds each of these words."""
+        return np.searchsorted(self.words.offsets, places, side="right") - 1
+
+    def repeated_clauses(self, repeats: pa.Array) -> np.ndarray:
+        """Which clauses lie in a span that is among its text's ``repeats``, or that the text has had before."""
         offsets, hashes = flattened(repeats)
         listed = np.sort(chain(hashes.view(np.uint64), owners_of(offsets).view(np.uint64)))
         repeated = np.ones(len(self.keys), bool)
         repeated[np.unique(self.keys, return_index=True)[1]] = False
         repeated[find(listed, self.keys)[0]] = True
-        opened, closed = (np.bincount(side[repeated], minlength=len(self.bounds)) for side in (self.starts, self.ends))
+        firsts = np.searchsorted(self.clauses, self.starts[repeated])
+        beyond = np.searchsorted(self.clauses, self.ends[repeated], side="right") - 1
+        opened, closed = (np.bincount(side, minlength=len(self.clauses)) for side in (firsts, beyond))
         return np.cumsum(opened - closed)[:-1] > 0
 
+    def sentence_counts(self, chosen: np.ndarray) -> np.ndarray:
+        """For each text, how many sentences consist of ``chosen`` clauses only."""
+        others = offsets_of(~chosen)[np.searchsorted(self.clauses, self.sentences)]
+        return np.diff(np.searchsorted(self.sentences[:-1][np.diff(others) == 0], self.words.offsets))
+
+
+def _bounds(ends: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.flatnonzero(ends) + 1])
+
 
 def _ends_sentence(words: Tokens) -> np.ndarray:
     last, before = words.points[words.ends - 1], words.points[np.maximum(words.ends - 2, words.starts)]
@@ -123,6 +143,23 @@ def _ends_sentence(words: Tokens) -> np.ndarray:
     return ends
 
 
+def _ends_clause(hashes: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """The ``stops``, and of every ``length`` words in a row without one, the first that has the least hash."""
+    passed = offsets_of(stops)
+    unbroken, ends = np.flatnonzero(passed[length:] == passed[:-length]), stops.copy()
+    if len(unbroken):
+        ends[unbroken + sliding_window_view(hashes.astype(np.uint16), length)[unbroken].argmin(axis=1)] = True
+    return ends
+
+
+def _sentence_runs(bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The word offsets, starts above ends, of the shortest span that starts and that ends at each sentence."""
+    count = len(bounds) - 1
+    each, mirrored = np.arange(count), bounds[-1] - bounds[::-1]
+    runs = np.hstack([[each, _span_ends(bounds, rule)], [count - _span_ends(mirrored, rule), count - each]])
+    return bounds[runs[:, (runs[0] >= 0) & (runs[1] <= count)]]
+
+
 def _span_ends(bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
     """The end of the shortest span from each sentence on, given the word offsets of the sentences."""
     least, enough = (np.searchsorted(bounds, bounds[:-1] + words) for words in (rule.least_words, rule.enough_words))
@@ -132,19 +169,20 @@ def _span_ends(bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
 def _cut(block: pa.RecordBatch, rule: SpanRule) -> tuple:
     texts = texts_of(block)
     spans = _Spans(texts, rule)
-    gone = np.flatnonzero(spans.repeated_sentences(block["repeats"]))
-    owners = spans.text_of_sentence[gone]
+    repeated = spans.repeated_clauses(block["repeats"])
+    gone = np.flatnonzero(repeated)
+    owners = spans.text_at(spans.clauses[gone])
     opens = (np.diff(gone, prepend=-2) > 1) | (np.diff(owners, prepend=-1) > 0)
     origins = spans.words.text_starts[owners[opens]]
-    starts = spans.words.starts[spans.bounds[gone[opens]]] - origins
-    ends = spans.words.ends[spans.bounds[gone[np.roll(opens, -1)] + 1] - 1] - origins
+    starts = spans.words.starts[spans.clauses[gone[opens]]] - origins
+    ends = spans.words.ends[spans.clauses[gone[np.roll(opens, -1)] + 1] - 1] - origins
     removed = [[] for _ in texts]
     for row, start, end in zip(owners[opens].tolist(), starts.tolist(), ends.tolist()):
         removed[row].append(_with_gap(texts[row], start, end))
     present = block["text"].is_valid().to_pylist()
     remains = [_without(text, cuts) if known else None for text, cuts, known in zip(texts, removed, present)]
     lost = [sum(end - start for start, end in cuts) for cuts in removed]
-    return remains, np.diff(spans.offsets), np.bincount(owners, minlength=len(texts)), lost, removed
+    return remains, spans.sentence_counts(np.ones_like(repeated)), spans.sentence_counts(repeated), lost, removed
 
 
 def _with_gap(text: str, start: int, end: int) -> tuple[int, int]:

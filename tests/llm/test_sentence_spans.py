@@ -3,7 +3,7 @@
 import random
 
 from dockside.llm.sentence_spans import SpanRule, remove_repeated_spans, repeated_spans
-from tests.llm.support import ODD_TEXTS, assert_carried, by_id, documents, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, assert_carried, by_id, documents, prose, with_clashes, words
 
 PASSAGE = prose("passage", 6)
 
@@ -58,6 +58,34 @@ def test_short_phrases_stay_and_one_long_sentence_goes(spark):
     assert remains(spark, texts) == [short, short, texts[2], "B. C.", east_asian, "你好。"]
 
 
+def test_a_passage_of_51_words_is_cut_however_it_is_punctuated_and_wherever_it_is_pasted(spark):
+    rng = random.Random(1)
+
+    def punctuated(seed, count, rate):
+        return [word + "." * (rng.random() < rate) for word in words(seed, count)]
+
+    rates = [0, 0.02, 0.05, 0.1, 0.3] * 40
+    passages = [punctuated(number, 51, rate) for number, rate in enumerate(rates)]
+    parts = [
+        (punctuated(f"before {n}", rng.randrange(40), 0.05), passage, punctuated(f"after {n}", rng.randrange(40), 0.05))
+        for n, passage in enumerate(passages * 2)
+    ]
+    texts = [" ".join([*before, *passage, *after]) for before, passage, after in parts]
+    found = remains(spark, texts)
+    assert found[: len(passages)] == texts[: len(passages)]
+    for text, (before, passage, after) in list(zip(found, parts))[len(passages) :]:
+        assert " ".join(passage) not in text
+        assert text.startswith(" ".join(before)) and text.endswith(" ".join(after))
+
+
+def test_a_text_without_punctuation_loses_the_repeated_clauses_but_no_sentence(spark):
+    shared, edge = words("shared", 2_000), SpanRule().clause_words
+    texts = [" ".join([*words(number, 100), *shared, *words(number + 2, 100)]) for number in (1, 2)]
+    first, later = remove_repeated_spans(documents(spark, texts)).orderBy("doc_id").collect()
+    assert first.text == texts[0] and 200 <= len(later.text.split()) < 200 + 3 * edge
+    assert (later.n_sentences, later.n_removed_sentences, len(later.removed)) == (1, 0, 1)
+
+
 def test_odd_texts_stay_and_a_very_long_one_loses_its_own_repeat(spark):
     long = f"{PASSAGE} {prose(2, 12_000)}"
     assert remains(spark, [*ODD_TEXTS, *ODD_TEXTS, f"{long} {PASSAGE}"]) == [*ODD_TEXTS, *ODD_TEXTS, long]
