@@ -18,7 +18,7 @@ from dockside.llm.arrays import SliceHashes, chain, factorize, find, flattened,
 from dockside.llm.frames import DOCUMENT, annotate, blocks, carrying, texts_of
 from dockside.llm.tokens import Tokens, code_points, spaced
 from dockside.operators.skew import lookup
-from dockside.session import scratch_table
+from dockside.session import scratch_table, transient_table
 
 _STOPS = code_points(".!?…。！？؟।")
 _CLOSERS = code_points("\"')]»”’")
@@ -75,6 +75,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
     A list belongs to one text, so it stays short however many rows share an id. Only hashes and ids are shuffled, and
     a span that a third of all documents have is pre-aggregated and salted. Null ids and null texts have no repeats.
+    Each step is written out, so that its shuffle files are freed before the next step makes its own.
     """
 
     def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +86,11 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
             yield owners.append_column("span", pa.array(spans.hashes[distinct].view(np.int64)))
 
     known = docs.select(F.col("doc_id").cast("long"), "text").dropna().withColumn("text_hash", F.xxhash64("text"))
-    spans = scratch_table(known.mapInArrow(list_spans, "doc_id bigint, text_hash bigint, span bigint"))
-    holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = lookup(spans, holders.where("first < last").drop("last"), ["span"]).where("doc_id > first")
-    return later.groupBy(*_TEXT_KEY).agg(F.collect_set("span").alias("repeats"))
+    with transient_table(known.mapInArrow(list_spans, "doc_id bigint, text_hash bigint, span bigint")) as spans:
+        holders = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        shared = scratch_table(holders.where("first < last").drop("last"))
+        later = lookup(spans, shared, ["span"]).where("doc_id > first")
+        return scratch_table(later.groupBy(*_TEXT_KEY).agg(F.collect_set("span").alias("repeats")))
 
 
 class _Spans:
