@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from dockside.functions import json_values as js
 from dockside.functions import once, rules
 from dockside.functions.rules import CACHE_SECONDS, METRICS
 from dockside.operators import documents
+from dockside.operators.batches import run_numbers
 from dockside.operators.documents import INFORMATION, STATUS, StationFeed
+from dockside.operators.parcels import apply_to_ranges
 from dockside.operators.skew import hot_keys, on_all_cores
 from dockside.operators.throttle import serve_from_cache
 from dockside.session import materialize
@@ -18,7 +22,6 @@ from dockside.sources.tables import ARRIVAL, POINT, STATUS_COLUMNS
 WEATHER_TOPIC = "weather_data"
 
 _MESSAGE_READERS = INFORMATION.readers | STATUS.readers | dict.fromkeys([*METRICS, "timestamp"], js.as_number)
-_RECORDS_PER_PIECE = 4096
 
 
 class Publication(NamedTuple):
@@ -119,15 +122,20 @@ def parse_json_records(messages: DataFrame) -> DataFrame:
 def status_arrays(status_log: DataFrame) -> DataFrame:
     """Each status poll as one row again: its ``batch_id`` and a ``body`` of its distinct records in ``pos`` order.
 
-    The row is as large as the document that the poll came from. Copies are dropped and records are sorted in
-    pieces of bounded size, so that even a huge poll only has to be concatenated in one place.
+    The row is as large as the document that the poll came from. The records are shuffled once, in compressed parcels.
     """
-    record = F.struct("pos", F.struct(*STATUS_COLUMNS).alias("record"))
-    pieces = status_log.groupBy("batch_id", F.floor(F.col("pos") / _RECORDS_PER_PIECE).alias("piece")).agg(
-        F.sort_array(F.collect_set(record))["record"].alias("records")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "records")))
-    return pieces.groupBy("batch_id").agg(F.flatten(in_order["records"]).alias("body"))
+    records = status_log.select(*ARRIVAL, *STATUS_COLUMNS)
+    schema = records.select("batch_id", F.array(F.struct(*STATUS_COLUMNS)).alias("body")).schema.toNullable()
+    return apply_to_ranges(records, "batch_id", _as_polls, schema)
+
+
+def _as_polls(records: pa.Table) -> pa.Table:
+    order = [(column, "ascending") for column in (*ARRIVAL, *STATUS_COLUMNS)]
+    in_order = pa.concat_batches(records.sort_by(order, null_placement="at_start").to_batches())
+    starts = np.flatnonzero(np.diff(run_numbers(in_order, ["batch_id"]), prepend=-1))
+    listed = in_order.select(STATUS_COLUMNS).to_struct_array()
+    bodies = pa.ListArray.from_arrays(np.append(starts, len(listed)), listed)
+    return pa.table({"batch_id": in_order["batch_id"].take(starts), "body": bodies})
 
 
 def _encode_documents(payloads: DataFrame, feed: StationFeed, addresses: DataFrame) -> DataFrame:

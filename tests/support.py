@@ -99,6 +99,19 @@ def plans_run_by(spark):
     plans += [each.physicalPlanDescription() for each in new]
 
 
+def shuffled_bytes(rows):
+    """Compute ``rows``, and add up what all their shuffles write."""
+
+    def below(node):
+        written, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def distance_km(a, b):
     """The textbook haversine formula, for (lat, lon) pairs."""
     north, east = math.radians(b[0] - a[0]), math.radians(b[1] - a[1])

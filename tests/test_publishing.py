@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +13,19 @@ from dockside.plans import publish, streams
 from dockside.sources.broker import FolderBroker, KafkaBroker, wire_format
 from dockside.sources.store import Store
 from dockside.sources.tables import STATION_COLUMNS, STATUS_COLUMNS
-from tests.support import assert_same_rows, discovery_body, distinct_records, document, frame, tuples
+from tests.support import (
+    T0,
+    assert_same_rows,
+    discovery_body,
+    distinct_records,
+    document,
+    frame,
+    polled,
+    settings,
+    shuffled_bytes,
+    status,
+    tuples,
+)
 
 WANTED_KEYS = {"station_information": STATION_COLUMNS, "station_status": STATUS_COLUMNS}
 
@@ -151,3 +164,37 @@ def test_a_huge_poll_is_exported_in_order(spark):
     rows = [{"batch_id": 1, "pos": pos, "last_reported": pos} for pos in range(9999, -5, -1)]
     [poll] = messages.status_arrays(frame(spark, "status_log", rows + rows[:7])).collect()
     assert [record["last_reported"] for record in poll.body] == list(range(-4, 10000))
+
+
+def test_the_export_shuffles_a_few_bytes_per_record(spark):
+    chance = random.Random(0)
+
+    def reading(number):
+        bikes, docks, age = chance.randrange(30), chance.randrange(30), chance.randrange(900)
+        return status(f"stop-{number}", bikes, docks, last_reported=T0 - age)
+
+    log = [row for poll in range(200) for row in polled(poll, *map(reading, range(100)))]
+    assert 0 < shuffled_bytes(messages.status_arrays(frame(spark, "status_log", log))) < 10 * len(log)
+
+
+@pytest.mark.parametrize("records_per_task", [7, 100, 100_000])
+def test_scattered_polls_are_exported_whole(spark, records_per_task):
+    chance, columns = random.Random(1), ("pos", *STATUS_COLUMNS)
+    sizes = {None: 2, -(2**63): 3, 2**63 - 2: 1, 2**63 - 1: 4, 99: 300} | dict.fromkeys(range(-5, 25), 6)
+    log = [
+        {"batch_id": poll, "pos": chance.choice([None, 0, pos, pos, pos])}
+        | status(chance.choice([None, "", "a", "é"]), chance.choice([None, 0, 2**62 + 1]))
+        for poll, size in sizes.items()
+        for pos in range(size)
+    ]
+
+    def body(poll):
+        rows = {tuple(row[column] for column in columns) for row in log if row["batch_id"] == poll}
+        return [row[1:] for row in sorted(rows, key=lambda row: [(value is not None, value) for value in row])]
+
+    scattered = frame(spark, "status_log", chance.sample(log * 2, 2 * len(log))).repartition(3)
+    limits = {"spark.dockside.recordsPerTask": records_per_task, "spark.sql.execution.arrow.maxRecordsPerBatch": 40}
+    with settings(spark, limits):
+        polls = messages.status_arrays(scattered).collect()
+    assert len(polls) == len(sizes)
+    assert {poll.batch_id: list(map(tuple, poll.body)) for poll in polls} == {poll: body(poll) for poll in sizes}
