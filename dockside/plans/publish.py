@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dockside.functions.rules import METRICS
 from dockside.operators import messages
+from dockside.operators.skew import distinct_in_shares
 from dockside.session import output_folder
 from dockside.sources.broker import Broker, FolderBroker
 from dockside.sources.store import Store
@@ -36,7 +37,8 @@ def publish_station_information(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, broker: Broker | None = None
 ) -> DataFrame:
     """Publish the station log, one message per record, to fill the station topic for a new consumer."""
-    records = read_table(spark, data_dir, "station_info_log").select(*ARRIVAL, *STATION_COLUMNS).distinct()
+    log = read_table(spark, data_dir, "station_info_log").select(*ARRIVAL, *STATION_COLUMNS)
+    records = distinct_in_shares(log, ARRIVAL)
     return _send(messages.station_messages(records), output_folder(spark, output_dir), broker)
 
 
@@ -44,7 +46,8 @@ def publish_station_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, broker: Broker | None = None
 ) -> DataFrame:
     """Publish the status log, one message per record, to fill the status topic for a new consumer."""
-    records = read_table(spark, data_dir, "status_log").select(*ARRIVAL, *STATUS_COLUMNS).distinct()
+    log = read_table(spark, data_dir, "status_log").select(*ARRIVAL, *STATUS_COLUMNS)
+    records = distinct_in_shares(log, ARRIVAL)
     return _send(messages.status_messages(records), output_folder(spark, output_dir), broker)
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockside.operators import messages
 from dockside.plans import publish, streams
@@ -23,8 +24,10 @@ from tests.support import (
     polled,
     settings,
     shuffled_bytes,
+    station,
     status,
     tuples,
+    write_tables,
 )
 
 WANTED_KEYS = {"station_information": STATION_COLUMNS, "station_status": STATUS_COLUMNS}
@@ -134,6 +137,25 @@ def test_station_messages_read_back_as_their_source(spark, folder):
     assert_same_rows(publish.publish_station_information(spark, folder), [row[:4] for row in sent])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "record"),
+    [
+        (publish.publish_station_status, "status_log", status),
+        (publish.publish_station_information, "station_info_log", station),
+    ],
+)
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_a_longer_log_is_published_by_more_tasks_not_larger_ones(spark, tmp_path, out, job, table, record, size):
+    log = polled(1, *(record(f"stop-{number}") for number in range(size)))
+    with settings(spark, {"spark.dockside.recordsPerTask": 200}):
+        sent = job(spark, write_tables(tmp_path / "in", **{table: log + log[::10]}), out)
+    shares = Counter(tuples(sent, F.spark_partition_id()))
+    assert shares.total() == size and max(shares.values()) < 300
+    assert_same_rows(FolderBroker(f"{out}/topics").read_like(sent), sent)
+    before_the_shuffle = sent._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "Aggregate" not in before_the_shuffle
+
+
 def test_a_failed_delivery_raises(spark, sample_dir, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(Exception, match="file"):

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from dockside.operators import timeline
 from dockside.operators.components import label_components
-from dockside.operators.skew import hot_keys, lookup
+from dockside.operators.skew import distinct_in_shares, hot_keys, lookup
 from dockside.operators.throttle import serve_from_cache, throttle
 from dockside.operators.timeline import Timeline, as_of_join
-from tests.support import assert_same_rows, frame, plans_run_by, settings, tuples
+from tests.support import assert_same_rows, frame, plans_run_by, settings, shuffled_bytes, tuples
 
 EVENT = "key string, time double, id bigint, value bigint"
 
@@ -151,3 +151,13 @@ def test_components_of_a_chain_a_star_and_loners(spark, any_limits):
     groups = labelled.groupBy("component").agg(F.min("node").alias("least"), F.max("node"), F.count("*"))
     expected = [(0, 149, 150), (200, 259, 60), (300, 300, 1), (301, 302, 2), (303, 303, 1)]
     assert_same_rows(groups.drop("component"), expected)
+
+
+def test_many_copies_of_a_row_collapse_before_they_are_dealt_out(spark):
+    def deduplicated(copies):
+        return distinct_in_shares(frame(spark, EVENT, rows + rows[:1] * copies), ["id"])
+
+    rows = [*events(0, size=50), ("same id", None, 0, None), ("no id", None, None, None)]
+    with settings(spark, {"spark.dockside.hotKeyRows": 100}):
+        assert_same_rows(deduplicated(1000), rows)
+        assert shuffled_bytes(deduplicated(9000)) < shuffled_bytes(deduplicated(1000)) + 500
