Read each delivery of stream_status_weather_join three times, not six

Symptom: stream_status_weather_join scanned both logs of a delivery five or six times, and checkpointed its weather twice in a row.
Evidence: On the tenfold tables it read 61,534,675 rows in 59 scans and 95 stages; separate passes only looked for hot keys, time spans and the weather rows.
Fix: One pass now takes the weather rows, the status slots and the sample for hot keys; readings get their two slots after they are located, and are checkpointed once with the stored ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1478 -> 1417 s, shuffle 3.91 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 3.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5400 -> 5188 s, shuffle 23.44 -> 22.40 GB, spill 7.00 -> 6.85 GB, read 39.38 -> 24.19 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 973 -> 1007 MB; with hot keys, at 1 GB of input CPU 1460 -> 1318 s, shuffle 3.73 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 3.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,11 +1,14 @@
 """Telling new rows from those that a store has already taken in."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockside.functions.clock import DAY
 from dockside.operators.skew import lookup
 from dockside.session import materialize
 from dockside.sources.store import Change, Store, append
@@ -26,14 +29,17 @@ def unseen(rows: DataFrame, store: Store, table: str, keys: Sequence[str], disti
     return lookup(rows, known, keys, "left_anti", distinct).select(*rows.columns)
 
 
-def stored_during(rows: DataFrame, time: str, store: Store, table: str, model: DataFrame) -> DataFrame:
+def stored_during(
+    rows: DataFrame, time: str, store: Store, table: str, model: DataFrame, times: Iterable[int] | None = None
+) -> DataFrame:
     """The rows of a table filed by day whose ``time`` lies between the least and greatest of ``rows`` on that day.
 
     The ranges reach the scan, so the files that earlier loads of the same day wrote are skipped by their statistics.
+    If the ``times`` that occur in ``rows`` are known already, the rows themselves are not read.
     """
     if table not in store:
         return model.limit(0)
-    spans = rows.groupBy("day").agg(F.min(time), F.max(time)).collect()
+    spans = rows.groupBy("day").agg(F.min(time), F.max(time)).collect() if times is None else _daily_spans(times)
     days = [store.read(table, [day]).where(F.col(time).between(least, greatest)) for day, least, greatest in spans]
     return reduce(DataFrame.union, days, store.read(table, []))
 
@@ -50,3 +56,10 @@ def in_arrival_order(log: DataFrame, arrival: str, parts: int) -> list[DataFrame
     starts = log.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0] * parts
     from_start = [F.lit(True), *(F.col(arrival) >= start for start in starts[1:]), F.lit(False)]
     return [log.where(here & ~later) for here, later in zip(from_start, from_start[1:])]
+
+
+def _daily_spans(times: Iterable[int]) -> list[tuple[date, int, int]]:
+    by_day = defaultdict(list)
+    for time in times:
+        by_day[date(1970, 1, 1) + timedelta(days=time // DAY)].append(time)
+    return [(day, min(of_day), max(of_day)) for day, of_day in by_day.items()]

@@ -69,19 +69,34 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, *(totals.get.get(name) or 0 for name in ("count", "size")))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotKeys:
+def skim(rows: DataFrame, keep: Column, *totals: Column) -> tuple[DataFrame, list]:
+    """Materialize the rows that pass ``keep``, and compute the aggregates ``totals`` over all rows in the same pass."""
+    noted, names = Observation(), [f"total_{index}" for index in range(len(totals))]
+    kept = materialize(rows.observe(noted, *(total.alias(name) for total, name in zip(totals, names))).where(keep))
+    return kept, [noted.get[name] for name in names]
+
+
+def in_sample(rows: DataFrame) -> Column:
+    """A filter that draws a ``sample`` for :func:`hot_keys`."""
+    return F.rand(seed=0) < _sample_rate(rows)
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], at_most: float = math.inf, sample: DataFrame | None = None
+) -> HotKeys:
     """The keys that have more rows than both ``spark.dockside.hotKeyRows`` and an even shuffle partition.
 
     There are fewer such keys than shuffle partitions, which bounds what is collected. Rows are counted in a
     sample of the key columns, unless they are known to be ``at_most`` too few. This chooses a plan, never a result.
+    Given a ``sample`` that was drawn with :func:`in_sample`, the rows themselves are not read.
     """
     least_rows = HOT_KEY_ROWS.of(rows)
     if at_most <= least_rows:
         return HotKeys(keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rate = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(rate, seed=0)
-    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
+    rate, hashed = _sample_rate(rows), F.xxhash64(*keys).alias("key")
+    drawn = rows.select(hashed).sample(rate, seed=0) if sample is None else sample.select(hashed)
+    sizes = dict(drawn.rollup("key").count().orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
     fair_share = max(sizes.pop(None, 0) / partitions, least_rows * rate)
     hot = {key: size / fair_share for key, size in sizes.items() if size > fair_share}
     return HotKeys(keys, tuple(hot), tasks=math.ceil(_TASKS_PER_SHARE * sum(hot.values())))
@@ -120,12 +135,17 @@ def distinct_in_shares(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner", distinct: bool = False
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    distinct: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows for each key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``distinct``, equal rows count once;
-    dropping them shares the join's shuffle.
+    dropping them shares the join's shuffle. A ``sample`` of the rows is passed on to :func:`hot_keys`.
 
     The table is measured, and broadcast only if it is within Spark's broadcast limit. Beyond that, the rows of
     hot keys are salted and only the table's rows for those keys are replicated. The optimizer's own estimates
@@ -135,13 +155,17 @@ def lookup(
     table = measured.rows
     if measured.fits_broadcast:
         return (distinct_by_key(rows, on) if distinct else rows).join(F.broadcast(table), list(on), how)
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on, sample=sample)
     if hot:
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
     spread = _salted_distinct(rows, hot) if distinct else _salted(rows, hot)
     return spread.join(table.hint("merge"), hot.salted_keys, how).drop("_salt")
 
 
+def _sample_rate(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS.of(rows))
+
+
 def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """The salt comes from a row's values and partition: it parts copies too, and a retried task repeats it."""
     if not hot:

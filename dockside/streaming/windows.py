@@ -14,7 +14,7 @@ from dockside.loads.increments import stored_during, unseen
 from dockside.operators import cleaning
 from dockside.operators.keyed import union_evolving
 from dockside.operators.quality import split_rows
-from dockside.operators.skew import lookup
+from dockside.operators.skew import Measured, in_sample, lookup, measure, skim
 from dockside.session import materialize
 from dockside.sources.store import Change, Store, append, days_of, overwrite_days
 from dockside.sources.tables import ARRIVAL, LOCATION
@@ -114,21 +114,28 @@ def start_status_weather_join(
     status = cleaning.valid_status(status_log).select(
         *ARRIVAL, "station_id", "num_docks_available", "fetched_at", floor_to("fetched_at", lifetime).alias("slot")
     )
+    weather = cleaning.valid_readings(readings).select("reading_id", *LOCATION, "timestamp", *METRICS)
     own_slot = floor_to("timestamp", lifetime)
-    weather = cleaning.valid_readings(readings).select(
-        "reading_id", *LOCATION, "timestamp", *METRICS, F.explode(F.array(own_slot, own_slot + lifetime)).alias("slot")
-    )
+    both_slots = F.explode(F.array(own_slot, own_slot + lifetime))
+    is_status, is_reading = F.col("batch_id").isNotNull(), F.col("reading_id").isNotNull()
 
     def load(delivered: DataFrame, store: Store) -> list[Change]:
-        new_status = delivered.where(F.col("batch_id").isNotNull()).select(*status.columns, "day")
-        measured = delivered.where(F.col("reading_id").isNotNull()).select(*weather.columns, "day")
+        # Every use of a delivery reads both logs in full, so one pass gathers all that is needed ahead of the join.
+        status_slots = F.collect_set(F.when(is_status, F.col("slot")))
+        skimmed, (slots,) = skim(delivered, is_reading | in_sample(delivered), status_slots)
+        new_status = delivered.where(is_status).select(*status.columns, "day")
+        measured = skimmed.where(is_reading).select(*weather.columns)
         directory = cleaning.station_directory(stations, *LOCATION, "capacity").drop("row_id")
-        new_weather = materialize(lookup(measured, directory, LOCATION, distinct=True).drop(*LOCATION))
+        located = lookup(measured, directory, LOCATION, distinct=True).drop(*LOCATION)
+        filed = located.withColumn("slot", both_slots).withColumn("day", utc_day("slot"))
 
+        old_weather = stored_during(new_status, "slot", store, kept_weather, filed, times=slots)
+        all_weather = measure(union_evolving(filed.withColumn("is_new", F.lit(True)), old_weather))
+        new_weather = all_weather.rows.where("is_new").drop("is_new")
         old_status = stored_during(new_weather, "slot", store, kept_status, new_status)
-        all_weather = stored_during(new_status, "slot", store, kept_weather, new_weather).unionByName(new_weather)
         late_weather = new_weather.where(F.col("day").isin(store.days(kept_status)))
-        pairs = _pairs(new_status, all_weather, lifetime).unionByName(_pairs(old_status, late_weather, lifetime))
+        of_new_status = _pairs(new_status, all_weather, lifetime, sample=skimmed.where(is_status))
+        pairs = of_new_status.unionByName(_pairs(old_status, late_weather.drop("day"), lifetime))
         return [
             append(PAIRS, unseen(materialize(pairs.distinct()), store, PAIRS, [*ARRIVAL, "reading_id"])),
             append(kept_status, new_status, by_day=True),
@@ -181,9 +188,11 @@ def _pooled_mean(name: str) -> Column:
     return (F.sum(F.col(name) * F.col("readings")) / F.sum("readings")).alias(name)
 
 
-def _pairs(status: DataFrame, weather: DataFrame, lifetime: int) -> DataFrame:
+def _pairs(
+    status: DataFrame, weather: DataFrame | Measured, lifetime: int, sample: DataFrame | None = None
+) -> DataFrame:
     in_life = (F.col("timestamp") <= F.col("fetched_at")) & (F.col("fetched_at") < F.col("timestamp") + lifetime)
-    joined = lookup(status, weather.drop("day"), ["station_id", "slot"]).where(in_life)
+    joined = lookup(status.drop("day"), weather, ["station_id", "slot"], sample=sample).where(in_life)
     return joined.select(*ARRIVAL, "reading_id", "station_id", utilization_rate().alias("utilization_rate"), *METRICS)
 
 
