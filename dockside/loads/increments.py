Read each delivery of stream_system_utilization twice, not four times

Symptom: stream_system_utilization scanned a delivery for its key range, again for hot keys, and twice more to part a hot station from the others.
Evidence: On the tenfold tables it read 40,906,721 rows in 23 scans; 11 of them were full passes over its three deliveries.
Fix: One pass now gives the key range and a sample; a hot station's rows are read apart only if that sample shows a single hot row, and the checkpoint leaves out the station id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 1079 s, shuffle 2.26 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 5226 -> 4628 s, shuffle 14.74 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 25.65 -> 16.10 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1079 -> 1137 s, shuffle 2.59 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockside.functions.clock import DAY
@@ -14,19 +14,33 @@ from dockside.session import materialize
 from dockside.sources.store import Change, Store, append
 
 
-def unseen(rows: DataFrame, store: Store, table: str, keys: Sequence[str], distinct: bool = False) -> DataFrame:
+def extent_of(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Aggregates for the least and the greatest first key of ``rows``, and for their days if they have a ``day``."""
+    return [F.min(keys[0]), F.max(keys[0]), F.collect_set("day") if "day" in rows.columns else F.lit(None)]
+
+
+def unseen(
+    rows: DataFrame,
+    store: Store,
+    table: str,
+    keys: Sequence[str],
+    distinct: bool = False,
+    extent: Sequence | None = None,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """The rows whose ``keys`` are not in a stored table; with ``distinct``, each of them once.
 
     The first key is a number that rises with arrival. Only the range that ``rows`` spans is read, so the files
     of earlier loads are skipped by their statistics. If ``rows`` has a ``day``, the table is filed by day and
     other days are not even opened.
+
+    An ``extent``, as computed by :func:`extent_of`, and a ``sample`` for :func:`lookup` each spare a pass.
     """
     if table not in store:
         return rows.distinct() if distinct else rows
-    touched = F.collect_set("day") if "day" in rows.columns else F.lit(None)
-    least, greatest, days = rows.agg(F.min(keys[0]), F.max(keys[0]), touched).first()
+    least, greatest, days = extent or rows.agg(*extent_of(rows, keys)).first()
     known = store.read(table, days).where(F.col(keys[0]).between(least, greatest)).select(*keys)
-    return lookup(rows, known, keys, "left_anti", distinct).select(*rows.columns)
+    return lookup(rows, known, keys, "left_anti", distinct, sample).select(*rows.columns)
 
 
 def stored_during(

@@ -52,9 +52,13 @@ def station_directory(stations: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(stations.select("station_id", "row_id", *columns), ["station_id"], ["row_id"])
 
 
-def with_capacity(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The distinct readings of stored stations, each with its station's ``capacity``."""
-    return lookup(readings, station_directory(stations, "capacity").drop("row_id"), ["station_id"], distinct=True)
+def with_capacity(readings: DataFrame, stations: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """The distinct readings of stored stations, each with its station's ``capacity``.
+
+    A ``sample`` of the readings is passed on to :func:`lookup`.
+    """
+    directory = station_directory(stations, "capacity").drop("row_id")
+    return lookup(readings, directory, ["station_id"], distinct=True, sample=sample)
 
 
 def status_with_capacity(status_log: DataFrame, stations: DataFrame, *columns: Column | str) -> DataFrame:

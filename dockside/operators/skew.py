@@ -112,12 +112,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_one_file(rows) else rows
 
 
-def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distinct_by_key(rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
     """The distinct rows, with those of each ordinary key together in one task.
 
     A plain ``distinct`` scatters a key over all tasks, so that aggregating by it would shuffle every row again.
     """
-    return _salted_distinct(rows, hot_keys(rows, keys)).drop("_salt")
+    return _salted_distinct(rows, hot_keys(rows, keys, sample=sample), sample).drop("_salt")
 
 
 def distinct_in_shares(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -154,11 +154,11 @@ def lookup(
     measured = table if isinstance(table, Measured) else measure(table)
     table = measured.rows
     if measured.fits_broadcast:
-        return (distinct_by_key(rows, on) if distinct else rows).join(F.broadcast(table), list(on), how)
+        return (distinct_by_key(rows, on, sample) if distinct else rows).join(F.broadcast(table), list(on), how)
     hot = hot_keys(rows, on, sample=sample)
     if hot:
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
-    spread = _salted_distinct(rows, hot) if distinct else _salted(rows, hot)
+    spread = _salted_distinct(rows, hot, sample) if distinct else _salted(rows, hot)
     return spread.join(table.hint("merge"), hot.salted_keys, how).drop("_salt")
 
 
@@ -173,9 +173,13 @@ def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), hot.salts))
 
 
-def _salted_distinct(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """Copies must meet, so they share their salt, and those of a hot key collapse before being shuffled by it."""
+def _salted_distinct(rows: DataFrame, hot: HotKeys, sample: DataFrame | None) -> DataFrame:
+    """Copies must meet, so they share their salt, and those of a hot key collapse before being shuffled by it.
+
+    Collapsing them reads the rows a second time, which is spared if a ``sample`` shows that no single row is hot.
+    """
     if hot:
-        rows = rows.where(~hot.matches).unionByName(rows.where(hot.matches).distinct())
+        if sample is None or hot_keys(rows, rows.columns, sample=sample):
+            rows = rows.where(~hot.matches).unionByName(rows.where(hot.matches).distinct())
         rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.salts))
     return rows.repartition(*hot.salted_keys).distinct()

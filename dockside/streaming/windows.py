@@ -10,7 +10,7 @@ from dockside.functions import rules
 from dockside.functions.clock import DAY, HOUR, floor_to, utc_day
 from dockside.functions.measures import docks_in_use, utilization_rate
 from dockside.functions.rules import CACHE_SECONDS, METRICS
-from dockside.loads.increments import stored_during, unseen
+from dockside.loads.increments import extent_of, stored_during, unseen
 from dockside.operators import cleaning
 from dockside.operators.keyed import union_evolving
 from dockside.operators.quality import split_rows
@@ -36,8 +36,10 @@ def start_system_utilization(
     counted = f"{UTILIZATION_WINDOWS}_counted"
 
     def load(delivered: DataFrame, store: Store) -> list[Change]:
-        pending = unseen(delivered, store, counted, ARRIVAL)
-        readings = materialize(cleaning.with_capacity(pending, stations))
+        # Every use of a delivery reads it in full, so one pass gathers all that is needed ahead of the joins.
+        sample, extent = skim(delivered, in_sample(delivered), *extent_of(delivered, ARRIVAL))
+        pending = unseen(delivered, store, counted, ARRIVAL, extent=extent, sample=sample)
+        readings = materialize(cleaning.with_capacity(pending, stations, sample).drop("station_id"))
         additions = readings.select(
             *_WINDOW,
             F.lit(1).cast("long").alias("readings"),
