@@ -60,11 +60,11 @@ def start_alerts(status_log: DataFrame, output_dir: str, every: str | None = Non
 
 
 def _load_reports(delivered: DataFrame, store: Store) -> list[Change]:
-    report = ["station_id", "last_reported"]
-    dated = delivered.withColumn("day", utc_day("last_reported"))
+    report, day = ["station_id", "last_reported"], utc_day("last_reported")
+    dated = delivered.withColumn("day", day)
     passed_on = stored_during(dated, "last_reported", store, REPORTS, dated)
-    firsts = first_per_key(dated, report, ARRIVAL).join(passed_on.select(*report), report, "left_anti")
-    return [append(REPORTS, firsts.select(*dated.columns), by_day=True)]
+    firsts = first_per_key(delivered, report, ARRIVAL).join(passed_on.select(*report), report, "left_anti")
+    return [append(REPORTS, firsts.select(*delivered.columns).withColumn("day", day), by_day=True)]
 
 
 def _load_states(delivered: DataFrame, store: Store) -> list[Change]:
